@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 from opsledger.functions.geo import ecef_metres, with_geodesic_distance
 from opsledger.session import ensure_checkpoint_dir
 
-_EARTH_SPAN_M = 2.6e7  # larger than any chord between two surface points
-
-
 def _cells(df: DataFrame, size: float) -> DataFrame:
     return (df.withColumn("cx", F.floor(F.col("x") / size))
               .withColumn("cy", F.floor(F.col("y") / size))
@@ -30,12 +27,15 @@ def _cells(df: DataFrame, size: float) -> DataFrame:
 
 
 def nearest_neighbours(points: DataFrame, group_col: str, name_col: str, lat_col: str,
-                       lon_col: str, base_cell_m: float = 250.0) -> DataFrame:
+                       lon_col: str, base_cell_m: float | None = None,
+                       growth: float = 4.0) -> DataFrame:
     """For each point, the nearest point of another name in the same group.
 
     ``points`` holds one row per name. Returns ``name``, ``neighbour`` and
     ``distance_m`` (WGS84 geodesic); ties go to the smallest neighbour name.
-    Names alone in their group are absent.
+    Names alone in their group are absent. The first cell side defaults to
+    the data's extent divided by the square root of the number of locations,
+    about one location per cell; each later round grows it by ``growth``.
     """
     spark = points.sparkSession
     pts = points.select(F.col(group_col).alias("g"), F.col(name_col).alias("name"),
@@ -53,16 +53,20 @@ def nearest_neighbours(points: DataFrame, group_col: str, name_col: str, lat_col
                       F.lit(0.0).alias("distance_m")))
 
     x, y, z = ecef_metres(F.col("lat"), F.col("lon"))
-    located = locations.select("g", "lat", "lon", "m1", "n", x.alias("x"), y.alias("y"),
-                               z.alias("z"))
     ensure_checkpoint_dir(spark)
-    targets = located.select("g", "lat", "lon", "m1", "x", "y", "z").checkpoint()
-    pending = located.where(F.col("n") == 1).select("g", "lat", "lon", "m1", "x", "y", "z")
+    targets = locations.select("g", "lat", "lon", "m1", "n", x.alias("x"), y.alias("y"),
+                               z.alias("z")).checkpoint()
+    stats = targets.agg(*[F.max(c) - F.min(c) for c in ("x", "y", "z")],
+                        F.count(F.lit(1))).first()
+    span = max(1.0, sum((v or 0.0) ** 2 for v in stats[:3]) ** 0.5)
+    size = base_cell_m or max(1.0, span / max(1.0, stats[3] ** 0.5))
+    pending = targets.where(F.col("n") == 1).drop("n")
+    targets = targets.drop("n")
 
-    size = base_cell_m
     found = []
     offsets = F.array(*[F.lit(v) for v in (-1, 0, 1)])
     while True:
+        last = size >= span
         queries = (_cells(pending, size)
                    .withColumn("dx", F.explode(offsets)).withColumn("dy", F.explode(offsets))
                    .withColumn("dz", F.explode(offsets))
@@ -79,18 +83,18 @@ def nearest_neighbours(points: DataFrame, group_col: str, name_col: str, lat_col
         best = (with_geodesic_distance(cands, "qlat", "qlon", "tlat", "tlon")
                 .groupBy("qname")
                 .agg(F.min(F.struct("distance_m", "tname")).alias("b")))
-        resolved = best.where(F.col("b.distance_m") <= size) if size < _EARTH_SPAN_M else best
-        resolved = resolved.select(F.col("qname").alias("name"),
-                                   F.col("b.tname").alias("neighbour"),
-                                   F.col("b.distance_m").alias("distance_m")).checkpoint()
+        if not last:
+            best = best.where(F.col("b.distance_m") <= size)
+        resolved = best.select(F.col("qname").alias("name"), F.col("b.tname").alias("neighbour"),
+                               F.col("b.distance_m").alias("distance_m")).checkpoint()
         found.append(resolved)
-        if size >= _EARTH_SPAN_M:
+        if last:
             break
         pending = pending.join(resolved.select(F.col("name").alias("m1")), "m1", "left_anti") \
             .checkpoint()
         if pending.isEmpty():
             break
-        size *= 4
+        size *= growth
     out = shared
     for part in found:
         out = out.unionByName(part)
