@@ -7,6 +7,7 @@ temporary folder themselves.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,6 +32,8 @@ def build_session(master: str = "local[*]", app: str = "opsledger",
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
@@ -44,8 +47,15 @@ def build_session(master: str = "local[*]", app: str = "opsledger",
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for work tables: ``opsledger.output.dir`` or
-    ``spark.checkpoint.dir``."""
+    ``spark.checkpoint.dir``.
+
+    Only a local-mode session with neither setting gets a fresh folder of
+    its own; on a cluster the setting is required.
+    """
     root = spark.conf.get(OUTPUT_ROOT_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="opsledger-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "set spark.checkpoint.dir (or opsledger.output.dir) to a shared folder; "
