@@ -47,7 +47,7 @@ def brands(good: DataFrame, country: DataFrame, default_origin: str = DEFAULT_OR
     keyed = parse_auto(good).select(
         "brand", F.coalesce("brand_origin", F.lit(default_origin)).alias("_origin")).distinct()
     return keyed.join(country, keyed["_origin"] == country["name"], "left") \
-        .select("brand", F.col("name").alias("origin"))
+        .select("brand", F.col("name").alias("origin")).distinct()
 
 
 def models(good: DataFrame) -> DataFrame:
