@@ -9,13 +9,22 @@ from __future__ import annotations
 
 from importlib import resources
 
+SQL_PACKAGES = ["opsledger.plans.cars", "opsledger.plans.venues", "opsledger.plans.payroll",
+                "opsledger.plans.delivery", "opsledger.streaming"]
 
-def reference_sql(domain: str, name: str) -> str:
-    """The DuckDB statement that restates report ``name`` of ``domain``."""
-    return resources.files(f"opsledger.plans.{domain}").joinpath(f"{name}.sql").read_text()
 
+def reference_sql(package: str, name: str) -> str:
+    """The DuckDB statement restating report ``name`` kept in ``package``."""
+    return resources.files(package).joinpath(f"{name}.sql").read_text()
 
-def reference_sql_names(domain: str) -> list[str]:
-    """Names of all reports of ``domain`` that carry a reference statement."""
-    folder = resources.files(f"opsledger.plans.{domain}")
+
+def reference_sql_names(package: str) -> list[str]:
+    """Names of all reports in ``package`` that carry a reference statement."""
+    folder = resources.files(package)
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+
+
+def all_reference_sql() -> dict[str, str]:
+    """Every reference statement of the library, by report name."""
+    return {name: reference_sql(pkg, name) for pkg in SQL_PACKAGES
+            for name in reference_sql_names(pkg)}
