@@ -8,8 +8,6 @@ bound grid searches.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,33 +84,3 @@ def with_geodesic_distance(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2:
         - b_coef / 6 * t["cos_2sm"] * (-3 + 4 * t["sin_s"] ** 2) * (-3 + 4 * t["cos_2sm"] ** 2)))
     dist = F.when(t["sin_s"] == 0, F.lit(0.0)).otherwise(WGS84_B * a_coef * (t["sigma"] - d_sigma))
     return folded.withColumn(out, dist).drop("_g", "_lam")
-
-
-def geodesic_distance(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
-    """Pure-Python Vincenty distance, used to check the column version."""
-    f, a, b = WGS84_F, WGS84_A, WGS84_B
-    L = math.radians(lon2 - lon1)
-    u1 = math.atan((1 - f) * math.tan(math.radians(lat1)))
-    u2 = math.atan((1 - f) * math.tan(math.radians(lat2)))
-    su1, cu1, su2, cu2 = math.sin(u1), math.cos(u1), math.sin(u2), math.cos(u2)
-    lam = L
-    for _ in range(200):
-        sl, cl = math.sin(lam), math.cos(lam)
-        ss = math.hypot(cu2 * sl, cu1 * su2 - su1 * cu2 * cl)
-        if ss == 0:
-            return 0.0
-        cs = su1 * su2 + cu1 * cu2 * cl
-        sg = math.atan2(ss, cs)
-        sa = cu1 * cu2 * sl / ss
-        c2a = 1 - sa * sa
-        c2m = cs - 2 * su1 * su2 / c2a if c2a else 0.0
-        c = f / 16 * c2a * (4 + f * (4 - 3 * c2a))
-        prev, lam = lam, L + (1 - c) * f * sa * (sg + c * ss * (c2m + c * cs * (-1 + 2 * c2m * c2m)))
-        if abs(lam - prev) < _TOLERANCE:
-            break
-    u_sq = c2a * (a * a - b * b) / (b * b)
-    ac = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
-    bc = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
-    ds = bc * ss * (c2m + bc / 4 * (cs * (-1 + 2 * c2m * c2m)
-                                    - bc / 6 * c2m * (-3 + 4 * ss * ss) * (-3 + 4 * c2m * c2m)))
-    return b * ac * (sg - ds)
