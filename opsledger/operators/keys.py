@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from opsledger.session import ensure_checkpoint_dir
+
 
 def assign_ids(df: DataFrame, order_cols: Sequence[str], id_col: str = "id",
                start: int | Column = 1) -> DataFrame:
@@ -25,10 +27,16 @@ def assign_ids(df: DataFrame, order_cols: Sequence[str], id_col: str = "id",
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = [F.col(c).asc_nulls_first() for c in order_cols]
+    # The partition number and local position are fixed by a reliable
+    # checkpoint: the sizes and the numbered rows then read the same
+    # partitions even if adaptive execution would coalesce the range shuffle
+    # differently for each, and a lost executor recomputes nothing.
+    ensure_checkpoint_dir(spark)
     ranged = (df.repartitionByRange(parts, *ordered).sortWithinPartitions(*ordered)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()
-                          - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
+                          - F.shiftleft(F.spark_partition_id().cast("long"), 33))
+              .checkpoint())
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
