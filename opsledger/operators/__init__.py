@@ -7,7 +7,10 @@ from opsledger.operators.ranking import top_n
 from opsledger.operators.spatial import (closest_pair, nearest_neighbours,
                                          points_in_polygons)
 from opsledger.operators.sessions import sessionize
+from opsledger.operators.relational import (except_distinct, lookup_or_default, union_distinct,
+                                            update_by_key, update_where, valid_at)
 
 __all__ = ["assign_ids", "uuid_from_key", "count_where", "duplicated_keys", "orphan_rows",
            "rule_report", "top_n", "closest_pair", "nearest_neighbours",
-           "points_in_polygons", "sessionize"]
+           "points_in_polygons", "sessionize", "except_distinct", "lookup_or_default",
+           "union_distinct", "update_by_key", "update_where", "valid_at"]

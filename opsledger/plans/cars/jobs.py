@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsledger.functions import exact_mean, rounded_ratio, split_token
-from opsledger.operators import assign_ids
+from opsledger.operators import assign_ids, lookup_or_default
 
 # titles skipped at the start of a customer's name (compared in lower case)
 TITLES = ["mrs.", "mr.", "dr.", "miss"]
@@ -44,9 +44,8 @@ def countries(raw: DataFrame) -> DataFrame:
 def brands(good: DataFrame, country: DataFrame, default_origin: str = DEFAULT_ORIGIN) -> DataFrame:
     """Distinct (brand, origin); a NULL origin means ``default_origin`` when
     that country exists, else it stays NULL."""
-    keyed = parse_auto(good).select(
-        "brand", F.coalesce("brand_origin", F.lit(default_origin)).alias("_origin")).distinct()
-    return keyed.join(country, keyed["_origin"] == country["name"], "left") \
+    keyed = parse_auto(good).select("brand", "brand_origin").distinct()
+    return lookup_or_default(keyed, "brand_origin", country, "name", default_origin) \
         .select("brand", F.col("name").alias("origin")).distinct()
 
 

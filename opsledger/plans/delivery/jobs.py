@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from opsledger.functions import (UUID_PATTERN, anniversary_offset, completed_years,
                                  exact_mean, rounded_ratio, strip_space)
 from opsledger.operators import (assign_ids, count_where, orphan_rows, rule_report,
-                                 sessionize)
+                                 sessionize, valid_at)
 from opsledger.sources import write_clustered, write_snapshot
 
 PAID = 2
@@ -229,10 +229,7 @@ def _open(periods: DataFrame) -> DataFrame:
 def restaurant_avg_price(dishes: DataFrame, as_of: dt.date) -> DataFrame:
     """Per restaurant, the mean price of periods valid on ``as_of`` (both
     ends inclusive, NULL end open), rounded once to 6 places."""
-    day = F.lit(as_of)
-    valid = price_periods(dishes).where(
-        (F.to_date("date_begin") <= day)
-        & (F.col("date_end").isNull() | (F.to_date("date_end") >= day)))
+    valid = valid_at(price_periods(dishes), "date_begin", "date_end", as_of)
     return valid.groupBy("rest_id").agg(
         exact_mean(F.sum("price"), F.count("price"), 6, 2, 20).alias("avg_price"))
 

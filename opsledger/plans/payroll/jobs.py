@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsledger.functions import rounded_ratio
-from opsledger.operators import assign_ids, count_where, orphan_rows, rule_report, top_n
+from opsledger.operators import (assign_ids, count_where, orphan_rows, rule_report, top_n,
+                                 update_by_key)
 from opsledger.sources import write_snapshot
 
 RATE_FLOOR = 500
@@ -70,10 +71,8 @@ def apply_rate_changes(employees: DataFrame, changes: DataFrame,
                        floor: int = RATE_FLOOR) -> DataFrame:
     """The employees snapshot after an ordered batch of rate changes."""
     steps = rate_change_steps(employees, changes, floor) \
-        .select("id", F.element_at("steps", -1).alias("_new"), F.lit(True).alias("_touched"))
-    return employees.join(steps, "id", "left").select(
-        "id", "name", "email",
-        F.when(F.col("_touched"), F.col("_new")).otherwise(F.col("rate")).alias("rate"))
+        .select("id", F.element_at("steps", -1).alias("rate"))
+    return update_by_key(employees, steps, ["id"], ["rate"])
 
 
 def rate_history(employees: DataFrame, changes: DataFrame, as_of: dt.date,
@@ -134,10 +133,8 @@ def close_projects(projects: DataFrame, logs: DataFrame, requests: DataFrame,
         "project_id", "outcome", F.lit(None).cast("int").alias("bonus_hours"),
         F.lit(0).cast("long").alias("bonus_logs")))
     closed = decided.where(F.col("outcome") == "closed").select(
-        F.col("project_id").alias("id"), F.lit(True).alias("_closed"))
-    snapshot = projects.join(closed, "id", "left").select(
-        "id", (F.col("is_active") & F.col("_closed").isNull()).alias("is_active"),
-        "estimated_time")
+        F.col("project_id").alias("id"), F.lit(False).alias("is_active"))
+    snapshot = update_by_key(projects, closed, ["id"], ["is_active"])
     workers = logs.select("project_id", "employee_id").distinct() \
         .join(decided.where(F.col("bonus_hours").isNotNull()), "project_id")
     next_id = logs.agg(F.coalesce(F.max("id"), F.lit(0)) + 1).scalar()

@@ -18,5 +18,7 @@ def load_csv(spark: SparkSession, path: str, schema: T.StructType,
             .option("nullValue", null_token)
             .option("delimiter", delimiter)
             .option("mode", "FAILFAST")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("enforceSchema", False)
             .csv(path))
