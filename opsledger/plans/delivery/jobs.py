@@ -393,7 +393,7 @@ def logs_partitioned_write(spark: SparkSession, logs: DataFrame, path: str) -> D
 
 def visitor_sessions(logs: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Sessions per visitor: start, end, event count and whether it checked out."""
-    events = sessionize(logs_dedup(logs), "visitor_uuid", "datetime", gap_seconds)
+    events = sessionize(logs, "visitor_uuid", "datetime", gap_seconds, distinct_on="log_id")
     return events.groupBy("visitor_uuid", "session_start").agg(
         F.max("datetime").alias("session_end"), F.count(F.lit(1)).alias("events"),
         F.max(F.col("event") == "checkout").alias("checkout"))
