@@ -16,7 +16,7 @@ WGS84_A = 6378137.0
 WGS84_F = 1 / 298.257223563
 WGS84_B = (1 - WGS84_F) * WGS84_A
 
-_ITERATIONS = 60
+_ITERATIONS = 20
 _TOLERANCE = 1e-12
 
 

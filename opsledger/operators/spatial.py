@@ -55,7 +55,7 @@ def nearest_neighbours(points: DataFrame, group_col: str, name_col: str, lat_col
     x, y, z = ecef_metres(F.col("lat"), F.col("lon"))
     ensure_checkpoint_dir(spark)
     targets = locations.select("g", "lat", "lon", "m1", "n", x.alias("x"), y.alias("y"),
-                               z.alias("z")).checkpoint()
+                               z.alias("z")).persist()
     stats = targets.agg(*[F.max(c) - F.min(c) for c in ("x", "y", "z")],
                         F.count(F.lit(1))).first()
     span = max(1.0, sum((v or 0.0) ** 2 for v in stats[:3]) ** 0.5)
