@@ -112,7 +112,7 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("datetime", T.TimestampNTZType()),
         T.StructField("log_date", T.DateType()),
     ]),
-    # reference tables used to derive partner and city lookups
+    # lookup tables from which partner and city directories are derived
     "supplier": T.StructType([
         T.StructField("s_suppkey", T.LongType()),
         T.StructField("s_name", T.StringType()),
