@@ -76,15 +76,24 @@ def apply_rate_changes(employees: DataFrame, changes: DataFrame,
 
 
 def rate_history(employees: DataFrame, changes: DataFrame, as_of: dt.date,
-                 seed_date: dt.date = HISTORY_SEED_DATE, floor: int = RATE_FLOOR) -> DataFrame:
+                 seed_date: dt.date = HISTORY_SEED_DATE, floor: int = RATE_FLOOR,
+                 changed_only: bool = False) -> DataFrame:
     """Seed rows at ``seed_date`` plus one row per applied change dated
-    ``as_of``; ``history_id`` grows with time within an employee."""
+    ``as_of``, even when a step leaves the rate as it was (every update is
+    recorded); ``changed_only`` keeps only steps that changed the rate.
+    ``history_id`` grows with time within an employee."""
     seed = employees.select(F.col("id").alias("employee_id"), "rate",
                             F.lit(seed_date).alias("from_date"), F.lit(0).alias("_seq"))
     steps = rate_change_steps(employees, changes, floor).select(
-        F.col("id").alias("employee_id"), F.posexplode("steps").alias("_seq", "rate")) \
-        .select("employee_id", "rate", F.lit(as_of).alias("from_date"),
+        F.col("id").alias("employee_id"),
+        F.posexplode(F.arrays_zip(F.concat(F.array("old_rate"), F.slice("steps", 1, F.size("steps") - 1)),
+                                  F.col("steps"))).alias("_seq", "_step")) \
+        .select("employee_id", F.col("_step")["steps"].alias("rate"),
+                F.col("_step")["0"].alias("_before"), F.lit(as_of).alias("from_date"),
                 (F.col("_seq") + 1).alias("_seq"))
+    if changed_only:
+        steps = steps.where(~F.col("rate").eqNullSafe(F.col("_before")))
+    steps = steps.drop("_before")
     rows = seed.unionByName(steps)
     return assign_ids(rows, ["employee_id", "_seq"], "history_id") \
         .select("history_id", "employee_id", F.col("rate").cast("int"), "from_date")
@@ -157,12 +166,15 @@ def close_projects_job(spark: SparkSession, projects: DataFrame, logs: DataFrame
 
 
 def validate_work(entries: DataFrame, projects: DataFrame, as_of: dt.date,
-                  review_days: int = 7, review_hours: int = 16) -> DataFrame:
+                  review_days: int = 7, review_hours: int = 16,
+                  flag_stale: bool = False) -> DataFrame:
     """Decide each time entry: ``invalid_hours`` outside 1..24, else
     ``project_closed`` for a known inactive project; accepted entries need
     review above ``review_hours`` hours or when dated on or after
-    ``as_of - review_days``. Keeps the entry columns and adds ``accepted``,
-    ``reason`` and ``review``."""
+    ``as_of - review_days``. With ``flag_stale`` the date rule flags entries
+    dated after ``as_of`` or before ``as_of - review_days`` instead, i.e.
+    future and late-logged work. Keeps the entry columns and adds
+    ``accepted``, ``reason`` and ``review``."""
     state = projects.select(F.col("id").alias("_pid"), F.col("is_active").alias("_active"))
     joined = entries.join(state,
                           entries["project_id"] == state["_pid"], "left")
@@ -170,16 +182,19 @@ def validate_work(entries: DataFrame, projects: DataFrame, as_of: dt.date,
                      "invalid_hours")
               .when(F.col("_pid").isNotNull() & ~F.col("_active"), "project_closed"))
     since = F.date_sub(F.lit(as_of), review_days)
-    review = (F.col("work_hours") > review_hours) | (F.col("work_date") >= since)
+    dated = ((F.col("work_date") > F.lit(as_of)) | (F.col("work_date") < since)) if flag_stale \
+        else (F.col("work_date") >= since)
+    review = (F.col("work_hours") > review_hours) | dated
     return joined.withColumn("reason", reason) \
         .withColumn("accepted", F.col("reason").isNull()) \
         .withColumn("review", F.when(F.col("accepted"), F.coalesce(review, F.lit(False)))) \
         .drop("_pid", "_active")
 
 
-def log_work(entries: DataFrame, projects: DataFrame, as_of: dt.date) -> DataFrame:
+def log_work(entries: DataFrame, projects: DataFrame, as_of: dt.date,
+             flag_stale: bool = False) -> DataFrame:
     """Per entry id: accepted, reason and the review flag."""
-    return validate_work(entries, projects, as_of).select(
+    return validate_work(entries, projects, as_of, flag_stale=flag_stale).select(
         "id", "accepted", "reason", F.col("review").alias("required_review"))
 
 

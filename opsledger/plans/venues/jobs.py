@@ -81,7 +81,8 @@ def top_by_type(restaurant: DataFrame, sale: DataFrame, n: int = 3) -> DataFrame
     ranked = top_n(_venues(restaurant).join(means, "name", "left"), ["restaurant_type"],
                    [F.col("avg_check").desc_nulls_first(), F.col("name").asc()], n)
     return ranked.select("name", "restaurant_type", type_label().alias("type_label"),
-                         "avg_check", F.col("rank").cast("int"))
+                         "avg_check", F.col("rank").cast("int")) \
+        .orderBy(type_order(), F.col("rank"))
 
 
 def yoy_check(restaurant: DataFrame, sale: DataFrame, exclude_year: int = 2023) -> DataFrame:

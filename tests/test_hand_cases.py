@@ -207,3 +207,29 @@ def test_sessions_split_on_gaps_and_keep_ties(spark):
     got = sorted((r.visitor_uuid, r.session_start, r.events, r.checkout)
                  for r in delivery.visitor_sessions(logs).collect())
     assert got == [("v", t0, 3, True), ("v", t0 + dt.timedelta(minutes=61), 1, False), ("w", t0, 1, False)]
+
+
+def test_named_options(spark):
+    emp = _employees(spark, [("e", "E", None, 500)])
+    changes = spark.createDataFrame([(0, "e", -10), (1, "e", 20)], "pos long, employee_id string, rate_change int")
+    every = payroll.rate_history(emp, changes, AS_OF).orderBy("history_id").collect()
+    assert [r.rate for r in every] == [500, 500, 600]
+    changed = payroll.rate_history(emp, changes, AS_OF, changed_only=True).orderBy("history_id").collect()
+    assert [r.rate for r in changed] == [500, 600]
+    projects = spark.createDataFrame([("p", True, None)], SCHEMAS["projects"])
+    entries = spark.createDataFrame(
+        [(1, "e", "p", dt.date(2023, 10, 21), 8), (2, "e", "p", dt.date(2023, 10, 1), 8),
+         (3, "e", "p", dt.date(2023, 10, 15), 8)],
+        "id long, employee_id string, project_id string, work_date date, work_hours int")
+    got = {r.id: r.required_review for r in payroll.log_work(entries, projects, AS_OF, flag_stale=True).collect()}
+    assert got == {1: True, 2: True, 3: False}
+
+
+def test_top_by_type_in_declaration_order(spark):
+    rest = spark.createDataFrame([(n, t, 0.0, 0.0, None) for n, t in
+                                  [("b1", "bar"), ("c1", "coffee_shop"), ("p1", "pizzeria"), ("r1", "restaurant")]],
+                                 "name string, restaurant_type string, latitude double, longitude double, menu string")
+    sales = spark.createDataFrame([("b1", dt.date(2020, 1, 1), Decimal("1.00"))],
+                                  "venue_name string, date date, avg_check decimal(6,2)")
+    assert [r.restaurant_type for r in venues.top_by_type(rest, sales).collect()] == \
+        ["coffee_shop", "restaurant", "bar", "pizzeria"]
