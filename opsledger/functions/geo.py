@@ -1,9 +1,8 @@
 """Geodesy on the WGS84 ellipsoid as JVM column expressions.
 
-The distance is Vincenty's inverse formula, iterated with a higher-order
-``aggregate`` fold so it stays inside Spark's expression engine; Earth-centred
-coordinates give a chord length that never exceeds the geodesic and so can
-bound grid searches.
+The distance is Vincenty's inverse formula written as column expressions, so
+it runs inside whole-stage generated code; Earth-centred coordinates give a
+chord length that never exceeds the geodesic and so can bound grid searches.
 """
 
 from __future__ import annotations
@@ -16,8 +15,7 @@ WGS84_A = 6378137.0
 WGS84_F = 1 / 298.257223563
 WGS84_B = (1 - WGS84_F) * WGS84_A
 
-_ITERATIONS = 20
-_TOLERANCE = 1e-12
+_ITERATIONS = 6  # unrolled steps; each gains about two and a half digits
 
 
 def ecef_metres(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
@@ -29,58 +27,59 @@ def ecef_metres(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
             n * (1 - e2) * F.sin(phi))
 
 
-def _reduced_latitude(lat: Column) -> Column:
-    return F.atan((1 - WGS84_F) * F.tan(F.radians(lat)))
-
-
-def _terms(lam: Column, su1: Column, cu1: Column, su2: Column, cu2: Column) -> dict[str, Column]:
-    sin_l, cos_l = F.sin(lam), F.cos(lam)
-    sin_s = F.sqrt((cu2 * sin_l) ** 2 + (cu1 * su2 - su1 * cu2 * cos_l) ** 2)
-    cos_s = su1 * su2 + cu1 * cu2 * cos_l
-    sigma = F.atan2(sin_s, cos_s)
-    sin_a = F.when(sin_s == 0, F.lit(0.0)).otherwise(cu1 * cu2 * sin_l / sin_s)
-    cos2_a = 1 - sin_a * sin_a
-    cos_2sm = F.when(cos2_a == 0, F.lit(0.0)).otherwise(cos_s - 2 * su1 * su2 / cos2_a)
-    return {"sin_s": sin_s, "cos_s": cos_s, "sigma": sigma, "sin_a": sin_a,
-            "cos2_a": cos2_a, "cos_2sm": cos_2sm}
-
-
 def with_geodesic_distance(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
                            out: str = "distance_m") -> DataFrame:
     """Add ``out``: the WGS84 geodesic distance in metres between two points.
 
-    Vincenty's inverse method; accurate to well under a millimetre for points
-    that are not nearly antipodal, where it may fail to converge.
+    Vincenty's inverse method, unrolled into a fixed number of steps. Each
+    step is a projection of named intermediate columns, so whole-stage code
+    generation compiles it and every term is computed once per row. It is
+    accurate to well under a millimetre except for nearly antipodal points,
+    where the method converges slowly.
     """
     f = WGS84_F
-    u1, u2 = _reduced_latitude(F.col(lat1)), _reduced_latitude(F.col(lat2))
-    staged = df.withColumn("_g", F.struct(
-        (F.radians(F.col(lon2)) - F.radians(F.col(lon1))).alias("L"),
-        F.sin(u1).alias("su1"), F.cos(u1).alias("cu1"),
-        F.sin(u2).alias("su2"), F.cos(u2).alias("cu2")))
-    g = F.col("_g")
-    L, su1, cu1, su2, cu2 = g["L"], g["su1"], g["cu1"], g["su2"], g["cu2"]
-
-    def step(acc: Column, _i: Column) -> Column:
-        t = _terms(acc["lam"], su1, cu1, su2, cu2)
-        c = f / 16 * t["cos2_a"] * (4 + f * (4 - 3 * t["cos2_a"]))
-        new = L + (1 - c) * f * t["sin_a"] * (
-            t["sigma"] + c * t["sin_s"] * (t["cos_2sm"] + c * t["cos_s"]
-                                           * (-1 + 2 * t["cos_2sm"] ** 2)))
-        done = acc["done"] | (t["sin_s"] == 0) | (F.abs(new - acc["lam"]) < _TOLERANCE)
-        return F.when(acc["done"], acc).otherwise(
-            F.struct(F.when(t["sin_s"] == 0, acc["lam"]).otherwise(new).alias("lam"),
-                     done.alias("done")))
-
-    folded = staged.withColumn("_lam", F.aggregate(
-        F.sequence(F.lit(1), F.lit(_ITERATIONS)),
-        F.struct(L.alias("lam"), F.lit(False).alias("done")), step)["lam"])
-    t = _terms(F.col("_lam"), su1, cu1, su2, cu2)
-    u_sq = t["cos2_a"] * (WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2
-    a_coef = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
-    b_coef = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
-    d_sigma = b_coef * t["sin_s"] * (t["cos_2sm"] + b_coef / 4 * (
-        t["cos_s"] * (-1 + 2 * t["cos_2sm"] ** 2)
-        - b_coef / 6 * t["cos_2sm"] * (-3 + 4 * t["sin_s"] ** 2) * (-3 + 4 * t["cos_2sm"] ** 2)))
-    dist = F.when(t["sin_s"] == 0, F.lit(0.0)).otherwise(WGS84_B * a_coef * (t["sigma"] - d_sigma))
-    return folded.withColumn(out, dist).drop("_g", "_lam")
+    c = F.col
+    staged = df.withColumns({
+        "_L": F.radians(c(lon2)) - F.radians(c(lon1)),
+        "_u1": F.atan((1 - f) * F.tan(F.radians(c(lat1)))),
+        "_u2": F.atan((1 - f) * F.tan(F.radians(c(lat2)))),
+    }).withColumns({
+        "_su1": F.sin(c("_u1")), "_cu1": F.cos(c("_u1")),
+        "_su2": F.sin(c("_u2")), "_cu2": F.cos(c("_u2")), "_lam": c("_L"),
+    })
+
+    def terms(frame: DataFrame) -> DataFrame:
+        frame = frame.withColumns({"_sl": F.sin(c("_lam")), "_cl": F.cos(c("_lam"))})
+        frame = frame.withColumns({
+            "_ss": F.sqrt((c("_cu2") * c("_sl")) ** 2
+                          + (c("_cu1") * c("_su2") - c("_su1") * c("_cu2") * c("_cl")) ** 2),
+            "_cs": c("_su1") * c("_su2") + c("_cu1") * c("_cu2") * c("_cl"),
+        })
+        sin_alpha = F.when(c("_ss") == 0, F.lit(0.0)).otherwise(
+            c("_cu1") * c("_cu2") * c("_sl") / c("_ss"))
+        frame = frame.withColumns({"_sg": F.atan2(c("_ss"), c("_cs")), "_sa": sin_alpha,
+                                   "_c2a": 1 - sin_alpha * sin_alpha})
+        return frame.withColumns({
+            "_c2m": F.when(c("_c2a") == 0, F.lit(0.0))
+            .otherwise(c("_cs") - 2 * c("_su1") * c("_su2") / c("_c2a")),
+            "_C": f / 16 * c("_c2a") * (4 + f * (4 - 3 * c("_c2a")))})
+
+    for _ in range(_ITERATIONS):
+        staged = terms(staged)
+        staged = staged.withColumn("_lam", F.when(c("_ss") == 0, c("_lam")).otherwise(
+            c("_L") + (1 - c("_C")) * f * c("_sa") * (
+                c("_sg") + c("_C") * c("_ss") * (c("_c2m") + c("_C") * c("_cs")
+                                                 * (-1 + 2 * c("_c2m") ** 2)))))
+    staged = terms(staged)
+    u_sq = c("_c2a") * (WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B ** 2
+    staged = staged.withColumns({
+        "_A": 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq))),
+        "_B": u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq))),
+    })
+    d_sigma = c("_B") * c("_ss") * (c("_c2m") + c("_B") / 4 * (
+        c("_cs") * (-1 + 2 * c("_c2m") ** 2)
+        - c("_B") / 6 * c("_c2m") * (-3 + 4 * c("_ss") ** 2) * (-3 + 4 * c("_c2m") ** 2)))
+    dist = F.when(c("_ss") == 0, F.lit(0.0)).otherwise(WGS84_B * c("_A") * (c("_sg") - d_sigma))
+    helpers = ["_L", "_u1", "_u2", "_su1", "_cu1", "_su2", "_cu2", "_lam", "_sl", "_cl", "_ss",
+               "_cs", "_sg", "_sa", "_c2a", "_c2m", "_C", "_A", "_B"]
+    return staged.withColumn(out, dist).drop(*helpers)

@@ -101,14 +101,58 @@ def nearest_neighbours(points: DataFrame, group_col: str, name_col: str, lat_col
     return out
 
 
-def closest_pair(nearest: DataFrame) -> DataFrame:
-    """The single closest pair from :func:`nearest_neighbours` output:
-    ``name1 < name2``, smallest distance, ties to the smallest names."""
-    pair = nearest.select(F.struct(
-        F.col("distance_m"), F.least("name", "neighbour").alias("name1"),
-        F.greatest("name", "neighbour").alias("name2")).alias("p"))
-    return pair.agg(F.min("p").alias("p")).where(F.col("p").isNotNull()) \
-        .select("p.name1", "p.name2", "p.distance_m")
+def closest_pair(points: DataFrame, group_col: str, name_col: str, lat_col: str,
+                 lon_col: str, growth: float = 4.0) -> DataFrame:
+    """The single closest pair of differently named points of one group:
+    ``name1 < name2``, ``group`` and ``distance_m``; ties go to the smallest
+    names. One row, or none when no group has two names.
+
+    Candidate pairs come from neighbouring grid cells only. The smallest
+    candidate distance is exact once it is at most the cell side, since any
+    closer pair has a shorter chord and so lies in neighbouring cells;
+    otherwise the cells grow and the search repeats.
+    """
+    spark = points.sparkSession
+    pts = points.select(F.col(group_col).alias("g"), F.col(name_col).alias("name"),
+                        F.col(lat_col).alias("lat"), F.col(lon_col).alias("lon"))
+    loc_keys = ["g", "lat", "lon"]
+    first = pts.groupBy(*loc_keys).agg(F.min("name").alias("m1"), F.count(F.lit(1)).alias("n"))
+    second = (pts.join(first, loc_keys).where(F.col("name") != F.col("m1"))
+              .groupBy(*loc_keys).agg(F.min("name").alias("m2")))
+    schema = "name1 string, name2 string, group string, distance_m double"
+    shared = first.join(second, loc_keys).agg(F.min(F.struct("m1", "m2", "g")).alias("p")).first()[0]
+    if shared is not None:
+        return spark.createDataFrame([(shared["m1"], shared["m2"], shared["g"], 0.0)], schema)
+
+    x, y, z = ecef_metres(F.col("lat"), F.col("lon"))
+    ensure_checkpoint_dir(spark)
+    located = first.select("g", "lat", "lon", "m1", x.alias("x"), y.alias("y"),
+                           z.alias("z")).checkpoint()
+    stats = located.agg(*[F.max(c) - F.min(c) for c in ("x", "y", "z")], F.count(F.lit(1))).first()
+    if not stats[3]:
+        return spark.createDataFrame([], schema)
+    span = max(1.0, sum((v or 0.0) ** 2 for v in stats[:3]) ** 0.5)
+    size = max(1.0, span / max(1.0, stats[3] ** 0.5))
+    offsets = F.array(*[F.lit(v) for v in (-1, 0, 1)])
+    while True:
+        last = size >= span
+        cells = _cells(located, size)
+        near = (cells.withColumn("dx", F.explode(offsets)).withColumn("dy", F.explode(offsets))
+                .withColumn("dz", F.explode(offsets))
+                .select("g", F.col("lat").alias("qlat"), F.col("lon").alias("qlon"),
+                        F.col("m1").alias("qname"), (F.col("cx") + F.col("dx")).alias("cx"),
+                        (F.col("cy") + F.col("dy")).alias("cy"), (F.col("cz") + F.col("dz")).alias("cz")))
+        cands = near.join(cells.select("g", "cx", "cy", "cz", F.col("lat").alias("tlat"),
+                                       F.col("lon").alias("tlon"), F.col("m1").alias("tname")),
+                          ["g", "cx", "cy", "cz"]).where(F.col("qname") < F.col("tname"))
+        best = with_geodesic_distance(cands, "qlat", "qlon", "tlat", "tlon").agg(
+            F.min(F.struct("distance_m", "qname", "tname", "g")).alias("b")).first()[0]
+        if best is not None and (best["distance_m"] <= size or last):
+            return spark.createDataFrame(
+                [(best["qname"], best["tname"], best["g"], best["distance_m"])], schema)
+        if last:
+            return spark.createDataFrame([], schema)
+        size *= growth
 
 
 def _edges(rings: str) -> Column:

@@ -159,12 +159,10 @@ def nearest_same_type(restaurant: DataFrame) -> DataFrame:
 
 def closest_pair(restaurant: DataFrame) -> DataFrame:
     """The single closest same-type pair of venues."""
-    points = _first_points(restaurant)
-    pair = pick_closest(nearest_neighbours(points, "restaurant_type", "name", "latitude",
-                                           "longitude"))
-    return pair.join(points.select(F.col("name").alias("name1"), "restaurant_type"), "name1") \
-        .select("name1", "name2", "restaurant_type", type_label().alias("type_label"),
-                "distance_m")
+    pair = pick_closest(_first_points(restaurant), "restaurant_type", "name", "latitude",
+                        "longitude")
+    return pair.select("name1", "name2", F.col("group").alias("restaurant_type"),
+                       type_label("group").alias("type_label"), "distance_m")
 
 
 def districts(spark: SparkSession) -> DataFrame:

@@ -129,3 +129,22 @@ def test_chunked_sessions_equal_one_window(spark, events):
             want.append((key, t, start))
             prev = t
     assert got == sorted(want)
+
+
+@SLOW
+@given(st.integers(min_value=0, max_value=10 ** 6), st.booleans())
+def test_closest_pair_equals_brute_force(spark, seed, with_copies):
+    from opsledger.operators import closest_pair
+    rnd = random.Random(seed)
+    points = [(f"v{i:03d}", rnd.choice(["bar", "cafe"]), 55.6 + rnd.random() * 0.3,
+               37.4 + rnd.random() * 0.4) for i in range(30)]
+    if with_copies:
+        points.append(("v999", points[3][1], points[3][2], points[3][3]))
+    df = spark.createDataFrame(points, "name string, g string, lat double, lon double")
+    got = closest_pair(df, "g", "name", "lat", "lon").collect()
+    pairs = [(geodesic_distance(a[2], a[3], b[2], b[3]), min(a[0], b[0]), max(a[0], b[0]), a[1])
+             for a in points for b in points if a[0] < b[0] and a[1] == b[1]]
+    want = min(pairs)
+    assert len(got) == 1
+    assert (got[0].name1, got[0].name2, got[0].group) == want[1:]
+    assert abs(got[0].distance_m - want[0]) < 1e-3
