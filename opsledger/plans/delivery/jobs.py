@@ -440,3 +440,23 @@ def partners(partner: DataFrame, cities: DataFrame, partner_type: str, city_name
     city = cities.where(F.col("city_name") == city_name).select("city_id")
     return partner.where(F.col("type") == partner_type).join(city, "city_id", "left_semi") \
         .select("id", "chain")
+
+
+STATUS_IDS = [1, 2, 3, 4, 5, 6]
+
+
+def status_funnel(orders: DataFrame, statuses: DataFrame,
+                  status_ids: Sequence[int] = STATUS_IDS) -> DataFrame:
+    """Per city and order day: orders placed and how many of them reached
+    each status at least once (columns ``reached_<id>``).
+
+    Statuses are reduced to one row of flags per order before meeting the
+    orders, so repeated status rows and busy orders shuffle nothing extra."""
+    flags = statuses.groupBy("order_id").agg(
+        *[F.max(F.col("status_id") == k).alias(f"_s{k}") for k in status_ids])
+    placed = orders.select("order_id", "city_id", F.to_date("order_dt").alias("day"))
+    joined = placed.join(flags, "order_id", "left")
+    return joined.groupBy("city_id", "day").agg(
+        F.count(F.lit(1)).alias("orders"),
+        *[F.count_if(F.coalesce(F.col(f"_s{k}"), F.lit(False))).alias(f"reached_{k}")
+          for k in status_ids])

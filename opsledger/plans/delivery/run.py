@@ -195,3 +195,8 @@ def delivery_ingest(spark: SparkSession, folder: str, out_dir: str | None = None
              "user_logs"]
     return jobs.ingest(spark, {n: _t(spark, folder, n) for n in names},
                        out_dir or run_dir(spark, "delivery_ingest"))
+
+
+def delivery_status_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.status_funnel(_t(spark, folder, "delivery_orders"),
+                              _t(spark, folder, "order_statuses"))

@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsledger.functions import rounded_ratio
@@ -262,3 +262,20 @@ def quality_report(employees: DataFrame, projects: DataFrame, logs: DataFrame) -
                                 "employee_email_missing": F.col("email").isNull()}),
         count_where(projects, {"project_estimate_missing": F.col("estimated_time").isNull()}),
     ])
+
+
+def project_burn(projects: DataFrame, logs: DataFrame) -> DataFrame:
+    """Per project and month of work: hours logged that month, the running
+    total, the estimate and whether the running total has passed it.
+
+    Logs are summed per (project, month) before the running window, which
+    then spans one row per month of a project however many logs it has."""
+    monthly = logs.groupBy("project_id", F.trunc("work_date", "month").alias("month")) \
+        .agg(F.sum("work_hours").cast("long").alias("hours"))
+    upto = Window.partitionBy("project_id").orderBy("month") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    burned = monthly.withColumn("cumulative_hours", F.sum("hours").over(upto))
+    est = projects.select(F.col("id").alias("project_id"), "estimated_time")
+    return burned.join(est, "project_id", "left").select(
+        "project_id", "month", "hours", "cumulative_hours", "estimated_time",
+        (F.col("cumulative_hours") > F.col("estimated_time")).alias("over_estimate"))

@@ -41,3 +41,8 @@ def payroll_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.quality_report(read_table(spark, folder, "employees"),
                                read_table(spark, folder, "projects"),
                                read_table(spark, folder, "work_logs"))
+
+
+def payroll_project_burn(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.project_burn(read_table(spark, folder, "projects"),
+                             read_table(spark, folder, "work_logs"))
