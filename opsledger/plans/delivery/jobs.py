@@ -46,6 +46,14 @@ def migrate_users(users: DataFrame) -> tuple[DataFrame, DataFrame]:
     return typed, rejected
 
 
+def migrate_users_job(spark: SparkSession, users: DataFrame, out_dir: str) -> DataFrame:
+    """Publish the typed users table and the rejected rows with their reason
+    as one snapshot; returns the typed users."""
+    typed, rejected = migrate_users(users)
+    write_snapshot(spark, {"users": typed, "users_rejected": rejected}, out_dir)
+    return spark.read.parquet(f"{out_dir}/users")
+
+
 def birthdays_on(users: DataFrame, city_id: int, day: dt.date) -> DataFrame:
     """Users of ``city_id`` born on the day and month of ``day``, any year."""
     return users.where((F.col("city_id") == city_id) & (F.month("birth_date") == day.month)

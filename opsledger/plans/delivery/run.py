@@ -25,8 +25,10 @@ def _users(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.migrate_users(_t(spark, folder, "delivery_users"))[0]
 
 
-def delivery_migrate_users(spark: SparkSession, folder: str) -> DataFrame:
-    return _users(spark, folder)
+def delivery_migrate_users(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Type the user table, publishing typed users and rejected rows."""
+    return jobs.migrate_users_job(spark, _t(spark, folder, "delivery_users"),
+                                  out_dir or run_dir(spark, "delivery_users_typed"))
 
 
 def delivery_birthdays_on(spark: SparkSession, folder: str, city_id: int = 4,

@@ -279,3 +279,26 @@ def project_burn(projects: DataFrame, logs: DataFrame) -> DataFrame:
     return burned.join(est, "project_id", "left").select(
         "project_id", "month", "hours", "cumulative_hours", "estimated_time",
         (F.col("cumulative_hours") > F.col("estimated_time")).alias("over_estimate"))
+
+
+def apply_rate_changes_job(spark: SparkSession, employees: DataFrame, changes: DataFrame,
+                           as_of: dt.date, out_dir: str, floor: int = RATE_FLOOR) -> DataFrame:
+    """Apply a rate-change batch and publish the new employees table and the
+    rate history (seed plus one row per applied step) as one snapshot;
+    returns the new employees table."""
+    write_snapshot(spark, {"employees": apply_rate_changes(employees, changes, floor),
+                           "employee_rate_history": rate_history(employees, changes, as_of,
+                                                                 floor=floor)}, out_dir)
+    return spark.read.parquet(f"{out_dir}/employees")
+
+
+def index_rates_job(spark: SparkSession, employees: DataFrame, as_of: dt.date, out_dir: str,
+                    pct: int = 2, bonus_points: int = 2) -> DataFrame:
+    """Index all rates and publish the new employees table with one history
+    row per employee dated ``as_of``; returns (id, new_rate)."""
+    raised = index_rates(employees, pct, bonus_points)
+    snapshot = update_by_key(employees, raised.withColumnRenamed("new_rate", "rate"), ["id"], ["rate"])
+    history = raised.select(F.col("id").alias("employee_id"), F.col("new_rate").alias("rate"),
+                            F.lit(as_of).alias("from_date"))
+    write_snapshot(spark, {"employees": snapshot, "employee_rate_history_added": history}, out_dir)
+    return spark.read.parquet(f"{out_dir}/employees").select("id", F.col("rate").alias("new_rate"))

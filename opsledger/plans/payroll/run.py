@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from opsledger.plans.payroll import jobs
+from opsledger.session import run_dir
 from opsledger.sources import read_table
 
 AS_OF = dt.date(2023, 10, 20)
@@ -17,13 +18,19 @@ def payroll_scale_rates(spark: SparkSession, folder: str, pct: int = 1) -> DataF
     return jobs.scale_rates(read_table(spark, folder, "employees"), pct)
 
 
-def payroll_index_rates(spark: SparkSession, folder: str, pct: int = 2) -> DataFrame:
-    return jobs.index_rates(read_table(spark, folder, "employees"), pct)
+def payroll_index_rates(spark: SparkSession, folder: str, pct: int = 2, as_of: dt.date = AS_OF,
+                        out_dir: str | None = None) -> DataFrame:
+    """Index all rates, publishing the new employees table and history rows."""
+    return jobs.index_rates_job(spark, read_table(spark, folder, "employees"), as_of,
+                                out_dir or run_dir(spark, "payroll_index_rates"), pct)
 
 
-def payroll_log_work(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return jobs.log_work(read_table(spark, folder, "work_logs"),
-                         read_table(spark, folder, "projects"), as_of)
+def payroll_log_work(spark: SparkSession, folder: str, as_of: dt.date = AS_OF,
+                     out_dir: str | None = None) -> DataFrame:
+    """Validate every time entry, publishing accepted and rejected entries."""
+    return jobs.log_work_job(spark, read_table(spark, folder, "work_logs"),
+                             read_table(spark, folder, "projects"), as_of,
+                             out_dir or run_dir(spark, "payroll_log_work"))
 
 
 def payroll_project_workers(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:

@@ -11,7 +11,8 @@ from tests.test_reference_sql import _runner
 WRITERS = {"car_load_normalise", "venue_load_normalise", "venue_yoy_check", "delivery_ingest",
            "delivery_preferences_by_age", "delivery_logs_partitioned_write",
            "payroll_log_work_stream", "delivery_status_stream_current",
-           "delivery_log_stream_daily_events", "venue_report_stream_sales"}
+           "delivery_log_stream_daily_events", "venue_report_stream_sales", "payroll_index_rates",
+           "payroll_log_work", "delivery_migrate_users"}
 PURE = [n for pkg in SQL_PACKAGES for n in reference_sql_names(pkg) if n not in WRITERS]
 
 
