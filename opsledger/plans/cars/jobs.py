@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from opsledger.functions import exact_mean, rounded_ratio, split_token
 from opsledger.operators import assign_ids, lookup_or_default
+from opsledger.session import ensure_checkpoint_dir
 
 # titles skipped at the start of a customer's name (compared in lower case)
 TITLES = ["mrs.", "mr.", "dr.", "miss"]
@@ -188,51 +189,49 @@ def load_normalise(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFra
     """Validate the export and write the six normalised tables plus a
     quarantine of unparseable rows, all below ``out_dir``.
 
-    Ids are dense integers in natural-key order, so a rerun on the same input
-    rewrites identical tables. Returns (table_name, rows) per written table.
+    The de-duplicated export is checkpointed once and every table is built
+    from it; the sales fact joins the written dimension tables, so no
+    dimension is computed twice. Ids are dense integers in natural-key order,
+    so a rerun on the same input rewrites identical tables. Returns
+    (table_name, rows) per written table.
     """
-    rows = raw.distinct()
-    good, bad = rows.where(parseable()), rows.where(~parseable())
-    paths = {t: f"{out_dir}/{t}" for t in
-             ("countries", "brands", "models", "colors", "customers", "sales", "quarantine")}
+    ensure_checkpoint_dir(spark)
+    rows = raw.distinct().withColumn("_ok", parseable()).checkpoint()
+    good = rows.where("_ok").drop("_ok")
+    parsed = parse_auto(good)
 
     def write(df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("overwrite").parquet(paths[name])
-        return spark.read.parquet(paths[name])
+        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        return spark.read.parquet(f"{out_dir}/{name}")
 
     country = write(assign_ids(countries(good), ["name"]).select("id", "name"), "countries")
-    brand_rows = brands(good, countries(good))
-    brand = write(assign_ids(brand_rows, ["brand", "origin"])
+    brand = write(assign_ids(brands(good, country.select("name")), ["brand", "origin"])
                   .join(country.select(F.col("id").alias("origin_id"), F.col("name").alias("origin")),
                         "origin", "left")
                   .select("id", F.col("brand").alias("name"), "origin_id", "origin"), "brands")
     brand_key = brand.groupBy(F.col("name").alias("brand")).agg(F.min("id").alias("brand_id"))
-    model = write(assign_ids(models(good), ["brand", "model", "gasoline_consumption"])
+    model = write(assign_ids(parsed.select("brand", "model", "gasoline_consumption").distinct(),
+                             ["brand", "model", "gasoline_consumption"])
                   .join(brand_key, "brand")
                   .select("id", F.col("model").alias("name"), "brand_id", "gasoline_consumption",
                           "brand"), "models")
-    color = write(assign_ids(colors(good), ["color"]).select("id", F.col("color").alias("name")),
-                  "colors")
+    color = write(assign_ids(parsed.select("color").distinct(), ["color"])
+                  .select("id", F.col("color").alias("name")), "colors")
     customer = write(assign_ids(customers(good), ["first_name", "last_name", "phone"])
                      .select("id", "first_name", "last_name",
                              F.col("phone").alias("phone_number")), "customers")
-    fact = sales_fact(good, models(good), colors(good), customers(good))
-    model_key = model.select(F.col("id").alias("model_id"), F.col("brand").alias("_b"),
-                             F.col("name").alias("_m"), F.col("gasoline_consumption").alias("_c"))
-    keyed = (fact
-             .join(model_key, (fact["brand"] == model_key["_b"]) & (fact["model"] == model_key["_m"])
-                   & fact["gasoline_consumption"].eqNullSafe(model_key["_c"]), "left")
-             .drop("_b", "_m", "_c")
-             .join(color.select(F.col("id").alias("color_id"), F.col("name").alias("color")),
-                   "color", "left")
-             .join(customer.select(F.col("id").alias("customer_id"), "first_name", "last_name",
-                                   F.col("phone_number").alias("phone")),
-                   ["first_name", "last_name", "phone"], "left"))
-    sale = write(assign_ids(keyed, ["model_id", "color_id", "customer_id", "price", "discount",
-                                    "date"])
+    fact = (parsed.select("brand", "model", "color", "phone", "price", "discount", "date")
+            .join(model.select(F.col("id").alias("model_id"), "brand",
+                               F.col("name").alias("model")), ["brand", "model"])
+            .join(color.select(F.col("id").alias("color_id"), F.col("name").alias("color")), "color")
+            .join(customer.select(F.col("id").alias("customer_id"),
+                                  F.col("phone_number").alias("phone")), "phone")
+            .select("model_id", "color_id", "customer_id", "price", "discount", "date").distinct())
+    sale = write(assign_ids(fact, ["model_id", "color_id", "customer_id", "price", "discount",
+                                   "date"])
                  .select("id", "model_id", "color_id", "price", "discount", "customer_id", "date"),
                  "sales")
-    quarantine = write(bad, "quarantine")
+    quarantine = write(rows.where(~F.col("_ok")).select(*raw.columns), "quarantine")
     written = [("countries", country), ("brands", brand), ("models", model), ("colors", color),
                ("customers", customer), ("sales", sale), ("quarantine", quarantine)]
     out = None
