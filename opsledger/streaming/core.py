@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Sequence
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,11 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 from opsledger.sources.tables import SCHEMAS, table_path
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+def _is_dir(path: str) -> bool:
+    """Tables on distributed storage are folders; a local path is checked."""
+    scheme = urlparse(path).scheme
+    if scheme and scheme != "file":
+        return True
+    return os.path.isdir(urlparse(path).path if scheme else path)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
@@ -27,7 +30,7 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_dir(spark, path):
+    if _is_dir(path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
