@@ -7,7 +7,6 @@ import duckdb
 import pyarrow.parquet as pq
 
 from opsledger.plans import reference_sql
-from opsledger.plans.payroll import jobs as payroll
 from opsledger.streaming import core, jobs
 from opsledger.sources import read_table
 from tests.support import data_dir, rows_of, sql_rows
