@@ -44,57 +44,98 @@ def _step(rate: Column, change: Column, floor: int) -> Column:
         .otherwise(F.greatest(scaled, F.lit(floor)))
 
 
-def rate_change_steps(employees: DataFrame, changes: DataFrame,
-                      floor: int = RATE_FLOOR) -> DataFrame:
+def _step_value(rate, change, floor: int):
+    """One rate change on plain integers (the streaming fold's helper)."""
+    if rate is None or change is None:
+        return None
+    n = rate * (100 + change)
+    q = (2 * abs(n) + 100) // 200
+    return max(floor, q if n >= 0 else -q)
+
+
+def _stream_fold(floor: int):
+    def fold(batches):
+        import pandas as pd
+        current, rate = object(), None
+        for pdf in batches:
+            out = []
+            for emp, old, pos, change in zip(pdf["id"], pdf["old_rate"], pdf["pos"],
+                                             pdf["rate_change"]):
+                if emp != current:
+                    current = emp
+                    rate = None if pd.isna(old) else int(old)
+                rate = _step_value(rate, None if pd.isna(change) else int(change), floor)
+                out.append((emp, None if pd.isna(old) else int(old), int(pos), rate))
+            yield pd.DataFrame(out, columns=["id", "old_rate", "pos", "rate"]).astype(
+                {"old_rate": "Int64", "rate": "Int64"})
+    return fold
+
+
+def rate_change_steps(employees: DataFrame, changes: DataFrame, floor: int = RATE_FLOOR,
+                      max_in_memory: int = 100_000) -> DataFrame:
     """Apply ordered percentage changes per employee.
 
     ``changes`` has ``pos`` (batch order), ``employee_id`` and ``rate_change``.
     Each step rounds and applies the floor, so percentages never combine.
-    Returns one row per employee with changes: ``id``, ``old_rate`` and
-    ``steps``, the array of rates after each change in batch order.
-    Changes for unknown employees are dropped by the join.
+    Returns one row per applied change: ``id``, ``old_rate``, ``seq``
+    (1, 2, ... in batch order) and ``rate`` after that step. Changes for
+    unknown employees are dropped by the join.
+
+    While every employee has at most ``max_in_memory`` changes, each
+    employee's changes are folded as one array inside the JVM. Beyond that
+    the batch is hash-partitioned by employee, sorted by position and folded
+    in one streaming pass per partition, so no employee's changes are ever
+    held in memory at once.
     """
     known = employees.select("id", F.col("rate").alias("old_rate"))
-    per = changes.join(known, changes["employee_id"] == known["id"]) \
-        .groupBy("id", "old_rate") \
-        .agg(F.array_sort(F.collect_list(F.struct("pos", "rate_change"))).alias("_changes"))
+    joined = changes.join(known, changes["employee_id"] == known["id"]) \
+        .select("id", "old_rate", "pos", "rate_change")
+    largest = joined.groupBy("id").count().agg(F.max("count")).first()[0] or 0
+    order = Window.partitionBy("id").orderBy("pos")
+    if largest > max_in_memory:
+        parts = int(employees.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        steps = joined.repartition(parts, "id").sortWithinPartitions("id", "pos").mapInPandas(
+            _stream_fold(floor), "id string, old_rate long, pos long, rate long")
+        return steps.withColumn("seq", F.row_number().over(order)) \
+            .select("id", F.col("old_rate").cast("int"), "seq", F.col("rate").cast("int"))
+    per = joined.groupBy("id", "old_rate").agg(
+        F.array_sort(F.collect_list(F.struct("pos", "rate_change"))).alias("_changes"))
     empty = F.array().cast("array<int>")
     fold = F.aggregate(
         "_changes", F.struct(F.col("old_rate").alias("rate"), empty.alias("steps")),
         lambda acc, c: F.struct(_step(acc["rate"], c["rate_change"], floor).alias("rate"),
                                 F.concat(acc["steps"], F.array(
                                     _step(acc["rate"], c["rate_change"], floor))).alias("steps")))
-    return per.select("id", "old_rate", fold["steps"].alias("steps"))
+    return per.select("id", "old_rate", F.posexplode(fold["steps"]).alias("seq", "rate")) \
+        .select("id", "old_rate", (F.col("seq") + 1).alias("seq"), "rate")
 
 
 def apply_rate_changes(employees: DataFrame, changes: DataFrame,
-                       floor: int = RATE_FLOOR) -> DataFrame:
+                       floor: int = RATE_FLOOR, max_in_memory: int = 100_000) -> DataFrame:
     """The employees snapshot after an ordered batch of rate changes."""
-    steps = rate_change_steps(employees, changes, floor) \
-        .select("id", F.element_at("steps", -1).alias("rate"))
-    return update_by_key(employees, steps, ["id"], ["rate"])
+    last = rate_change_steps(employees, changes, floor, max_in_memory) \
+        .groupBy("id").agg(F.max_by("rate", "seq").alias("rate"))
+    return update_by_key(employees, last, ["id"], ["rate"])
 
 
 def rate_history(employees: DataFrame, changes: DataFrame, as_of: dt.date,
                  seed_date: dt.date = HISTORY_SEED_DATE, floor: int = RATE_FLOOR,
-                 changed_only: bool = False) -> DataFrame:
+                 changed_only: bool = False, max_in_memory: int = 100_000) -> DataFrame:
     """Seed rows at ``seed_date`` plus one row per applied change dated
     ``as_of``, even when a step leaves the rate as it was (every update is
     recorded); ``changed_only`` keeps only steps that changed the rate.
     ``history_id`` grows with time within an employee."""
     seed = employees.select(F.col("id").alias("employee_id"), "rate",
                             F.lit(seed_date).alias("from_date"), F.lit(0).alias("_seq"))
-    steps = rate_change_steps(employees, changes, floor).select(
-        F.col("id").alias("employee_id"),
-        F.posexplode(F.arrays_zip(F.concat(F.array("old_rate"), F.slice("steps", 1, F.size("steps") - 1)),
-                                  F.col("steps"))).alias("_seq", "_step")) \
-        .select("employee_id", F.col("_step")["steps"].alias("rate"),
-                F.col("_step")["0"].alias("_before"), F.lit(as_of).alias("from_date"),
-                (F.col("_seq") + 1).alias("_seq"))
+    steps = rate_change_steps(employees, changes, floor, max_in_memory)
     if changed_only:
-        steps = steps.where(~F.col("rate").eqNullSafe(F.col("_before")))
-    steps = steps.drop("_before")
-    rows = seed.unionByName(steps)
+        before = F.lag("rate").over(Window.partitionBy("id").orderBy("seq"))
+        steps = steps.withColumn("_before", F.when(F.col("seq") == 1, F.col("old_rate"))
+                                 .otherwise(before)) \
+            .where(~F.col("rate").eqNullSafe(F.col("_before")))
+    rows = seed.unionByName(steps.select(F.col("id").alias("employee_id"), "rate",
+                                         F.lit(as_of).alias("from_date"),
+                                         F.col("seq").alias("_seq")))
     return assign_ids(rows, ["employee_id", "_seq"], "history_id") \
         .select("history_id", "employee_id", F.col("rate").cast("int"), "from_date")
 

@@ -26,12 +26,16 @@ def test_rate_changes_step_by_step(spark):
     changes = spark.createDataFrame(
         [(0, "a", -100), (1, "b", 50), (2, "c", -50), (3, "d", 3), (4, "e", -50), (5, "e", 10),
          (6, "f", 10), (7, "zz", 5)], "pos long, employee_id string, rate_change int")
-    got = {r.id: r.rate for r in payroll.apply_rate_changes(emp, changes).collect()}
-    assert got == {"a": 500, "b": 1500, "c": 500, "d": 1030, "e": 550, "f": None}
-    hist = payroll.rate_history(emp, changes, AS_OF).where(F.col("employee_id") == "e") \
-        .orderBy("history_id").collect()
-    assert [(r.rate, r.from_date) for r in hist] == [(600, dt.date(2020, 12, 26)), (500, AS_OF),
-                                                     (550, AS_OF)]
+    for bound in (100_000, 0):  # array fold in the JVM, then the streaming fold
+        got = {r.id: r.rate for r in payroll.apply_rate_changes(emp, changes, max_in_memory=bound).collect()}
+        assert got == {"a": 500, "b": 1500, "c": 500, "d": 1030, "e": 550, "f": None}
+        hist = payroll.rate_history(emp, changes, AS_OF, max_in_memory=bound) \
+            .where(F.col("employee_id") == "e").orderBy("history_id").collect()
+        assert [(r.rate, r.from_date) for r in hist] == [(600, dt.date(2020, 12, 26)), (500, AS_OF),
+                                                         (550, AS_OF)]
+        nulls = payroll.rate_history(emp, changes, AS_OF, max_in_memory=bound) \
+            .where(F.col("employee_id") == "f").orderBy("history_id").collect()
+        assert [r.rate for r in nulls] == [None, None]
 
 
 def test_scale_and_index_rates(spark):
