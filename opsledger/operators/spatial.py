@@ -26,16 +26,34 @@ def _cells(df: DataFrame, size: float) -> DataFrame:
               .withColumn("cz", F.floor(F.col("z") / size)))
 
 
+def _first_cell(located: DataFrame, typical: float, max_per_cell: int,
+                levels: int = 10, growth: float = 4.0) -> float:
+    """The largest cell side, from ``typical`` down by factors of ``growth``,
+    at which no cell of one group holds more than ``max_per_cell`` locations
+    (the smallest side tried if none does). One aggregation over all sides."""
+    sides = [typical / growth ** k for k in range(levels)]
+    per = (located.select("g", "x", "y", "z", F.explode(F.array(*[F.lit(v) for v in sides])).alias("side"))
+           .groupBy("side", "g", F.floor(F.col("x") / F.col("side")).alias("cx"),
+                    F.floor(F.col("y") / F.col("side")).alias("cy"),
+                    F.floor(F.col("z") / F.col("side")).alias("cz"))
+           .agg(F.count(F.lit(1)).alias("n"))
+           .groupBy("side").agg(F.max("n").alias("fullest")))
+    fits = [r.side for r in per.collect() if r.fullest <= max_per_cell]
+    return max(fits) if fits else min(sides)
+
+
 def nearest_neighbours(points: DataFrame, group_col: str, name_col: str, lat_col: str,
                        lon_col: str, base_cell_m: float | None = None,
-                       growth: float = 4.0) -> DataFrame:
+                       growth: float = 4.0, max_per_cell: int = 64) -> DataFrame:
     """For each point, the nearest point of another name in the same group.
 
     ``points`` holds one row per name. Returns ``name``, ``neighbour`` and
     ``distance_m`` (WGS84 geodesic); ties go to the smallest neighbour name.
-    Names alone in their group are absent. The first cell side defaults to
-    the data's extent divided by the square root of the number of locations,
-    about one location per cell; each later round grows it by ``growth``.
+    Names alone in their group are absent. The first cell side (unless
+    ``base_cell_m`` is given) is the largest one, starting from the extent
+    over the square root of the number of locations, at which no cell holds
+    more than ``max_per_cell`` locations, so a dense cluster does not make one
+    cell compare all its points; each later round grows it by ``growth``.
     """
     spark = points.sparkSession
     pts = points.select(F.col(group_col).alias("g"), F.col(name_col).alias("name"),
@@ -59,7 +77,8 @@ def nearest_neighbours(points: DataFrame, group_col: str, name_col: str, lat_col
     stats = targets.agg(*[F.max(c) - F.min(c) for c in ("x", "y", "z")],
                         F.count(F.lit(1))).first()
     span = max(1.0, sum((v or 0.0) ** 2 for v in stats[:3]) ** 0.5)
-    size = base_cell_m or max(1.0, span / max(1.0, stats[3] ** 0.5))
+    size = base_cell_m or _first_cell(targets, max(1.0, span / max(1.0, stats[3] ** 0.5)),
+                                      max_per_cell, growth=growth)
     pending = targets.where(F.col("n") == 1).drop("n")
     targets = targets.drop("n")
 
@@ -102,7 +121,7 @@ def nearest_neighbours(points: DataFrame, group_col: str, name_col: str, lat_col
 
 
 def closest_pair(points: DataFrame, group_col: str, name_col: str, lat_col: str,
-                 lon_col: str, growth: float = 4.0) -> DataFrame:
+                 lon_col: str, growth: float = 4.0, max_per_cell: int = 64) -> DataFrame:
     """The single closest pair of differently named points of one group:
     ``name1 < name2``, ``group`` and ``distance_m``; ties go to the smallest
     names. One row, or none when no group has two names.
@@ -132,7 +151,8 @@ def closest_pair(points: DataFrame, group_col: str, name_col: str, lat_col: str,
     if not stats[3]:
         return spark.createDataFrame([], schema)
     span = max(1.0, sum((v or 0.0) ** 2 for v in stats[:3]) ** 0.5)
-    size = max(1.0, span / max(1.0, stats[3] ** 0.5))
+    size = _first_cell(located, max(1.0, span / max(1.0, stats[3] ** 0.5)), max_per_cell,
+                       growth=growth)
     offsets = F.array(*[F.lit(v) for v in (-1, 0, 1)])
     while True:
         last = size >= span

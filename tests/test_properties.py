@@ -40,9 +40,11 @@ def test_nearest_neighbours_equal_brute_force(spark, seed):
             lat, lon = points[-1][2], points[-1][3]
         points.append((f"v{i:03d}", rnd.choice(["bar", "cafe", "pub"]), lat, lon))
     points.append(("lonely", "museum", 55.7, 37.5))
+    for i in range(20):  # a dense cluster a few metres across
+        points.append((f"c{i:02d}", "bar", 55.75 + rnd.random() * 1e-4, 37.55 + rnd.random() * 1e-4))
     df = spark.createDataFrame(points, "name string, g string, lat double, lon double")
     got = {r.name: (r.distance_m, r.neighbour)
-           for r in nearest_neighbours(df, "g", "name", "lat", "lon").collect()}
+           for r in nearest_neighbours(df, "g", "name", "lat", "lon", max_per_cell=4).collect()}
     want = _brute_nearest(points)
     assert set(got) == set(want)
     for name, (dist, neighbour) in want.items():
