@@ -6,7 +6,7 @@ import os
 from collections.abc import Callable, Sequence
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -44,11 +44,14 @@ def versioned_sink(path: str) -> Callable[[DataFrame, int], None]:
 
 
 def latest_versions(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The newest row per key across the batch folders of a versioned sink."""
+    """The newest row per key across the batch folders of a versioned sink.
+
+    A grouped ``max_by`` on the batch id combines map-side, so a key written
+    by many batches is reduced before the shuffle instead of being sorted."""
     rows = spark.read.parquet(path)
-    newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return rows.withColumn("_v", F.row_number().over(newest)).where(F.col("_v") == 1) \
-        .drop("_v", "batch_id")
+    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return newest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
 
 
 def run_to_completion(query: StreamingQuery) -> None:
