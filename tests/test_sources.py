@@ -87,3 +87,17 @@ def test_valid_at_is_inclusive(spark):
                                 (dt.datetime(2023, 6, 2), None), (dt.datetime(2023, 1, 1), None)],
                                "b timestamp_ntz, e timestamp_ntz")
     assert valid_at(df, "b", "e", dt.date(2023, 6, 1)).count() == 2
+
+
+def test_update_by_key_and_lookup_or_default(spark):
+    from opsledger.operators import lookup_or_default, update_by_key
+    df = spark.createDataFrame([(1, "a", 10), (2, "b", 20), (3, "c", None)], "k int, v string, n int")
+    changes = spark.createDataFrame([(2, None), (3, 5), (9, 1)], "k int, n int")
+    got = sorted((r.k, r.v, r.n) for r in update_by_key(df, changes, ["k"], ["n"]).collect())
+    assert got == [(1, "a", 10), (2, "b", None), (3, "c", 5)]
+    facts = spark.createDataFrame([("x", "Italy"), ("y", None)], "brand string, origin string")
+    dims = spark.createDataFrame([("Italy", 1), ("Germany", 2)], "name string, id int")
+    looked = sorted((r.brand, r.id) for r in lookup_or_default(facts, "origin", dims, "name", "Germany").collect())
+    assert looked == [("x", 1), ("y", 2)]
+    missing = lookup_or_default(facts, "origin", dims.where("name = 'Italy'"), "name", "Germany")
+    assert sorted((r.brand, r.id) for r in missing.collect()) == [("x", 1), ("y", None)]
