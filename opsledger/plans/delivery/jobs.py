@@ -142,11 +142,14 @@ def unpaid_orders(orders: DataFrame, statuses: DataFrame, city_id: int) -> DataF
 
 
 def unpaid_orders_tuned(orders: DataFrame, statuses: DataFrame, city_id: int) -> DataFrame:
-    """``city_id`` orders whose highest status is below paid."""
-    top = statuses.groupBy("order_id").agg(F.max("status_id").alias("_top")) \
-        .where(F.col("_top") < PAID)
+    """``city_id`` orders whose highest status is below paid.
+
+    The city's orders filter the statuses before the per-order maximum, so
+    only that city's status rows are aggregated."""
     city = orders.where(F.col("city_id") == city_id).select("order_id")
-    return top.join(city, "order_id", "left_semi").agg(F.count(F.lit(1)).alias("unpaid"))
+    top = statuses.join(city, "order_id", "left_semi") \
+        .groupBy("order_id").agg(F.max("status_id").alias("_top")).where(F.col("_top") < PAID)
+    return top.agg(F.count(F.lit(1)).alias("unpaid"))
 
 
 def city_payment_range(payments: DataFrame, orders: DataFrame, city_id: int) -> DataFrame:
