@@ -72,3 +72,22 @@ def test_work_stream_resumes(spark, scratch):
     # the last file repeats earlier entries, so each decision appears once per delivery
     sql = reference_sql("opsledger.streaming", "payroll_log_work_stream")
     assert rows_of(got) == sql_rows(con, sql)
+
+
+def test_compaction_keeps_the_current_table(spark, scratch):
+    source = data_dir("0.01")
+    folder, chunks = _stage(source, scratch, "order_statuses")
+    out = f"{scratch}/out"
+    _write(folder, "order_statuses", chunks[:2], 0)
+    jobs.status_current_stream(spark, core.stream_table(spark, folder, "order_statuses", 1), out)
+    before = rows_of(jobs.status_current(spark, out))
+    upto = core.compact_versions(spark, f"{out}/versions", ["order_id"])
+    assert upto >= 1
+    assert rows_of(jobs.status_current(spark, out)) == before
+    _write(folder, "order_statuses", chunks[2:], 2)
+    jobs.status_current_stream(spark, core.stream_table(spark, folder, "order_statuses", 1), out)
+    assert core.compact_versions(spark, f"{out}/versions", ["order_id"]) > upto
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW order_statuses AS SELECT * FROM read_parquet('{folder}/order_statuses.parquet/*.parquet')")
+    want = sql_rows(con, reference_sql("opsledger.streaming", "delivery_status_stream_current"))
+    assert rows_of(jobs.status_current(spark, out)) == want
