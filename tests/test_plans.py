@@ -1,5 +1,6 @@
 """Physical plans stay scalable: no Cartesian products or nested-loop joins,
-filters reach the Parquet scan, and scans read only the needed columns."""
+no Python evaluation, filters reach the Parquet scan, and scans read only the
+needed columns."""
 
 import pytest
 
@@ -25,6 +26,7 @@ def test_no_cartesian_or_nested_loop(spark, name):
     plan = _plan(_runner(name)(spark, data_dir("0.001")))
     assert "CartesianProduct" not in plan
     assert "NestedLoopJoin" not in plan
+    assert not any(node in plan for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas"))
 
 
 def test_log_day_filter_is_pushed_to_the_scan(spark):
