@@ -10,12 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opsledger.session import ensure_checkpoint_dir
 
 
+_POSITIONS = 1 << 33  # ids monotonically_increasing_id gives each partition
+
+
 def assign_ids(df: DataFrame, order_cols: Sequence[str], id_col: str = "id",
                start: int | Column = 1) -> DataFrame:
     """Add ``id_col`` numbering rows densely from ``start`` in ``order_cols`` order.
@@ -37,11 +40,18 @@ def assign_ids(df: DataFrame, order_cols: Sequence[str], id_col: str = "id",
               .withColumn("_pos", F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("long"), 33))
               .checkpoint())
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    # one row per partition: a bound fixed by the partition count
+    sizes = sorted((r["_part"], r["_n"]) for r in
+                   ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect())
+    if sizes and max(n for _, n in sizes) >= _POSITIONS:
+        raise ValueError("a range partition exceeds 2^33 rows; raise spark.sql.shuffle.partitions")
+    offsets, total = [], 0
+    for part, n in sizes:
+        offsets.append((part, total))
+        total += n
+    offset_df = spark.createDataFrame(offsets or [(0, 0)], "_part int, _offset long")
     start_col = start if isinstance(start, Column) else F.lit(start)
-    return (ranged.join(F.broadcast(offsets), "_part")
+    return (ranged.join(F.broadcast(offset_df), "_part")
             .withColumn(id_col, (start_col + F.col("_offset") + F.col("_pos")).cast("long"))
             .drop("_part", "_pos", "_offset"))
 
