@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from opsledger.llm.common import word_count
 from opsledger.llm.decontaminate import benchmark_passages
 from opsledger.llm.line_dedup import drop_boilerplate_lines
+from opsledger.llm.lm import train_language_model
+from opsledger.llm.minhash import add_fingerprint, fingerprint_text, likeness, with_next
 from opsledger.llm.mixing import mix_sources
 from opsledger.llm.simhash import near_duplicates
 from opsledger.llm.toxicity import train_toxicity
@@ -68,3 +70,31 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     return mix_sources(docs, word_count(F.col("text")), F.array("source"), MIX_WEIGHTS) \
         .select("doc_id", "size", "source_size", "target", "taken")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """MinHash fingerprint of every document and of an edited copy, with their likeness.
+
+    The copy ends in the beginning of the next document instead of its own last quarter,
+    which shows how the likeness follows an edit; the next document's own likeness shows
+    unrelated texts.
+    """
+    docs = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    own = add_fingerprint(docs.withColumn("text_hash", F.xxhash64("text")), "text", "own")
+    blocks = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pairs = with_next(own, "doc_id", "text_hash", ["text", "own"], blocks).withColumn("n_chars", F.length("text").cast("long"))
+    tail = F.floor(F.col("n_chars") / 4).cast("int")
+    edited = pairs.withColumn("edited", F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - tail),
+                                                 F.substring("next_text", F.lit(1), tail))).drop("text", "next_text")
+    both = add_fingerprint(edited, "edited", "changed")
+    return both.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+                       fingerprint_text(F.col("own")).alias("fingerprint"), fingerprint_text(F.col("changed")).alias("edited_fingerprint"),
+                       likeness(F.col("own"), F.col("changed")).alias("near_edited"), likeness(F.col("own"), F.col("next_own")).alias("near_next"))
+
+
+def document_language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document; a fifth of them is held out of training."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", _held_out(5, 1).alias("held_out"))
+    model = train_language_model(docs.where(~F.col("held_out")))
+    return model.score(docs).select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+                                    "base_score", "score")
