@@ -16,6 +16,7 @@ from opsledger.llm.line_dedup import drop_boilerplate_lines
 from opsledger.llm.lm import train_language_model
 from opsledger.llm.minhash import add_fingerprint, fingerprint_text, likeness, with_next
 from opsledger.llm.mixing import mix_sources
+from opsledger.llm.pii import KINDS, personal_data, spans_text, train_pii_model
 from opsledger.llm.simhash import near_duplicates
 from opsledger.llm.toxicity import train_toxicity
 
@@ -98,3 +99,13 @@ def document_language_model_scores(spark: SparkSession, folder: str) -> DataFram
     model = train_language_model(docs.where(~F.col("held_out")))
     return model.score(docs).select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
                                     "base_score", "score")
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts by kind and spans, with those that the CRF adds."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = docs.select("doc_id", personal_data(F.col("text"), train_pii_model(docs)).alias("found"))
+    kinds = F.col("found.base.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
+    return found.select("doc_id", *counts, F.sha2(spans_text(F.col("found.base")), 256).alias("base_sha256"),
+                        spans_text(F.concat("found.base", "found.added")).alias("spans"), F.size("found.added").cast("long").alias("n_added"))
