@@ -36,7 +36,7 @@ def drop_boilerplate_lines(docs: DataFrame, host_col: str = "source", text_col:
                            ratio: float = 0.05, min_pages: int = 5) -> DataFrame:
     """``docs`` without the lines that exceed the boilerplate ratio on their host.
 
-    Adds ``n_lines`` and ``n_dropped``. Other lines, blank ones among them, keep their
+    Adds ``n_lines`` and ``n_dropped``, in place of columns of these names. Other lines, blank ones among them, keep their
     order and bytes; every row stays, also one that loses all lines. Rows without a host
     form a site of their own. A null text stays null with no lines, an empty one has one
     blank line.
@@ -50,6 +50,6 @@ def drop_boilerplate_lines(docs: DataFrame, host_col: str = "source", text_col:
     before = F.coalesce(F.size(lines), F.lit(0))
     after = F.coalesce(F.size("__kept"), F.lit(0))
     columns = [F.when(after < before, F.array_join("__kept", "\n")).otherwise(F.col(c)).alias(c) if c == text_col else F.col(c)
-               for c in docs.columns]
+               for c in docs.columns if c not in ("n_lines", "n_dropped")]
     return joined.select(*columns, F.when(F.col(text_col).isNull(), 0).otherwise(before).cast("long").alias("n_lines"),
                          F.when(F.col(text_col).isNull(), 0).otherwise(before - after).cast("long").alias("n_dropped"))

@@ -229,15 +229,14 @@ def train_language_model(docs: DataFrame, text_col: str = "text") -> LanguageMod
     endings.sort(key=lambda r: (-r["n"], bytes(r["ending"])))
 
     class_of_ending = {bytes(r["ending"]): OWN_CLASS + i for i, r in enumerate(endings[:ENDINGS])}
-    mass, members = np.full(CLASSES, 0.5), np.zeros(CLASSES)
-    for i, r in enumerate(head[:OWN_CLASS]):
-        mass[i] += r["n"]
+    # A class of endings has half a count for each of its words and for one unknown word besides what was seen.
+    # Classes that no word can have, in small vocabularies, keep next to nothing.
+    mass = np.full(CLASSES, 1e-9)
+    mass[:min(OWN_CLASS, len(head))] = [r["n"] for r in head[:OWN_CLASS]]
+    mass[[*class_of_ending.values(), CLASSES - 1]] = 0.5
     for r in endings:
-        c = class_of_ending.get(bytes(r["ending"]), CLASSES - 1)
-        mass[c] += r["n"]
-        members[c] += r["words"]
-    # within a class each word has half a count more than it was seen, and so has one unknown word
-    spread = np.log10(mass - 0.5 + 0.5 * (members + 1))
+        mass[class_of_ending.get(bytes(r["ending"]), CLASSES - 1)] += r["n"] + 0.5 * r["words"]
+    spread = np.log10(mass)
     codes = np.concatenate([[i if i < OWN_CLASS else class_of_ending.get(bytes(r["ending"]), CLASSES - 1) for i, r in enumerate(head)],
                             np.arange(CLASSES)]).astype(np.int64)
     logs = np.concatenate([np.log10(np.array([r["n"] for r in head], float) + 0.5), np.zeros(CLASSES)])

@@ -159,8 +159,8 @@ def mix_sources(docs: DataFrame, size: Column, sources: Column, weights: dict[st
     documents together; a source gets at most ``repeats`` times its own size and leaves the
     excess to the others.
 
-    Adds ``size``, ``source_size`` and ``target`` (sums over the document's sources) and
-    ``taken``, a multiple of ``size`` up to ``repeats`` times. Documents are taken whole, so a
+    Adds, in place of columns of these names, ``size``, ``source_size`` and ``target`` (sums
+    over the document's sources) and ``taken``, a multiple of ``size`` up to ``repeats`` times. Documents are taken whole, so a
     source misses its target by less than its smallest document not taken. The choice
     depends on ``seed``, id and text alone; exact repeats are chosen together. Rows without
     a source take nothing. Stops if there are over ``max_patterns`` sets of sources, whose
@@ -187,18 +187,19 @@ def mix_sources(docs: DataFrame, size: Column, sources: Column, weights: dict[st
     sent = repetition_flow(sizes, members, targets, repeats)
 
     whole = [min(repeats, int((t + 0.5) // n)) if n else 0 for t, n in zip(sent, sizes)]
-    schema = "__sources array<struct<none:boolean,name:string>>, pattern int, source_size long, target double, whole int"
+    schema = "__sources array<struct<none:boolean,name:string>>, __pattern int, __source_size long, __target double, __whole int"
     patterns = spark.createDataFrame(
         [([{"none": s["none"], "name": s["name"]} for s in r["__sources"]], i, sum(own[s] for s in m), float(sum(targets[s] for s in m)), w)
          for i, (r, m, w) in enumerate(zip(sums, members, whole))], schema)
     joined = rows.join(F.broadcast(patterns), "__sources", "left")
     partial = {i: t - w * n for i, (t, w, n) in enumerate(zip(sent, whole, sizes)) if w < repeats and t - w * n >= 1}
-    narrow = checkpointed(joined.where(F.col("pattern").isin(list(partial))).select(
-        "pattern", F.col("__size").alias("size"), F.col("__hash").alias("hash"))) if partial else None
+    narrow = checkpointed(joined.where(F.col("__pattern").isin(list(partial))).select(
+        F.col("__pattern").alias("pattern"), F.col("__size").alias("size"), F.col("__hash").alias("hash"))) if partial else None
     rules = _partial_picks(narrow, partial) if partial else {}
     chosen = spark.createDataFrame([(k, [{"size": s, "hash": h} for s, h in r]) for k, r in rules.items()],
-                                   "pattern int, rules array<struct<size:long,hash:long>>")
-    extra = F.coalesce(_picked(F.col("__size"), F.col("__hash"), F.col("rules")), F.lit(False)).cast("int")
-    return joined.join(F.broadcast(chosen), "pattern", "left").select(
-        *[docs[c] for c in docs.columns], F.col("__size").alias("size"), "source_size", "target",
-        F.coalesce(F.col("__size") * (F.col("whole") + extra), F.lit(0)).cast("long").alias("taken"))
+                                   "__pattern int, __rules array<struct<size:long,hash:long>>")
+    extra = F.coalesce(_picked(F.col("__size"), F.col("__hash"), F.col("__rules")), F.lit(False)).cast("int")
+    return joined.join(F.broadcast(chosen), "__pattern", "left").select(
+        *[F.col(c) for c in docs.columns if c not in ("size", "source_size", "target", "taken")], F.col("__size").alias("size"),
+        F.col("__source_size").alias("source_size"), F.col("__target").alias("target"),
+        F.coalesce(F.col("__size") * (F.col("__whole") + extra), F.lit(0)).cast("long").alias("taken"))

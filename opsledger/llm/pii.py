@@ -23,6 +23,7 @@ LABELS = len(KINDS) + 1            # the last means none of them
 NONE = len(KINDS)
 SURE = 0.8                         # probability from which a word is added
 ROUNDS = 10                        # of message passing
+CONSISTENCY = 3.0                  # log odds for equal labels at both ends of a distant tie
 FOUND = "struct<base:array<struct<kind:int,start:int,end:int>>,added:array<struct<kind:int,start:int,end:int>>>"
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -141,7 +142,7 @@ def _marginals(graph: _Graph, weights: np.ndarray) -> np.ndarray:
     fixed = graph.labels < NONE
     own[fixed] = -50.0
     own[fixed, graph.labels[fixed]] = 0.0
-    ties = [weights[N_FEATURES + i * LABELS:N_FEATURES + (i + 1) * LABELS] for i in range(2)]
+    ties = [weights[N_FEATURES:], CONSISTENCY * np.eye(LABELS)]
     ends = np.concatenate([graph.chain, graph.chain[:, ::-1], graph.skip, graph.skip[:, ::-1]])
     if len(ends):
         half = [len(graph.chain), len(graph.skip)]
@@ -180,12 +181,13 @@ def _added(text: str, base: list[Span], weights: np.ndarray) -> list[Span]:
 
 
 def train_pii_model(docs: DataFrame, text_col: str = "text", max_docs: int = 20_000) -> np.ndarray:
-    """CRF weights learned by pseudo-likelihood from what the patterns find.
+    """Weights of a word's features and neighbours, learned by pseudo-likelihood from what the patterns find.
 
-    About ``max_docs`` documents with a digit or an at sign take part, drawn by a seeded
-    hash. Every second word is also shown without its own features, so that ties carry
-    weight where a word alone doesn't tell. Without such documents all weights are zero
-    and nothing is added.
+    A word that no pattern covers but a distant tie joins to a covered one may be what they
+    missed, so it isn't taken for a counterexample. About ``max_docs`` documents with a digit
+    or an at sign take part, drawn by a seeded hash. Every second word is also shown without
+    its own features, so that neighbours carry weight where a word alone doesn't tell.
+    Without such documents all weights are zero and nothing is added.
     """
     some = docs.where(F.col(text_col).rlike("[0-9@]"))
     share = min(1.0, max_docs / max(1, some.count()))
@@ -196,15 +198,16 @@ def train_pii_model(docs: DataFrame, text_col: str = "text", max_docs: int = 20_
         for t in texts:
             text = t.as_py()
             graph = _graph(text, pattern_spans(text))
-            near = np.hstack([_neighbour_labels(graph, graph.chain), _neighbour_labels(graph, graph.skip)])
-            out.append(np.hstack([graph.features, near, graph.labels[:, None]]).tolist())
+            missed = (graph.labels == NONE) & _neighbour_labels(graph, graph.skip)[:, :NONE].any(axis=1)
+            rows = np.hstack([graph.features, _neighbour_labels(graph, graph.chain), graph.labels[:, None]])
+            out.append(rows[~missed].tolist())
         return pa.array(out, pa.list_(pa.list_(pa.float64())))
 
     drawn = some.where(F.pmod(F.xxhash64(F.lit(7), text_col), F.lit(1 << 20)) < int(share * (1 << 20)))
     # equal examples are counted, so the driver gets a table of distinct ones
     rows = drawn.select(F.explode(examples(F.col(text_col))).alias("x")).groupBy("x").count().orderBy(F.desc("count"), "x").limit(50_000).collect()
     if not rows:
-        return np.zeros((N_FEATURES + 2 * LABELS, LABELS))
+        return np.zeros((N_FEATURES + LABELS, LABELS))
     data = np.repeat(np.array([r["x"] for r in rows]), [min(r["count"], 200) for r in rows], axis=0)
     x, y = data[:, :-1], data[:, -1].astype(int)
     blind = x[::2].copy()

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from opsledger.llm.common import word_count
 from opsledger.llm.decontaminate import benchmark_passages
+from opsledger.llm.langid import page_languages, train_words
 from opsledger.llm.line_dedup import drop_boilerplate_lines
 from opsledger.llm.lm import train_language_model
 from opsledger.llm.minhash import add_fingerprint, fingerprint_text, likeness, with_next
 from opsledger.llm.mixing import mix_sources
 from opsledger.llm.pii import KINDS, personal_data, spans_text, train_pii_model
+from opsledger.llm.secrets import common_words, credential_findings, keep_secrets, train_secret_filter
 from opsledger.llm.simhash import near_duplicates
 from opsledger.llm.toxicity import train_toxicity
 
@@ -109,3 +111,23 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(spans_text(F.col("found.base")), 256).alias("base_sha256"),
                         spans_text(F.concat("found.base", "found.added")).alias("spans"), F.size("found.added").cast("long").alias("n_added"))
+
+
+def page_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every web page, with words learned from documents of known language."""
+    return page_languages(_table(spark, folder, "pages"), train_words(_table(spark, folder, "documents")))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in all documents, by place and checksum rather than in clear.
+
+    The findings to learn from are labelled by form: a value of a usual key length that is
+    assigned to a credential's name is one, a token of letters alone or digits alone is not;
+    other findings are left for the forest to judge.
+    """
+    docs = _table(spark, folder, "documents")
+    findings = credential_findings(docs, common_words(docs))
+    usual = F.length("candidate").isin(20, 24, 32, 36, 40, 48, 64) & (F.col("digits") > 0) & (F.col("named") == 1) & (F.col("assigned") == 1)
+    forest = train_secret_filter(findings, F.when(usual, 1).when((F.col("digits") == 0) | (F.col("digits") == 1), 0))
+    return keep_secrets(findings, forest).select("doc_id", "word_no", F.length("candidate").alias("length"),
+                                                 F.sha2("candidate", 256).alias("secret_sha256"), "probability")

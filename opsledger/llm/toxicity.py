@@ -165,8 +165,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()) \
         .groupBy(F.col(id_col).alias("label_id")).agg(F.max(label_col).cast("int").alias("toxic"))
     picked = known.orderBy(F.xxhash64("label_id"), "label_id").limit(max_labelled)
-    rows = docs.where(F.col(text_col).isNotNull()).join(F.broadcast(picked), docs[id_col] == F.col("label_id")) \
-        .select("label_id", F.col(text_col).alias("text"), "toxic")
+    rows = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("label_id"), F.col(text_col).alias("text")) \
+        .join(F.broadcast(picked), "label_id")
     totals = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     bad, clean = totals.get(1, 0), totals.get(0, 0)
     if not bad or not clean:

@@ -29,7 +29,7 @@ def test_sources_meet_their_targets(spark):
         F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 7 == 0, None).otherwise(F.concat(F.lit("s"), F.col("id") % 5)).alias("source"),
         F.repeat(F.lit("w "), (F.pmod(F.xxhash64("id"), F.lit(90)) + F.when(F.col("id") % 500 == 0, 900).otherwise(0)).cast("int")).alias("text"),
         F.lit("kept").alias("size"))
-    mixed = mix_sources(docs.drop("size"), word_count(F.col("text")), F.array("source"), (1, 2, 3))
+    mixed = mix_sources(docs, word_count(F.col("text")), F.array("source"), (1, 2, 3))
     rows = mixed.collect()
     assert len(rows) == 6000 and all(r["size"] == len(r["text"].split()) for r in rows)
     assert all(r["taken"] % r["size"] == 0 and r["taken"] <= 3 * r["size"] if r["size"] else r["taken"] == 0 for r in rows)
