@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsledger.session import ensure_checkpoint_dir
@@ -10,6 +10,19 @@ from opsledger.session import ensure_checkpoint_dir
 SPACES = r"[ \x09-\x0D]+"
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def short_batches() -> None:
+    """Let at most 500 texts travel to Python at once, where the session has Spark's default of 10,000.
+
+    A batch is held by the JVM and by Python at the same time, and texts can be long.
+    """
+    spark = SparkSession.active()
+    if spark.conf.get(BATCH_ROWS) == "10000":
+        spark.conf.set(BATCH_ROWS, "500")
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder, so later reads neither
     recompute it nor depend on the executors that made it."""

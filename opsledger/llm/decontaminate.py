@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsledger.llm.common import checkpointed
+from opsledger.llm.common import checkpointed, short_batches
 from opsledger.llm.fm_index import FMIndex
 
 # Words are runs of ASCII letters and digits and of all characters beyond ASCII.
@@ -95,6 +95,8 @@ def _search(texts: list[bytes], ids: list[np.ndarray], phrases: SimpleNamespace)
 def _passages(text: Column, shared: Broadcast) -> Column:
     """Findings for every text, indexing the texts of a task in shards."""
 
+    short_batches()
+
     @F.arrow_udf(FOUND)
     def passages(column: pa.Array) -> pa.Array:
         phrases, texts, ids, size, out = shared.value, [], [], 0, []

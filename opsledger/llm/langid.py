@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsledger.llm.common import checkpointed
+from opsledger.llm.common import checkpointed, short_batches
 
 TEMPER = 0.25           # neighbouring words repeat each other's evidence, so each counts for less
 
@@ -39,6 +39,7 @@ class WordModel:
     def log_likelihoods(self, page: Column) -> Column:
         """Tempered log likelihood of a page's visible words for every language; zeros without words."""
         words, logs, rest = self.words, self.logs, len(self.words)
+        short_batches()
 
         @F.arrow_udf("array<double>")
         def scores(pages: pa.Array) -> pa.Array:

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsledger.llm.common import checkpointed
+from opsledger.llm.common import checkpointed, short_batches
 
 HEAD = 100_000          # words whose counts every task holds
 OWN_CLASS = 64          # most frequent words, each a class
@@ -34,7 +34,7 @@ CLASSES = OWN_CLASS + ENDINGS + 1
 SKIPS = 4
 NGRAM_ROWS = 4096
 ROWS = SKIPS * (CLASSES + 1) + NGRAM_ROWS
-CACHED_WORDS = 400_000  # distinct words a task remembers at a time
+CACHED_WORDS = 150_000  # distinct words a task remembers at a time
 STRIDE = 8              # every so many words is one step's example in a pass
 PASSES = 2
 BATCH = 1024
@@ -220,6 +220,7 @@ class LanguageModel:
 
 def train_language_model(docs: DataFrame, text_col: str = "text") -> LanguageModel:
     """Learn word counts and class weights from all texts of ``docs``; null texts are empty."""
+    short_batches()
     texts = docs.select(F.col(text_col).cast("binary"))
     counts = checkpointed(word_counts(texts))
     total = counts.agg(F.sum("n").alias("tokens"), F.count("*").alias("words")).first()

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opsledger.llm.common import short_batches
+
 KINDS = ("email", "ip", "card", "phone")
 LABELS = len(KINDS) + 1            # the last means none of them
 NONE = len(KINDS)
@@ -222,6 +224,8 @@ def personal_data(text: Column, weights: np.ndarray) -> Column:
     ``kind`` numbers ``KINDS``, offsets count characters. A null text has no spans.
     """
 
+    short_batches()
+
     @F.arrow_udf(FOUND)
     def spans(texts: pa.Array) -> pa.Array:
         out = []

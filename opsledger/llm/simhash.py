@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsledger.llm.common import checkpointed
+from opsledger.llm.common import checkpointed, short_batches
 from opsledger.llm.graph import connected_components
 
 BITS = 64
@@ -50,6 +50,8 @@ def simhash(text: Column, shingle_words: int = 4) -> Column:
     ASCII letters are lower-cased and words split at ASCII white space. A text with
     fewer words than a shingle is one shingle; a null or blank text gives zero.
     """
+    short_batches()
+
     @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([_fingerprint(t.as_py(), shingle_words) for t in texts], pa.int64())

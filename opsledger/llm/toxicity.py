@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opsledger.llm.common import short_batches
+
 # Closed word classes of the grammar, in English, German, French and Spanish.
 TARGETS = """you your he she they him her them his their du dich dir ihr euch er ihm ihnen
              tu te toi vous il elle ils elles tú ti usted ustedes él ella ellos ellas""".split()
@@ -39,7 +41,7 @@ NEAR = 4                      # words over which a target or a negation has effe
 AIMED, NEGATED, REPORTED = 1.3, 0.5, 0.5
 THREAT_WEIGHT = 3.0
 STEMS = (3, 4, 5, 6)          # lengths of word beginnings, besides whole words
-CACHED_WORDS = 400_000        # distinct words remembered by a task at a time
+CACHED_WORDS = 150_000        # distinct words remembered by a task at a time
 
 _WORD = re.compile(r"[^\W_]+(?:['’][^\W_]+)*")
 
@@ -113,6 +115,7 @@ class ToxicityModel:
     def score(self, text: Column) -> Column:
         """Probability that ``text`` is toxic; a null or empty text gets the score of no evidence."""
         codes, weights = _Codes(self.lexicon), np.array(self.weights)
+        short_batches()
 
         @F.arrow_udf("double")
         def scores(texts: pa.Array) -> pa.Array:
