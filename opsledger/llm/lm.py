@@ -22,7 +22,7 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from opsledger.llm.common import checkpointed, short_batches
@@ -34,7 +34,7 @@ CLASSES = OWN_CLASS + ENDINGS + 1
 SKIPS = 4
 NGRAM_ROWS = 4096
 ROWS = SKIPS * (CLASSES + 1) + NGRAM_ROWS
-CACHED_WORDS = 150_000  # distinct words a task remembers at a time
+CACHED_WORDS = 300_000  # distinct words a task remembers at a time
 STRIDE = 8              # every so many words is one step's example in a pass
 PASSES = 2
 BATCH = 1024
@@ -100,20 +100,37 @@ def _histories(classes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return line[real], np.stack([*[b + k * (CLASSES + 1) for k, b in enumerate(back)], ngram], axis=1)
 
 
-def _log_softmax(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
+def _logits(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Unnormalised log probabilities of all classes, the largest of each row at zero."""
     logits = weights[features[:, 0]]
     for k in range(1, features.shape[1]):
         logits += weights[features[:, k]]
     logits += bias
     logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+    return logits
+
+
+def _softmax(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
+    p = np.exp(_logits(weights, bias, features))
+    p /= p.sum(axis=1, keepdims=True)
+    return p
+
+
+def _class_logs(model: SimpleNamespace, classes: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Log probability of each word's class after its history."""
+    out = np.empty(len(classes))
+    for at in range(0, len(classes), BATCH):
+        logits = _logits(model.weights, model.bias, features[at:at + BATCH])
+        own = logits[np.arange(len(logits)), classes[at:at + BATCH]]
+        out[at:at + BATCH] = own - np.log(np.exp(logits, out=logits).sum(axis=1))
+    return out
 
 
 def _descend(weights: np.ndarray, bias: np.ndarray, classes: np.ndarray, features: np.ndarray) -> None:
     """One gradient step per feature row and batch, in place."""
     for at in range(0, len(classes), BATCH):
         wanted, rows = classes[at:at + BATCH], features[at:at + BATCH]
-        error = np.exp(_log_softmax(weights, bias, rows))
+        error = _softmax(weights, bias, rows)
         error[np.arange(len(wanted)), wanted] -= 1
         for column in rows.T:
             order = np.argsort(column, kind="stable")
@@ -202,8 +219,7 @@ class LanguageModel:
                 lines = [_words(t.as_py()) for t in texts[at:at + 64]]
                 found = [np.fromiter(map(codes.__getitem__, w), np.int64, len(w)) for w in lines]
                 classes, features = _histories([known.class_of[f] for f in found])
-                log_class = np.concatenate([_log_softmax(known.weights, known.bias, features[i:i + BATCH])[
-                    np.arange(len(features[i:i + BATCH])), classes[i:i + BATCH]] for i in range(0, len(classes), BATCH)]).astype(np.float64)
+                log_class = _class_logs(known, classes, features)
                 ends = np.cumsum([len(f) for f in found])
                 for words, f, end in zip(lines, found, ends):
                     rare = Counter(words[i] for i in np.flatnonzero(f >= len(known.head)))
@@ -218,13 +234,25 @@ class LanguageModel:
         return scores(text.cast("binary"))
 
 
+def _frequent_words(counts: DataFrame) -> list[Row]:
+    """The most frequent words, at most ``HEAD``: those above a count found from a coarse histogram."""
+    step = F.floor(8 * F.log2("n")).cast("int")
+    most, cut = 0, 0
+    for r in sorted(counts.groupBy(step.alias("step")).count().collect(), key=lambda r: -r["step"]):
+        most += r["count"]
+        if most > HEAD:
+            cut = r["step"] + 1
+            break
+    return counts.where(step >= cut).collect()
+
+
 def train_language_model(docs: DataFrame, text_col: str = "text") -> LanguageModel:
     """Learn word counts and class weights from all texts of ``docs``; null texts are empty."""
     short_batches()
     texts = docs.select(F.col(text_col).cast("binary"))
     counts = checkpointed(word_counts(texts))
     total = counts.agg(F.sum("n").alias("tokens"), F.count("*").alias("words")).first()
-    head = counts.orderBy(F.desc("n"), "word").limit(HEAD).collect()
+    head = sorted(_frequent_words(counts), key=lambda r: (-r["n"], r["word"]))
     singles = counts.join(F.broadcast(counts.sparkSession.createDataFrame([(r["word"],) for r in head[:OWN_CLASS]], "word long")), "word", "left_anti")
     endings = singles.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()   # two bytes: at most 65,793
     endings.sort(key=lambda r: (-r["n"], bytes(r["ending"])))

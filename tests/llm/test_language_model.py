@@ -33,7 +33,7 @@ def test_word_probabilities_add_up_to_one(spark):
     codes, shared = lm._Codes(model.shared), model.shared
     start = shared.class_of[[codes[b"a"]]]
     _, features = lm._histories([np.concatenate([start, start])])
-    log_class = lm._log_softmax(shared.weights, shared.bias, features[1:])[0] / math.log(10)
+    log_class = np.log10(lm._softmax(shared.weights, shared.bias, features[1:])[0])
     known = sum(10 ** (log_class[shared.class_of[i]] + shared.log_within[i]) for i in range(len(shared.head)))
     # an unknown word of each class has half a count
     unknown = sum(10 ** (log_class[c] + shared.log_within[len(shared.head) + c]) * 0.5 
