@@ -71,13 +71,13 @@ def customers(raw: DataFrame, titles: list[str] = TITLES) -> DataFrame:
     return raw.select(first.alias("first_name"), last.alias("last_name"), "phone").distinct()
 
 
-def sales_fact(good: DataFrame, model: DataFrame, color: DataFrame,
-               customer: DataFrame) -> DataFrame:
-    """Sales resolved to every matching model variant, colour and customer
-    sharing the phone; identical resulting rows merge."""
+def sales_fact(good: DataFrame, model: DataFrame, customer: DataFrame) -> DataFrame:
+    """Sales resolved to every matching model variant and every customer
+    sharing the phone; identical resulting rows merge. Colours are those of the
+    sales themselves; rows without one are left out."""
     sales = parse_auto(good).select("brand", "model", "color", "phone", "price", "discount", "date")
     return (sales.join(model, ["brand", "model"])
-            .join(color, "color")
+            .where(F.col("color").isNotNull())
             .join(customer, "phone")
             .select("brand", "model", "gasoline_consumption", "color", "first_name",
                     "last_name", "phone", "price", "discount", "date")
@@ -107,9 +107,9 @@ def monthly_price(fact: DataFrame, year: int = 2022) -> DataFrame:
     sales = fact.where(F.year("date") == year) \
         .select(F.month("date").alias("_m"), F.year("date").alias("_y"), "price")
     spine = _month_spine(fact.sparkSession)
-    joined = spine.join(sales, spine["spine_month"] == sales["_m"], "left")
-    return joined.groupBy(F.col("_m").alias("month"), F.col("_y").alias("year")) \
-        .agg(exact_mean(F.sum("price"), F.count("price"), 2, 2, 9).alias("price_avg"))
+    means = sales.groupBy("_m", "_y").agg(exact_mean(F.sum("price"), F.count("price"), 2, 2, 9).alias("price_avg"))
+    return spine.join(means, spine["spine_month"] == means["_m"], "left") \
+        .select(F.col("_m").alias("month"), F.col("_y").alias("year"), "price_avg").distinct()
 
 
 def monthly_price_filled(fact: DataFrame, year: int = 2022) -> DataFrame:
@@ -133,10 +133,12 @@ def origin_price_range(country: DataFrame, brand: DataFrame, fact: DataFrame) ->
     """Highest and lowest pre-discount price per country; countries without
     sales keep NULLs."""
     list_price = rounded_ratio(F.col("price") * 10000, (100 - F.col("discount")) * 100, 2, 11)
-    priced = fact.join(brand, "brand").select("origin", list_price.alias("list_price"))
+    extremes = fact.select("brand", list_price.alias("list_price")).groupBy("brand") \
+        .agg(F.max("list_price").alias("highest"), F.min("list_price").alias("lowest"))
+    priced = extremes.join(brand, "brand")
     return (country.join(priced, country["name"] == priced["origin"], "left")
             .groupBy(F.col("name").alias("brand_origin"))
-            .agg(F.max("list_price").alias("price_max"), F.min("list_price").alias("price_min")))
+            .agg(F.max("highest").alias("price_max"), F.min("lowest").alias("price_min")))
 
 
 def phone_prefix_count(customer: DataFrame, prefix: str = "+1") -> DataFrame:
@@ -246,5 +248,5 @@ def fact_from_raw(raw: DataFrame) -> DataFrame:
     """The sales fact built from a raw export, as the reports use it: models
     and colours from parseable rows, customers from every row."""
     good = good_rows(raw)
-    return sales_fact(good, models(good), colors(good), customers(raw))
+    return sales_fact(good, models(good), customers(raw))
 

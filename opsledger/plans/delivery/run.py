@@ -174,7 +174,8 @@ def delivery_visitor_events(spark: SparkSession, folder: str, visitor: str | Non
     the lookup is a literal filter the Parquet scan can use."""
     logs = _t(spark, folder, "user_logs")
     if visitor is None:
-        visitor = jobs.top_visitor(logs).first()[0]
+        top = jobs.top_visitor(logs).first()
+        visitor = top[0] if top else ""      # an empty log has no visitor and no events
     return jobs.visitor_events(logs, visitor)
 
 

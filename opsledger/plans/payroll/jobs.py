@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from opsledger.functions import rounded_ratio
 from opsledger.operators import (assign_ids, count_where, orphan_rows, rule_report, top_n,
                                  update_by_key)
+from opsledger.session import ensure_checkpoint_dir
 from opsledger.sources import write_snapshot
 
 RATE_FLOOR = 500
@@ -38,96 +39,70 @@ def scale_rates(employees: DataFrame, pct: int | float | Decimal = 1) -> DataFra
     return employees.select("id", "rate", scale_rate(F.col("rate"), pct).alias("scaled_rate"))
 
 
-def _step(rate: Column, change: Column, floor: int) -> Column:
-    scaled = rounded_ratio(rate * (F.lit(100) + change), F.lit(100)).cast("int")
-    return F.when(rate.isNull() | change.isNull(), F.lit(None).cast("int")) \
-        .otherwise(F.greatest(scaled, F.lit(floor)))
+def _fold_changes(floor: int):
+    """Fold over rows sorted by employee and position that holds one rate at a time.
 
-
-def _step_value(rate, change, floor: int):
-    """One rate change on plain integers (the streaming fold's helper)."""
-    if rate is None or change is None:
-        return None
-    n = rate * (100 + change)
-    q = (2 * abs(n) + 100) // 200
-    return max(floor, q if n >= 0 else -q)
-
-
-def _stream_fold(floor: int):
+    Everything it uses is inside, so tasks run it without this package.
+    """
     def fold(batches):
-        import pandas as pd
-        current, rate = object(), None
-        for pdf in batches:
+        from decimal import ROUND_HALF_UP, Decimal
+
+        import pyarrow as pa
+        employee, rate, seq = object(), None, 0
+        for batch in batches:
             out = []
-            for emp, old, pos, change in zip(pdf["id"], pdf["old_rate"], pdf["pos"],
-                                             pdf["rate_change"]):
-                if emp != current:
-                    current = emp
-                    rate = None if pd.isna(old) else int(old)
-                rate = _step_value(rate, None if pd.isna(change) else int(change), floor)
-                out.append((emp, None if pd.isna(old) else int(old), int(pos), rate))
-            yield pd.DataFrame(out, columns=["id", "old_rate", "pos", "rate"]).astype(
-                {"old_rate": "Int64", "rate": "Int64"})
+            for row_id, old, change in zip(*(batch[c].to_pylist() for c in ("id", "old_rate", "rate_change"))):
+                if row_id != employee:
+                    employee, rate, seq = row_id, old, 0
+                if rate is not None:
+                    rate = None if change is None else max(floor, int(
+                        (rate * (100 + Decimal(str(change))) / 100).quantize(Decimal(1), ROUND_HALF_UP)))
+                seq += 1
+                out.append((row_id, old, seq, rate))
+            kinds = (pa.string(), pa.int32(), pa.int32(), pa.int32())
+            columns = zip(*out) if out else ((),) * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+                                             names=["id", "old_rate", "seq", "rate"])
     return fold
 
 
-def rate_change_steps(employees: DataFrame, changes: DataFrame, floor: int = RATE_FLOOR,
-                      max_in_memory: int = 100_000) -> DataFrame:
+def rate_change_steps(employees: DataFrame, changes: DataFrame, floor: int = RATE_FLOOR) -> DataFrame:
     """Apply ordered percentage changes per employee.
 
-    ``changes`` has ``pos`` (batch order), ``employee_id`` and ``rate_change``.
-    Each step rounds and applies the floor, so percentages never combine.
-    Returns one row per applied change: ``id``, ``old_rate``, ``seq``
-    (1, 2, ... in batch order) and ``rate`` after that step. Changes for
-    unknown employees are dropped by the join.
-
-    While every employee has at most ``max_in_memory`` changes, each
-    employee's changes are folded as one array inside the JVM. Beyond that
-    the batch is hash-partitioned by employee, sorted by position and folded
-    in one streaming pass per partition, so no employee's changes are ever
-    held in memory at once.
+    ``changes`` has ``pos`` (batch order), ``employee_id`` and ``rate_change``, whole or
+    fractional. Each step rounds and applies the floor, so percentages never combine.
+    Returns one row per applied change: ``id``, ``old_rate``, ``seq`` (1, 2, ... in batch
+    order) and ``rate`` after that step. Changes for unknown employees are dropped by
+    the join.
+
+    The batch is partitioned by employee, sorted by position and folded in one pass, so
+    cost is linear in the number of changes and memory doesn't grow with it.
     """
-    known = employees.select("id", F.col("rate").alias("old_rate"))
-    joined = changes.join(known, changes["employee_id"] == known["id"]) \
-        .select("id", "old_rate", "pos", "rate_change")
-    largest = joined.groupBy("id").count().agg(F.max("count")).first()[0] or 0
-    order = Window.partitionBy("id").orderBy("pos")
-    if largest > max_in_memory:
-        parts = int(employees.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        steps = joined.repartition(parts, "id").sortWithinPartitions("id", "pos").mapInPandas(
-            _stream_fold(floor), "id string, old_rate long, pos long, rate long")
-        return steps.withColumn("seq", F.row_number().over(order)) \
-            .select("id", F.col("old_rate").cast("int"), "seq", F.col("rate").cast("int"))
-    per = joined.groupBy("id", "old_rate").agg(
-        F.array_sort(F.collect_list(F.struct("pos", "rate_change"))).alias("_changes"))
-    empty = F.array().cast("array<int>")
-    fold = F.aggregate(
-        "_changes", F.struct(F.col("old_rate").alias("rate"), empty.alias("steps")),
-        lambda acc, c: F.struct(_step(acc["rate"], c["rate_change"], floor).alias("rate"),
-                                F.concat(acc["steps"], F.array(
-                                    _step(acc["rate"], c["rate_change"], floor))).alias("steps")))
-    return per.select("id", "old_rate", F.posexplode(fold["steps"]).alias("seq", "rate")) \
-        .select("id", "old_rate", (F.col("seq") + 1).alias("seq"), "rate")
+    known = employees.select("id", F.col("rate").cast("int").alias("old_rate"))
+    return changes.join(known, changes["employee_id"] == known["id"]) \
+        .select("id", "old_rate", "pos", "rate_change").repartition("id").sortWithinPartitions("id", "pos") \
+        .mapInArrow(_fold_changes(floor), "id string, old_rate int, seq int, rate int")
 
 
 def apply_rate_changes(employees: DataFrame, changes: DataFrame,
-                       floor: int = RATE_FLOOR, max_in_memory: int = 100_000) -> DataFrame:
-    """The employees snapshot after an ordered batch of rate changes."""
-    last = rate_change_steps(employees, changes, floor, max_in_memory) \
+                       floor: int = RATE_FLOOR, steps: DataFrame | None = None) -> DataFrame:
+    """The employees snapshot after an ordered batch of rate changes; ``steps`` may
+    hand in their stored ``rate_change_steps``."""
+    last = (steps or rate_change_steps(employees, changes, floor)) \
         .groupBy("id").agg(F.max_by("rate", "seq").alias("rate"))
     return update_by_key(employees, last, ["id"], ["rate"])
 
 
 def rate_history(employees: DataFrame, changes: DataFrame, as_of: dt.date,
                  seed_date: dt.date = HISTORY_SEED_DATE, floor: int = RATE_FLOOR,
-                 changed_only: bool = False, max_in_memory: int = 100_000) -> DataFrame:
+                 changed_only: bool = False, steps: DataFrame | None = None) -> DataFrame:
     """Seed rows at ``seed_date`` plus one row per applied change dated
     ``as_of``, even when a step leaves the rate as it was (every update is
     recorded); ``changed_only`` keeps only steps that changed the rate.
     ``history_id`` grows with time within an employee."""
     seed = employees.select(F.col("id").alias("employee_id"), "rate",
                             F.lit(seed_date).alias("from_date"), F.lit(0).alias("_seq"))
-    steps = rate_change_steps(employees, changes, floor, max_in_memory)
+    steps = steps or rate_change_steps(employees, changes, floor)
     if changed_only:
         before = F.lag("rate").over(Window.partitionBy("id").orderBy("seq"))
         steps = steps.withColumn("_before", F.when(F.col("seq") == 1, F.col("old_rate"))
@@ -140,14 +115,17 @@ def rate_history(employees: DataFrame, changes: DataFrame, as_of: dt.date,
         .select("history_id", "employee_id", F.col("rate").cast("int"), "from_date")
 
 
-def index_rates(employees: DataFrame, pct: int = 2, bonus_points: int = 2) -> DataFrame:
-    """Raise every rate by ``pct`` percent, ``pct + bonus_points`` for rates
-    strictly below the rounded mean rate; no floor."""
+def _indexed_rate(employees: DataFrame, pct: int, bonus_points: int) -> Column:
     mean = employees.agg(rounded_ratio(F.sum("rate"), F.count("rate"))).scalar()
     low = F.col("rate") < mean
-    raised = F.when(low, scale_rate(F.col("rate"), pct + bonus_points)) \
+    return F.when(low, scale_rate(F.col("rate"), pct + bonus_points)) \
         .otherwise(scale_rate(F.col("rate"), pct))
-    return employees.select("id", raised.alias("new_rate"))
+
+
+def index_rates(employees: DataFrame, pct: int = 2, bonus_points: int = 2) -> DataFrame:
+    """Raise every rate by ``pct`` percent, ``pct + bonus_points`` for rates
+    strictly below the rounded mean rate; no floor."""
+    return employees.select("id", _indexed_rate(employees, pct, bonus_points).alias("new_rate"))
 
 
 def close_projects(projects: DataFrame, logs: DataFrame, requests: DataFrame,
@@ -327,9 +305,11 @@ def apply_rate_changes_job(spark: SparkSession, employees: DataFrame, changes: D
     """Apply a rate-change batch and publish the new employees table and the
     rate history (seed plus one row per applied step) as one snapshot;
     returns the new employees table."""
-    write_snapshot(spark, {"employees": apply_rate_changes(employees, changes, floor),
-                           "employee_rate_history": rate_history(employees, changes, as_of,
-                                                                 floor=floor)}, out_dir)
+    ensure_checkpoint_dir(spark)
+    steps = rate_change_steps(employees, changes, floor).checkpoint()
+    write_snapshot(spark, {"employees": apply_rate_changes(employees, changes, floor, steps),
+                           "employee_rate_history": rate_history(employees, changes, as_of, floor=floor,
+                                                                 steps=steps)}, out_dir)
     return spark.read.parquet(f"{out_dir}/employees")
 
 
@@ -338,7 +318,7 @@ def index_rates_job(spark: SparkSession, employees: DataFrame, as_of: dt.date, o
     """Index all rates and publish the new employees table with one history
     row per employee dated ``as_of``; returns (id, new_rate)."""
     raised = index_rates(employees, pct, bonus_points)
-    snapshot = update_by_key(employees, raised.withColumnRenamed("new_rate", "rate"), ["id"], ["rate"])
+    snapshot = employees.withColumn("rate", _indexed_rate(employees, pct, bonus_points))
     history = raised.select(F.col("id").alias("employee_id"), F.col("new_rate").alias("rate"),
                             F.lit(as_of).alias("from_date"))
     write_snapshot(spark, {"employees": snapshot, "employee_rate_history_added": history}, out_dir)

@@ -185,7 +185,7 @@ def district_extremes(district: DataFrame, restaurant: DataFrame) -> DataFrame:
     inside = points_in_polygons(points, district, "latitude", "longitude",
                                 poly_col="district_name", cell_deg=0.05)
     counts = inside.groupBy("district_name").agg(F.count_distinct("name").alias("n"))
-    per = F.broadcast(district.select("district_name")).join(counts, "district_name", "left") \
+    per = district.select("district_name").join(counts, "district_name", "left") \
         .select("district_name", F.coalesce("n", F.lit(0)).cast("long").alias("restaurants_count"))
     most = per.orderBy(F.col("restaurants_count").desc(), "district_name").limit(1)
     fewest = per.orderBy(F.col("restaurants_count").asc(), "district_name").limit(1)

@@ -16,15 +16,17 @@ OUTPUT_ROOT_CONF = "opsledger.output.dir"
 
 
 def build_session(master: str = "local[*]", app: str = "opsledger",
-                  shuffle_partitions: int = 8, checkpoint_dir: str | None = None,
+                  shuffle_partitions: int | None = None, checkpoint_dir: str | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs assume.
+    """Create a session with the settings the jobs assume, or return the running one.
 
+    A running session keeps its own settings, and without ``shuffle_partitions`` a new one
+    keeps what Spark or ``spark-submit`` set.
     ``checkpoint_dir`` is only applied when the cluster has not named one.
     """
-    builder = (
+    running = SparkSession.getActiveSession()
+    builder = SparkSession.builder if running else (
         SparkSession.builder.master(master).appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -35,6 +37,8 @@ def build_session(master: str = "local[*]", app: str = "opsledger",
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
+    if shuffle_partitions and not running:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -26,16 +26,29 @@ def test_rate_changes_step_by_step(spark):
     changes = spark.createDataFrame(
         [(0, "a", -100), (1, "b", 50), (2, "c", -50), (3, "d", 3), (4, "e", -50), (5, "e", 10),
          (6, "f", 10), (7, "zz", 5)], "pos long, employee_id string, rate_change int")
-    for bound in (100_000, 0):  # array fold in the JVM, then the streaming fold
-        got = {r.id: r.rate for r in payroll.apply_rate_changes(emp, changes, max_in_memory=bound).collect()}
-        assert got == {"a": 500, "b": 1500, "c": 500, "d": 1030, "e": 550, "f": None}
-        hist = payroll.rate_history(emp, changes, AS_OF, max_in_memory=bound) \
-            .where(F.col("employee_id") == "e").orderBy("history_id").collect()
-        assert [(r.rate, r.from_date) for r in hist] == [(600, dt.date(2020, 12, 26)), (500, AS_OF),
-                                                         (550, AS_OF)]
-        nulls = payroll.rate_history(emp, changes, AS_OF, max_in_memory=bound) \
-            .where(F.col("employee_id") == "f").orderBy("history_id").collect()
-        assert [r.rate for r in nulls] == [None, None]
+    got = {r.id: r.rate for r in payroll.apply_rate_changes(emp, changes).collect()}
+    assert got == {"a": 500, "b": 1500, "c": 500, "d": 1030, "e": 550, "f": None}
+    history = payroll.rate_history(emp, changes, AS_OF)
+    hist = history.where(F.col("employee_id") == "e").orderBy("history_id").collect()
+    assert [(r.rate, r.from_date) for r in hist] == [(600, dt.date(2020, 12, 26)), (500, AS_OF), (550, AS_OF)]
+    nulls = history.where(F.col("employee_id") == "f").orderBy("history_id").collect()
+    assert [r.rate for r in nulls] == [None, None]
+    part = changes.select("pos", "employee_id", F.lit("2.5").cast("decimal(4,1)").alias("rate_change")).where("employee_id = 'a'")
+    assert payroll.apply_rate_changes(emp, part).where("id = 'a'").first().rate == 1025
+
+
+def test_rate_changes_publish_table_and_history(spark, scratch):
+    emp = _employees(spark, [("a", "A", None, 1000)])
+    changes = spark.createDataFrame([(0, "a", 10), (1, "a", 10)], "pos long, employee_id string, rate_change int")
+    assert payroll.apply_rate_changes_job(spark, emp, changes, AS_OF, f"{scratch}/rates").first().rate == 1210
+    assert spark.read.parquet(f"{scratch}/rates/employee_rate_history").count() == 3
+
+
+def test_events_of_an_empty_log(spark, scratch):
+    from opsledger.plans.delivery import run
+    from opsledger.sources.tables import SCHEMAS as RAW
+    spark.createDataFrame([], RAW["user_logs"]).write.parquet(f"{scratch}/user_logs.parquet")
+    assert run.delivery_visitor_events(spark, scratch).count() == 0
 
 
 def test_scale_and_index_rates(spark):
