@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from opsledger.llm.common import SPACES
 
-TOKEN = r"[A-Za-z0-9+/_=-]{16,}"
+TOKEN = r"[A-Za-z0-9+/_-]{16,}={0,2}"
 NAMES = r"(?i)(token|secret|passw|passwd|pwd|api.?key|access.?key|private.?key|credential|auth)"
 SAMPLES = r"(?i)(test|example|sample|mock|fixture|demo|docs?/)"
 FEATURES = ["length", "changes", "digits", "upper", "covered", "sample_path", "assigned", "named"]
@@ -32,22 +32,24 @@ def credential_findings(docs: DataFrame, dictionary: list[str], id_col: str = "d
     """Every long token of every text, with the features that the forest looks at.
 
     One row for each: the id, ``word_no`` (place among the text's words, from 0), ``candidate``,
-    the word before it and the one before that, and ``FEATURES``. Null texts have none.
+    the word before it and the one before that, and ``FEATURES``. A word may hold several, as
+    in ``first_service_key=...;other=...``. Null texts have none.
     """
     words = docs.select(F.col(id_col).alias("id"), F.col(path_col).alias("path"), F.split(F.col(text_col), SPACES).alias("words"))
     places = F.filter(F.transform("words", lambda w, i: F.when(F.length(w) >= 16, i)), lambda i: i.isNotNull())
     found = words.select("id", "path", "words", F.explode(places).alias("word_no")).select(
-        "id", "path", "word_no", F.regexp_extract(F.get("words", F.col("word_no")), f"({TOKEN})", 1).alias("candidate"),
+        "id", "path", "word_no",
         F.coalesce(F.get("words", F.col("word_no") - 1), F.lit("")).alias("before"),
         F.coalesce(F.get("words", F.col("word_no") - 2), F.lit("")).alias("before_that"),
-        F.get("words", F.col("word_no")).alias("word")).where("candidate <> ''")
+        F.get("words", F.col("word_no")).alias("word")) \
+        .withColumn("candidate", F.explode(F.regexp_extract_all("word", F.lit(f"({TOKEN})"), F.lit(1))))
     token, size = F.col("candidate"), F.length("candidate")
     rest = F.regexp_replace(F.lower(token), "|".join(dictionary), "") if dictionary else token
-    near = F.concat_ws(" ", "before_that", "before", F.regexp_extract("word", r"^[^=:]*[=:]", 0))
+    near = F.concat_ws(" ", "before_that", "before", F.expr("substring_index(word, candidate, 1)"))
     features = {"length": size, "changes": (F.size(F.regexp_extract_all(token, F.lit("([0-9]+|[A-Za-z]+)"), F.lit(1))) - 1) / size,
                 "digits": F.length(F.regexp_replace(token, "[^0-9]", "")) / size, "upper": F.length(F.regexp_replace(token, "[^A-Z]", "")) / size,
                 "covered": (size - F.length(rest)) / size, "sample_path": F.coalesce(F.col("path").rlike(SAMPLES), F.lit(False)),
-                "assigned": near.rlike(r"[=:]\s*$"), "named": near.rlike(NAMES)}
+                "assigned": near.rlike(r"[=:][\s\"'(]*$"), "named": near.rlike(NAMES)}
     return found.select(F.col("id").alias(id_col), "word_no", "candidate", "before", "before_that", *[v.cast("double").alias(k) for k, v in features.items()])
 
 

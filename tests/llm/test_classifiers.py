@@ -76,3 +76,12 @@ def test_forest_keeps_credentials(spark):
     assert sorted(r["doc_id"] for r in kept) == [i for i in range(300) if i % 3 == 0 and i % 2]
     assert set(FEATURES) <= set(findings.columns) and findings.where("doc_id >= 900").count() == 0
     assert keep_secrets(findings, train_secret_filter(findings, F.lit(None))).count() == findings.count()
+
+
+def test_credentials_within_one_word(spark):
+    # Made-up values, none of them a real credential.
+    docs = spark.createDataFrame([(1, 'run FIRST_SERVICE_SECRET=0a1b2c3d4e5f6a7b8c9d;token:"ffeeddccbbaa99887766" now', "x")], "doc_id long, text string, source string")
+    found = {r["candidate"]: r for r in credential_findings(docs, []).collect()}
+    assert set(found) == {"FIRST_SERVICE_SECRET=", "0a1b2c3d4e5f6a7b8c9d", "ffeeddccbbaa99887766"}
+    assert [found[c]["assigned"] for c in ("FIRST_SERVICE_SECRET=", "0a1b2c3d4e5f6a7b8c9d", "ffeeddccbbaa99887766")] == [0, 1, 1]
+    assert found["0a1b2c3d4e5f6a7b8c9d"]["named"] == 1
