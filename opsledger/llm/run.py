@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsledger.llm.common import word_count
+from opsledger.llm.common import checkpointed, word_count
 from opsledger.llm.decontaminate import benchmark_passages
 from opsledger.llm.langid import page_languages, train_words
 from opsledger.llm.line_dedup import drop_boilerplate_lines
@@ -126,7 +126,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     other findings are left for the forest to judge.
     """
     docs = _table(spark, folder, "documents")
-    findings = credential_findings(docs, common_words(docs))
+    findings = checkpointed(credential_findings(docs, common_words(docs)))      # read by the count, the forest and the result
     usual = F.length("candidate").isin(20, 24, 32, 36, 40, 48, 64) & (F.col("digits") > 0) & (F.col("named") == 1) & (F.col("assigned") == 1)
     forest = train_secret_filter(findings, F.when(usual, 1).when((F.col("digits") == 0) | (F.col("digits") == 1), 0))
     return keep_secrets(findings, forest).select("doc_id", "word_no", F.length("candidate").alias("length"),
