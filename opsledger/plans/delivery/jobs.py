@@ -471,3 +471,57 @@ def status_funnel(orders: DataFrame, statuses: DataFrame,
         F.count(F.lit(1)).alias("orders"),
         *[F.count_if(F.coalesce(F.col(f"_s{k}"), F.lit(False))).alias(f"reached_{k}")
           for k in status_ids])
+
+
+def user_current_status(orders: DataFrame, statuses: DataFrame, user_id: str | None) -> DataFrame:
+    """``current_status`` of one user's orders; only their statuses are aggregated."""
+    own = orders.where(F.col("user_id") == F.lit(user_id))
+    return current_status(own, statuses.join(own.select("order_id"), "order_id", "left_semi"))
+
+
+def status_durations(orders: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Per city and order day: exact median minutes between an order's consecutive
+    statuses. Exact repeats count once; orders with one status add nothing."""
+    previous = F.lag("status_dt").over(Window.partitionBy("order_id").orderBy("status_dt"))
+    gap = F.unix_micros(F.col("status_dt").cast("timestamp")) - F.unix_micros(previous.cast("timestamp"))
+    gaps = statuses.where(F.col("status_dt").isNotNull()).select("order_id", "status_id", "status_dt") \
+        .distinct().select("order_id", (gap / 60_000_000).alias("minutes")).where("minutes is not null")
+    placed = orders.select("order_id", "city_id", F.to_date("order_dt").alias("day"))
+    return gaps.join(placed, "order_id").groupBy("city_id", "day") \
+        .agg(F.median("minutes").alias("median_minutes"))
+
+
+def user_retention(orders: DataFrame) -> DataFrame:
+    """Of the users who first ordered in a month (``cohort``), how many ordered
+    again ``months_after`` months later. Months without any have no row."""
+    months = orders.where(F.col("user_id").isNotNull()) \
+        .select("user_id", F.trunc("order_dt", "month").alias("month")).distinct()
+    cohort = F.min("month").over(Window.partitionBy("user_id"))
+    active = months.withColumn("cohort", cohort) \
+        .withColumn("months_after", F.months_between("month", "cohort").cast("int")) \
+        .groupBy("cohort", "months_after").agg(F.count(F.lit(1)).alias("active_users"))
+    # every user is active in the first month, so its count is the cohort's size
+    users = F.max("active_users").over(Window.partitionBy("cohort"))
+    return active.select("cohort", "months_after", users.alias("cohort_users"), "active_users",
+                         (F.col("active_users") / users).alias("retention"))
+
+
+def restaurant_revenue(orders: DataFrame, lines: DataFrame, dishes: DataFrame) -> DataFrame:
+    """Monthly portions and revenue per restaurant at the prices of the order day.
+
+    Of several prices valid that day the latest begun counts, then the highest.
+    Lines without a valid price count in ``portions`` and ``unpriced_lines``.
+    Lines are summed per dish and day before they meet the price lists."""
+    placed = orders.select("order_id", F.to_date("order_dt").alias("day"))
+    sold = lines.join(placed, "order_id").groupBy("item", "day").agg(
+        F.sum("count").alias("portions"), F.count(F.lit(1)).alias("lines"))
+    valid = F.filter("prices", lambda p: p["price"].isNotNull() & (F.to_date(p["date_begin"]) <= F.col("day"))
+                     & (p["date_end"].isNull() | (F.to_date(p["date_end"]) >= F.col("day"))))
+    price = F.array_max(F.transform(valid, lambda p: F.struct(p["date_begin"], p["price"].alias("price"))))["price"]
+    priced = sold.join(dishes.select(F.col("object_id").alias("item"), "rest_id", "prices"), "item") \
+        .select("rest_id", F.trunc("day", "month").alias("month"), "portions", "lines", price.alias("price"))
+    paid = F.col("portions").cast("decimal(20,0)") * F.col("price").cast("decimal(14,2)")
+    return priced.groupBy("rest_id", "month").agg(
+        F.sum("portions").cast("decimal(24,0)").alias("portions"),
+        F.coalesce(F.sum(paid), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
+        F.sum(F.when(F.col("price").isNull(), F.col("lines")).otherwise(0)).alias("unpriced_lines"))

@@ -203,3 +203,24 @@ def delivery_ingest(spark: SparkSession, folder: str, out_dir: str | None = None
 def delivery_status_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.status_funnel(_t(spark, folder, "delivery_orders"),
                               _t(spark, folder, "order_statuses"))
+
+
+def delivery_user_current_status(spark: SparkSession, folder: str, user_id: str | None = None) -> DataFrame:
+    """One user's orders with their current status; by default the user of the first order."""
+    orders = _t(spark, folder, "delivery_orders")
+    if user_id is None:
+        user_id = orders.agg(F.min_by("user_id", "order_id")).first()[0]
+    return jobs.user_current_status(orders, _t(spark, folder, "order_statuses"), user_id)
+
+
+def delivery_status_durations(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.status_durations(_t(spark, folder, "delivery_orders"), _t(spark, folder, "order_statuses"))
+
+
+def delivery_user_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.user_retention(_t(spark, folder, "delivery_orders"))
+
+
+def delivery_restaurant_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.restaurant_revenue(_t(spark, folder, "delivery_orders"), _t(spark, folder, "order_lines"),
+                                   _t(spark, folder, "dishes"))

@@ -59,6 +59,29 @@ def manager_tenure(reports: DataFrame) -> DataFrame:
         F.min("report_date").alias("start_date"), F.max("report_date").alias("end_date"))
 
 
+def manager_overlap(reports: DataFrame) -> DataFrame:
+    """Managers (by phone) who ran two venues at once, with the shared date ranges.
+
+    A manager's days at a venue form one spell as long as nobody else reported for
+    it on a day in between; someone who left and came back has two."""
+    days = reports.where(F.col("manager_phone").isNotNull()) \
+        .groupBy("manager_phone", F.col("cafe_name").alias("venue"), F.col("report_date").alias("day")) \
+        .agg(F.min("manager").alias("manager"))
+    # numbering the venue's days and the manager's own ones drifts apart at every foreign day
+    spell = F.dense_rank().over(Window.partitionBy("venue").orderBy("day")) \
+        - F.row_number().over(Window.partitionBy("venue", "manager_phone").orderBy("day"))
+    spells = days.withColumn("spell", spell).groupBy("manager_phone", "venue", "spell").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.min("manager").alias("manager")) \
+        .withColumn("manager", F.min("manager").over(Window.partitionBy("manager_phone")))
+    a, b = spells.alias("a"), spells.alias("b")
+    shared = (F.col("a.manager_phone") == F.col("b.manager_phone")) & (F.col("a.venue") < F.col("b.venue")) \
+        & (F.col("a.first_day") <= F.col("b.last_day")) & (F.col("b.first_day") <= F.col("a.last_day"))
+    return a.join(b, shared).select(
+        "a.manager_phone", "a.manager", F.col("a.venue").alias("venue_1"), F.col("b.venue").alias("venue_2"),
+        F.greatest("a.first_day", "b.first_day").alias("overlap_start"),
+        F.least("a.last_day", "b.last_day").alias("overlap_end"))
+
+
 def sales(reports: DataFrame) -> DataFrame:
     """Distinct daily checks per venue; NULL checks are skipped."""
     return reports.where(F.col("avg_check").isNotNull()).select(

@@ -30,6 +30,10 @@ def venue_manager_tenure(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.manager_tenure(_reports(spark, folder))
 
 
+def venue_manager_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.manager_overlap(_reports(spark, folder))
+
+
 def venue_sales(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.sales(_reports(spark, folder))
 

@@ -250,3 +250,23 @@ def test_top_by_type_in_declaration_order(spark):
                                   "venue_name string, date date, avg_check decimal(6,2)")
     assert [r.restaurant_type for r in venues.top_by_type(rest, sales).collect()] == \
         ["coffee_shop", "restaurant", "bar", "pizzeria"]
+
+
+def test_manager_spells_end_at_foreign_reports(spark):
+    day = lambda d: dt.date(2023, 1, d)
+    rows = [("A", "1", "Ann", day(1)), ("A", "1", None, day(4)), ("A", "2", "Bo", day(6)), ("A", "1", "Ann", day(9)),
+            ("B", "1", None, day(3)), ("B", "1", None, day(3)), ("B", "1", None, day(9)), ("A", None, "Cy", day(2))]
+    reports = spark.createDataFrame(rows, "cafe_name string, manager_phone string, manager string, report_date date")
+    got = sorted(tuple(r) for r in venues.manager_overlap(reports).collect())
+    assert got == [("1", "Ann", "A", "B", day(3), day(4)), ("1", "Ann", "A", "B", day(9), day(9))]
+
+
+def test_lines_take_the_latest_valid_price(spark):
+    at = lambda m, d: dt.datetime(2023, m, d)
+    orders = spark.createDataFrame([(1, at(3, 5)), (2, at(3, 20)), (3, at(1, 1))], "order_id long, order_dt timestamp_ntz")
+    lines = spark.createDataFrame([(1, 7, 2), (1, 7, 2), (2, 7, 1), (3, 7, 5), (9, 7, 1)], "order_id long, item long, count int")
+    prices = [(Decimal("10.00"), at(2, 1), None), (Decimal("12.50"), at(3, 10), at(3, 20)), (None, at(3, 15), None)]
+    dishes = spark.createDataFrame([(7, "r", prices)], "object_id long, rest_id string, prices array<struct<price:decimal(14,2),"
+                                   "date_begin:timestamp_ntz,date_end:timestamp_ntz>>")
+    got = {r["month"]: tuple(r)[2:] for r in delivery.restaurant_revenue(orders, lines, dishes).collect()}
+    assert got == {dt.date(2023, 3, 1): (5, Decimal("52.50"), 0), dt.date(2023, 1, 1): (5, 0, 1)}
