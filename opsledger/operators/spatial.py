@@ -62,7 +62,10 @@ def nearest_neighbours(points: DataFrame, group_col: str, name_col: str, lat_col
     first = pts.groupBy(*loc_keys).agg(F.min("name").alias("m1"), F.count(F.lit(1)).alias("n"))
     second = (pts.join(first, loc_keys).where(F.col("name") != F.col("m1"))
               .groupBy(*loc_keys).agg(F.min("name").alias("m2")))
-    locations = first.join(second, loc_keys, "left")
+    # a location alone in its group has no neighbour to search for
+    several = first.groupBy("g").agg(F.count(F.lit(1)).alias("k"), F.max("n").alias("most")) \
+        .where((F.col("k") > 1) | (F.col("most") > 1)).select("g")
+    locations = first.join(several, "g", "left_semi").join(second, loc_keys, "left")
 
     # names sharing a location are 0 m from the smallest other name there
     shared = (pts.join(locations.where(F.col("n") > 1), loc_keys)
@@ -124,7 +127,7 @@ def closest_pair(points: DataFrame, group_col: str, name_col: str, lat_col: str,
                  lon_col: str, growth: float = 4.0, max_per_cell: int = 64) -> DataFrame:
     """The single closest pair of differently named points of one group:
     ``name1 < name2``, ``group`` and ``distance_m``; ties go to the smallest
-    names. One row, or none when no group has two names.
+    names. A name may have several points. One row, or none when no group has two names.
 
     Candidate pairs come from neighbouring grid cells only. The smallest
     candidate distance is exact once it is at most the cell side, since any

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from opsledger.functions import exact_mean, rounded_ratio, split_token
 from opsledger.operators import assign_ids, lookup_or_default
 from opsledger.session import ensure_checkpoint_dir
+from opsledger.sources import materialize
 
 # titles skipped at the start of a customer's name (compared in lower case)
 TITLES = ["mrs.", "mr.", "dr.", "miss"]
@@ -165,8 +166,8 @@ def reconcile(raw: DataFrame, fact: DataFrame, brand: DataFrame,
     return found.join(rebuilt, cond, "left_anti").select("id", "auto").distinct()
 
 
-def raw_validation(raw: DataFrame, max_text: int = MAX_TEXT) -> DataFrame:
-    """One row per distinct (id, rule) broken by a raw row."""
+def broken_rows(raw: DataFrame, max_text: int = MAX_TEXT) -> DataFrame:
+    """Raw rows that break a declared constraint, once for each ``rule`` they break."""
     checks = {
         "auto_unparsed": F.col("auto").isNull() | (F.instr("auto", " ") == 0)
         | (F.instr("auto", ",") == 0),
@@ -181,10 +182,18 @@ def raw_validation(raw: DataFrame, max_text: int = MAX_TEXT) -> DataFrame:
     }
     broken = F.filter(F.array(*[F.when(cond, F.lit(rule)) for rule, cond in checks.items()]),
                       lambda r: r.isNotNull())
-    row_rules = raw.select("id", F.explode(broken).alias("rule"))
-    conflicts = (raw.groupBy("id").agg(F.count_distinct(F.struct(*raw.columns)).alias("_n"))
-                 .where(F.col("_n") > 1).select("id", F.lit("id_conflict").alias("rule")))
-    return row_rules.unionByName(conflicts).distinct()
+    row_rules = raw.select("*", F.explode(broken).alias("rule"))
+    conflicts = (raw.groupBy(F.col("id").alias("_id")).agg(F.count_distinct(F.struct(*raw.columns)).alias("_n"))
+                 .where(F.col("_n") > 1))
+    in_conflict = raw.join(conflicts, F.col("id").eqNullSafe(F.col("_id")), "left_semi")
+    return row_rules.unionByName(in_conflict.withColumn("rule", F.lit("id_conflict")))
+
+
+def raw_validation(spark: SparkSession, raw: DataFrame, quarantine_path: str) -> DataFrame:
+    """Store the rows that break a constraint at ``quarantine_path``, each with its
+    rule; returns the distinct (id, rule) among them."""
+    materialize(broken_rows(raw), quarantine_path)
+    return spark.read.parquet(quarantine_path).select("id", "rule").distinct()
 
 
 def load_normalise(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:

@@ -39,8 +39,9 @@ def car_sales_fact(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.fact_from_raw(_raw(spark, folder))
 
 
-def car_raw_validation(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.raw_validation(_raw(spark, folder))
+def car_raw_validation(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Report the broken constraints of the export and quarantine the rows behind them."""
+    return jobs.raw_validation(spark, _raw(spark, folder), out_path or run_dir(spark, "car_quarantine"))
 
 
 def car_null_consumption_pct(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from opsledger.functions import (UUID_PATTERN, anniversary_offset, completed_yea
                                  exact_mean, rounded_ratio, strip_space)
 from opsledger.operators import (assign_ids, count_where, orphan_rows, rule_report,
                                  sessionize, valid_at)
-from opsledger.sources import write_clustered, write_snapshot
+from opsledger.sources import read_snapshot, write_clustered, write_snapshot
 
 PAID = 2
 AGE_BANDS = [(0, 20), (20, 30), (30, 40), (40, 100)]
@@ -51,7 +51,7 @@ def migrate_users_job(spark: SparkSession, users: DataFrame, out_dir: str) -> Da
     as one snapshot; returns the typed users."""
     typed, rejected = migrate_users(users)
     write_snapshot(spark, {"users": typed, "users_rejected": rejected}, out_dir)
-    return spark.read.parquet(f"{out_dir}/users")
+    return read_snapshot(spark, out_dir, "users")
 
 
 def birthdays_on(users: DataFrame, city_id: int, day: dt.date) -> DataFrame:
@@ -219,7 +219,7 @@ def add_payments_job(spark: SparkSession, requests: DataFrame, payments: DataFra
     status_rows, payment_rows = add_payments(requests, payments, as_of)
     write_snapshot(spark, {"order_statuses_added": status_rows, "payments": payment_rows},
                    out_dir)
-    return spark.read.parquet(f"{out_dir}/payments")
+    return read_snapshot(spark, out_dir, "payments")
 
 
 # ---------------------------------------------------------------- dishes

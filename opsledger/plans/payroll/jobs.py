@@ -13,7 +13,7 @@ from opsledger.functions import rounded_ratio
 from opsledger.operators import (assign_ids, count_where, orphan_rows, rule_report, top_n,
                                  update_by_key)
 from opsledger.session import ensure_checkpoint_dir
-from opsledger.sources import write_snapshot
+from opsledger.sources import read_snapshot, write_snapshot
 
 RATE_FLOOR = 500
 HISTORY_SEED_DATE = dt.date(2020, 12, 26)
@@ -181,7 +181,7 @@ def close_projects_job(spark: SparkSession, projects: DataFrame, logs: DataFrame
     outcomes, snapshot, bonus_logs = close_projects(projects, logs, requests, as_of)
     write_snapshot(spark, {"projects": snapshot, "bonus_logs": bonus_logs,
                            "outcomes": outcomes}, out_dir)
-    return spark.read.parquet(f"{out_dir}/outcomes")
+    return read_snapshot(spark, out_dir, "outcomes")
 
 
 def validate_work(entries: DataFrame, projects: DataFrame, as_of: dt.date,
@@ -310,7 +310,7 @@ def apply_rate_changes_job(spark: SparkSession, employees: DataFrame, changes: D
     write_snapshot(spark, {"employees": apply_rate_changes(employees, changes, floor, steps),
                            "employee_rate_history": rate_history(employees, changes, as_of, floor=floor,
                                                                  steps=steps)}, out_dir)
-    return spark.read.parquet(f"{out_dir}/employees")
+    return read_snapshot(spark, out_dir, "employees")
 
 
 def index_rates_job(spark: SparkSession, employees: DataFrame, as_of: dt.date, out_dir: str,
@@ -322,4 +322,4 @@ def index_rates_job(spark: SparkSession, employees: DataFrame, as_of: dt.date, o
     history = raised.select(F.col("id").alias("employee_id"), F.col("new_rate").alias("rate"),
                             F.lit(as_of).alias("from_date"))
     write_snapshot(spark, {"employees": snapshot, "employee_rate_history_added": history}, out_dir)
-    return spark.read.parquet(f"{out_dir}/employees").select("id", F.col("rate").alias("new_rate"))
+    return read_snapshot(spark, out_dir, "employees").select("id", F.col("rate").alias("new_rate"))

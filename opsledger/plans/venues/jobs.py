@@ -181,9 +181,9 @@ def nearest_same_type(restaurant: DataFrame) -> DataFrame:
 
 
 def closest_pair(restaurant: DataFrame) -> DataFrame:
-    """The single closest same-type pair of venues."""
-    pair = pick_closest(_first_points(restaurant), "restaurant_type", "name", "latitude",
-                        "longitude")
+    """The single closest same-type pair of venues, over every point a venue was reported at."""
+    points = restaurant.select("name", "restaurant_type", "latitude", "longitude").distinct()
+    pair = pick_closest(points, "restaurant_type", "name", "latitude", "longitude")
     return pair.select("name1", "name2", F.col("group").alias("restaurant_type"),
                        type_label("group").alias("type_label"), "distance_m")
 

@@ -1,19 +1,22 @@
 """Table sinks: overwrite, append, versioned snapshots and clustered layouts.
 
 Parquet has no in-place UPDATE and no multi-table transaction, so a job that
-changes several tables writes all of them into a new snapshot folder and
-publishes it by writing a ``_COMMITTED`` marker last; readers only trust
-snapshots that carry the marker.
+changes several tables writes all of them into a new version folder and
+publishes it by adding its name to ``_COMMITTED`` last; readers only see the
+version published last.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMIT_MARKER = "_COMMITTED"
+_PUBLISHED = "version string, at long"
 
 
 def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -30,22 +33,23 @@ def append(df: DataFrame, path: str) -> None:
 
 
 def write_snapshot(spark: SparkSession, tables: Mapping[str, DataFrame], path: str) -> None:
-    """Write several tables as one snapshot; the marker is written last.
+    """Write several tables as one new version of the snapshot at ``path``.
 
-    A failure before the marker leaves an unmarked folder that
-    :func:`read_snapshot` refuses, so either every table lands or none is
-    visible.
+    The version is published last, so either every table lands or
+    :func:`read_snapshot` goes on reading the previous version, whose files stay.
     """
+    version = uuid.uuid4().hex
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{path}/{name}")
-    spark.createDataFrame([(len(tables),)], "tables int").coalesce(1) \
-        .write.mode("overwrite").json(f"{path}/{COMMIT_MARKER}")
+        df.write.parquet(f"{path}/{version}/{name}")
+    spark.createDataFrame([(version, time.time_ns())], _PUBLISHED).coalesce(1) \
+        .write.mode("append").json(f"{path}/{COMMIT_MARKER}")
 
 
 def read_snapshot(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read table ``name`` of a committed snapshot."""
-    spark.read.json(f"{path}/{COMMIT_MARKER}").count()
-    return spark.read.parquet(f"{path}/{name}")
+    """Read table ``name`` of the version of a snapshot published last."""
+    published = spark.read.schema(_PUBLISHED).json(f"{path}/{COMMIT_MARKER}")
+    version = published.agg(F.max_by("version", "at")).first()[0]
+    return spark.read.parquet(f"{path}/{version}/{name}")
 
 
 def write_clustered(df: DataFrame, path: str, partition_col: str, cluster_col: str,

@@ -11,7 +11,7 @@ from opsledger.plans.cars import jobs as cars
 from opsledger.plans.delivery import jobs as delivery
 from opsledger.plans.payroll import jobs as payroll
 from opsledger.plans.venues import jobs as venues
-from opsledger.sources import SCHEMAS
+from opsledger.sources import SCHEMAS, read_snapshot
 
 AS_OF = dt.date(2023, 10, 20)
 
@@ -41,7 +41,7 @@ def test_rate_changes_publish_table_and_history(spark, scratch):
     emp = _employees(spark, [("a", "A", None, 1000)])
     changes = spark.createDataFrame([(0, "a", 10), (1, "a", 10)], "pos long, employee_id string, rate_change int")
     assert payroll.apply_rate_changes_job(spark, emp, changes, AS_OF, f"{scratch}/rates").first().rate == 1210
-    assert spark.read.parquet(f"{scratch}/rates/employee_rate_history").count() == 3
+    assert read_snapshot(spark, f"{scratch}/rates", "employee_rate_history").count() == 3
 
 
 def test_events_of_an_empty_log(spark, scratch):
@@ -270,3 +270,22 @@ def test_lines_take_the_latest_valid_price(spark):
                                    "date_begin:timestamp_ntz,date_end:timestamp_ntz>>")
     got = {r["month"]: tuple(r)[2:] for r in delivery.restaurant_revenue(orders, lines, dishes).collect()}
     assert got == {dt.date(2023, 3, 1): (5, Decimal("52.50"), 0), dt.date(2023, 1, 1): (5, 0, 1)}
+
+
+def test_closest_pair_compares_every_point(spark):
+    rows = [("a", "bar", 55.6, 37.4), ("a", "bar", 55.8, 37.6), ("b", "bar", 55.80005, 37.6), ("c", "bar", 55.61, 37.4)]
+    pair = venues.closest_pair(spark.createDataFrame(rows, "name string, restaurant_type string, latitude double, longitude double")).first()
+    assert (pair.name1, pair.name2) == ("a", "b") and 5 < pair.distance_m < 6
+
+
+def test_validation_quarantines_rows_with_their_rule(spark, scratch):
+    good = {"auto": "Lada Vesta, red", "gasoline_consumption": 7, "price": 10, "date": AS_OF, "person": "A B", "phone": "1", "discount": 0,
+            "brand_origin": "Russia"}
+    raw = spark.createDataFrame([(1, "Lada Vesta, red", 0), (1, "Lada Vesta, red", 0), (2, "Lada", 0), (3, "Lada Vesta, red", 0),
+                                 (3, "Lada Vesta, blue", 200)], "id long, auto string, discount int")
+    raw = raw.select("*", *[F.lit(v).alias(c) for c, v in good.items() if c not in raw.columns])
+    report = {tuple(r) for r in cars.raw_validation(spark, raw, f"{scratch}/quarantine").collect()}
+    assert report == {(2, "auto_unparsed"), (3, "discount_range"), (3, "id_conflict")}
+    kept = {(r.id, r.auto, r.rule) for r in spark.read.parquet(f"{scratch}/quarantine").collect()}
+    assert kept == {(2, "Lada", "auto_unparsed"), (3, "Lada Vesta, blue", "discount_range"),
+                    (3, "Lada Vesta, red", "id_conflict"), (3, "Lada Vesta, blue", "id_conflict")}

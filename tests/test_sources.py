@@ -55,6 +55,11 @@ def test_create_and_reset_tables(spark, scratch):
 def test_snapshot_needs_its_marker(spark, scratch):
     write_snapshot(spark, {"a": spark.range(3)}, f"{scratch}/ok")
     assert read_snapshot(spark, f"{scratch}/ok", "a").count() == 3
+    with pytest.raises(Exception):      # the second table can't be written
+        write_snapshot(spark, {"a": spark.range(5), "b": spark.range(1).selectExpr("raise_error('stop') AS x")}, f"{scratch}/ok")
+    assert read_snapshot(spark, f"{scratch}/ok", "a").count() == 3
+    write_snapshot(spark, {"a": spark.range(7)}, f"{scratch}/ok")
+    assert read_snapshot(spark, f"{scratch}/ok", "a").count() == 7
     spark.range(3).write.parquet(f"{scratch}/torn/a")
     with pytest.raises(Exception):
         read_snapshot(spark, f"{scratch}/torn", "a")
