@@ -36,7 +36,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the lines that a twentieth of their source's documents repeat."""
+    """Documents without the lines that a twentieth of their source's documents repeat, and without passages repeated there."""
     return _with_text(drop_boilerplate_lines(docs, ratio=0.05).drop("n_lines", "n_dropped"), F.col("text"))
 
 

@@ -64,7 +64,7 @@ def document_benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that stand on over a twentieth of its source's documents."""
+    """Every document without the lines on over a twentieth of its source's documents, and without passages repeated there."""
     return drop_boilerplate_lines(_table(spark, folder, "documents"), ratio=0.05)
 
 

@@ -23,3 +23,11 @@ def test_lines_drop_by_their_share_on_the_site(spark):
     got = drop_boilerplate_lines(docs, ratio=0.2, min_pages=5)
     assert Counter(map(tuple, got.collect())) == expected
     assert drop_boilerplate_lines(docs.limit(0)).count() == 0
+
+
+def test_repeated_passages_drop_from_a_small_share_on(spark):
+    passage, twice, copied = (" ".join(f"{name}{i}" for i in range(51)) for name in ("often", "twice", "copied"))
+    rows = [(i, "a", f"own {i}\nshort notice" * (i < 4) + f"\n{passage}" * (i < 3) + f"\n{twice}" * (i < 2)) for i in range(200)]
+    rows += [(i, "a", f"one page\n{copied}") for i in range(200, 204)]
+    got = {r["doc_id"]: r["text"] for r in drop_boilerplate_lines(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
+    assert got == {i: text.replace(f"\n{passage}", "") for i, _, text in rows}
