@@ -5,7 +5,7 @@ the word within its class. Frequent words are classes of their own, all others a
 classed by their ending. A class is predicted by a softmax over hashed features: the
 classes one to four words back (skips) and the last two together (an n-gram).
 
-Tasks step down the gradient over their own documents and the weights are averaged over
+Tasks step down the gradient over every word of their own documents and the weights are averaged over
 tasks after each pass. Word counts cover the whole training text; the most frequent
 ``HEAD`` words go to every task, the counts of all others are joined to the texts that
 hold them, so the vocabulary has no limit.
@@ -35,7 +35,6 @@ SKIPS = 4
 NGRAM_ROWS = 4096
 ROWS = SKIPS * (CLASSES + 1) + NGRAM_ROWS
 CACHED_WORDS = 300_000  # distinct words a task remembers at a time
-STRIDE = 8              # every so many words is one step's example in a pass
 PASSES = 2
 BATCH = 1024
 RATE = 0.4
@@ -140,7 +139,7 @@ def _descend(weights: np.ndarray, bias: np.ndarray, classes: np.ndarray, feature
             weights[column[order[first]]] -= RATE * np.add.reduceat(error[order], first, axis=0) / (size + 4)[:, None].astype(np.float32)
 
 
-def _averaged(texts: DataFrame, model: SimpleNamespace, turn: int) -> np.ndarray:
+def _averaged(texts: DataFrame, model: SimpleNamespace) -> np.ndarray:
     """Weights after one pass: every task descends over its texts, then they are averaged.
 
     Weights travel in blocks, which are added up in two levels so that no task gathers
@@ -156,7 +155,7 @@ def _averaged(texts: DataFrame, model: SimpleNamespace, turn: int) -> np.ndarray
             lines = [known.class_of[np.fromiter(map(codes.__getitem__, w := _words(t.as_py())), np.int64, len(w))] for t in batch.column(0)]
             if lines:
                 classes, features = _histories(lines)
-                _descend(weights, known.bias, classes[turn::STRIDE], features[turn::STRIDE])
+                _descend(weights, known.bias, classes, features)
                 seen, task = seen + len(classes), task or len(classes)
         if seen:
             yield pa.RecordBatch.from_pydict({
@@ -273,6 +272,6 @@ def train_language_model(docs: DataFrame, text_col: str = "text") -> LanguageMod
     within[:min(OWN_CLASS, len(head))] = 0.0
     model = SimpleNamespace(head={r["word"]: i for i, r in enumerate(head)}, endings=class_of_ending, class_of=codes, log_count=logs,
                             log_within=within, bias=np.log(mass / mass.sum()).astype(np.float32), weights=np.zeros((ROWS, CLASSES), np.float32))
-    for turn in range(PASSES):
-        model.weights = _averaged(texts, model, turn)
+    for _ in range(PASSES):
+        model.weights = _averaged(texts, model)
     return LanguageModel(counts.select("word", "n"), total["tokens"] or 0, total["words"], model)

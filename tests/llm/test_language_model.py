@@ -41,6 +41,14 @@ def test_word_probabilities_add_up_to_one(spark):
     assert math.isclose(known + unknown, 1, rel_tol=1e-4)
 
 
+def test_every_position_is_learned_from(spark):
+    text = " ".join(f"word{i}" for i in range(40))       # no two words have the same history
+    shared = lm.train_language_model(spark.createDataFrame([(text,)], "text string")).shared
+    codes = lm._Codes(shared)
+    _, features = lm._histories([shared.class_of[[codes[w] for w in lm._words(text.encode())]]])
+    assert np.abs(shared.weights[features]).sum(axis=2).all()
+
+
 def test_no_text_at_all(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert lm.train_language_model(docs).score(docs).count() == 0
