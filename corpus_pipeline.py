@@ -16,13 +16,11 @@ from opsledger.llm.common import word_count
 from opsledger.llm.decontaminate import benchmark_passages, without_spans
 from opsledger.llm.line_dedup import drop_boilerplate_lines
 from opsledger.llm.mixing import mix_sources
-from opsledger.llm.run import MIX_WEIGHTS, training_labels
+from opsledger.llm.run import MIX_WEIGHTS, TOXIC_FROM, training_labels
 from opsledger.llm.simhash import drop_near_duplicates
 from opsledger.llm.toxicity import train_toxicity
 from opsledger.session import run_dir
 
-REJECT_FROM = 0.5      # toxicity score from which a document goes
-
 
 def _with_text(docs: DataFrame, text: Column) -> DataFrame:
     """``docs`` with another text and its length."""
@@ -32,7 +30,7 @@ def _with_text(docs: DataFrame, text: Column) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the clause grammar doesn't score as toxic."""
     model = train_toxicity(docs, training_labels(spark, folder))
-    return docs.where(model.score(F.col("text")) < REJECT_FROM)
+    return docs.where(model.score(F.col("text")) < TOXIC_FROM)
 
 
 def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
