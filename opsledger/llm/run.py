@@ -121,13 +121,13 @@ def page_language(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in all documents, by place and checksum rather than in clear.
 
-    The findings to learn from are labelled by form: a value of a usual key length that is
-    assigned to a credential's name is one, a token of letters alone or digits alone is not;
-    other findings are left for the forest to judge.
+    The findings to learn from are labelled by form: a value with letters and digits that is
+    assigned to a credential's name is one, any other token of letters alone or digits alone
+    is not; other findings are left for the forest to judge.
     """
     docs = _table(spark, folder, "documents")
     findings = checkpointed(credential_findings(docs, common_words(docs)))      # read by the count, the forest and the result
-    usual = F.length("candidate").isin(20, 24, 32, 36, 40, 48, 64) & (F.col("digits") > 0) & (F.col("named") == 1) & (F.col("assigned") == 1)
-    forest = train_secret_filter(findings, F.when(usual, 1).when((F.col("digits") == 0) | (F.col("digits") == 1), 0))
+    value, mixed = (F.col("named") == 1) & (F.col("assigned") == 1), (F.col("digits") > 0) & (F.col("digits") < 1)
+    forest = train_secret_filter(findings, F.when(value & mixed, 1).when(~value & ~mixed, 0))
     return keep_secrets(findings, forest).select("doc_id", "word_no", F.length("candidate").alias("length"),
                                                  F.sha2("candidate", 256).alias("secret_sha256"), "probability")

@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from opsledger.llm import run
 from opsledger.llm.langid import page_languages, train_words
 from opsledger.llm.secrets import FEATURES, common_words, credential_findings, keep_secrets, train_secret_filter
 from opsledger.llm.toxicity import _clause_weight, _Codes, train_toxicity
@@ -85,3 +86,20 @@ def test_credentials_within_one_word(spark):
     assert set(found) == {"FIRST_SERVICE_SECRET=", "0a1b2c3d4e5f6a7b8c9d", "ffeeddccbbaa99887766"}
     assert [found[c]["assigned"] for c in ("FIRST_SERVICE_SECRET=", "0a1b2c3d4e5f6a7b8c9d", "ffeeddccbbaa99887766")] == [0, 1, 1]
     assert found["0a1b2c3d4e5f6a7b8c9d"]["named"] == 1
+
+
+def test_values_of_credential_names_whatever_their_form(spark):
+    # Made-up values, none of them a real credential.
+    texts = ["password = p4$s!w.rd now", "so PASSWD=a!b2;user=me", 'the "db_password": "k#9" end', "pwd: 'four plain words 7' end", "api_key =x.y1, then", "a short! value = x.y1"]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = sorted((r["doc_id"], r["candidate"], r["named"], r["assigned"]) for r in credential_findings(docs, []).collect())
+    assert found == [(i, v, 1, 1) for i, v in enumerate(["p4$s!w.rd", "a!b2", "k#9", "four plain words 7", "x.y1"])]
+
+
+def test_short_passwords_are_kept(spark, scratch):
+    # Made-up values, none of them a real credential.
+    rnd = random.Random(3)
+    texts = [" ".join(rnd.choices(CLEAN, k=9)) + " " + "".join(rnd.choices(CLEAN, k=5)) + (f" token={rnd.getrandbits(160):040x}" if i % 2 else "") for i in range(80)]
+    docs = [*enumerate(texts), (90, "password = p4$s!w.rd"), (91, "password: open!sesame"), (92, "author: someone")]
+    spark.createDataFrame([(i, t, "x") for i, t in docs], "doc_id long, text string, source string").write.parquet(f"{scratch}/documents.parquet")
+    assert {r["doc_id"] for r in run.document_secrets(spark, scratch).collect()} == {*range(1, 80, 2), 90, 91}
