@@ -10,6 +10,9 @@
 * ``pii``            personal-data spans from patterns and a skip-chain CRF
 * ``langid``         page language from text, markup, address and host evidence
 * ``secrets``        credential findings filtered by a random forest
+* ``warc``           web archives and the merged index of their captures
+* ``hard_negatives`` hard negatives for anchors among labelled embeddings
+* ``centroids``      clusters of embeddings by progressive centroid search
 
 Each module takes and returns DataFrames. ``run`` binds them to a folder of tables.
 """

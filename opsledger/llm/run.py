@@ -1,7 +1,7 @@
 """The corpus operators over a folder of tables, with their usual parameters.
 
 Every function takes ``(spark, folder)``; the folder holds ``documents``, ``labels``,
-``benchmark`` and ``pages`` as Parquet tables named ``<table>.parquet``. Texts are never
+``benchmark``, ``pages`` and ``embeddings`` as Parquet tables named ``<table>.parquet``. Texts are never
 cut, and every row of the table gets its result.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsledger.llm.centroids import cluster_vectors
 from opsledger.llm.common import checkpointed, word_count
 from opsledger.llm.decontaminate import benchmark_passages
 from opsledger.llm.langid import page_languages, train_words
@@ -21,6 +22,8 @@ from opsledger.llm.pii import KINDS, personal_data, spans_text, train_pii_model
 from opsledger.llm.secrets import common_words, credential_findings, keep_secrets, train_secret_filter
 from opsledger.llm.simhash import near_duplicates
 from opsledger.llm.toxicity import train_toxicity
+from opsledger.llm.warc import merge_captures, read_archives, write_archives
+from opsledger.session import run_dir
 
 TOXIC_FROM = 0.3
 MIX_WEIGHTS = (1, 2, 3)
@@ -131,3 +134,17 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     forest = train_secret_filter(findings, F.when(value & mixed, 1).when(~value & ~mixed, 0))
     return keep_secrets(findings, forest).select("doc_id", "word_no", F.length("candidate").alias("length"),
                                                  F.sha2("candidate", 256).alias("secret_sha256"), "probability")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all web pages, equal ones once, and list every capture from the merged index of the archives."""
+    path = run_dir(spark, "web_archives")
+    write_archives(_table(spark, folder, "pages"), path)
+    index = merge_captures(read_archives(spark, path, payloads=False))
+    return index.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to",
+                        "url_key", "captured_at", "archive", "start", "length")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding among 40 centroids."""
+    return cluster_vectors(_table(spark, folder, "embeddings"), clusters=40, rounds=5, seed=2)
