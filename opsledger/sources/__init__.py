@@ -4,8 +4,9 @@ from opsledger.sources.tables import SCHEMAS, read_table, table_path
 from opsledger.sources.sinks import (append, materialize, read_snapshot, write_clustered,
                                      write_snapshot)
 from opsledger.sources.csv import load_csv
+from opsledger.sources.store import Change, TableStore
 from opsledger.sources.catalog import create_tables, register_views, reset
 
 __all__ = ["SCHEMAS", "read_table", "table_path", "append", "materialize", "read_snapshot",
            "write_clustered", "write_snapshot", "load_csv", "create_tables", "register_views",
-           "reset"]
+           "reset", "Change", "TableStore"]
