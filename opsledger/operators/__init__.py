@@ -2,7 +2,7 @@
 
 from opsledger.operators.keys import assign_ids, uuid_from_key
 from opsledger.operators.quality import (count_where, duplicated_keys, orphan_rows,
-                                         rule_report)
+                                         row_counts, rule_report)
 from opsledger.operators.ranking import top_n
 from opsledger.operators.spatial import (closest_pair, nearest_neighbours,
                                          points_in_polygons)
@@ -11,6 +11,6 @@ from opsledger.operators.relational import (except_distinct, lookup_or_default,
                                             update_by_key, update_where, valid_at)
 
 __all__ = ["assign_ids", "uuid_from_key", "count_where", "duplicated_keys", "orphan_rows",
-           "rule_report", "top_n", "closest_pair", "nearest_neighbours",
+           "row_counts", "rule_report", "top_n", "closest_pair", "nearest_neighbours",
            "points_in_polygons", "sessionize", "except_distinct", "lookup_or_default",
            "union_distinct", "update_by_key", "update_where", "valid_at"]

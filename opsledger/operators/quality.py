@@ -52,3 +52,9 @@ def orphan_rows(df: DataFrame, key: str, ref: DataFrame, ref_key: str, rule: str
 def rule_report(parts: Sequence[DataFrame]) -> DataFrame:
     """Stack per-rule counts into one ``(rule, violations)`` report."""
     return reduce(lambda a, b: a.unionByName(b), [p.select("rule", "violations") for p in parts])
+
+
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``(table_name, rows)`` of every table."""
+    return reduce(lambda a, b: a.unionByName(b), [
+        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows") for name, df in tables.items()])

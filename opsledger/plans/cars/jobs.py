@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsledger.functions import exact_mean, rounded_ratio, split_token
-from opsledger.operators import assign_ids, lookup_or_default
+from opsledger.operators import assign_ids, lookup_or_default, row_counts
 from opsledger.session import ensure_checkpoint_dir
-from opsledger.sources import materialize
+from opsledger.sources import Change, TableStore
 
 # titles skipped at the start of a customer's name (compared in lower case)
 TITLES = ["mrs.", "mr.", "dr.", "miss"]
@@ -189,16 +189,16 @@ def broken_rows(raw: DataFrame, max_text: int = MAX_TEXT) -> DataFrame:
     return row_rules.unionByName(in_conflict.withColumn("rule", F.lit("id_conflict")))
 
 
-def raw_validation(spark: SparkSession, raw: DataFrame, quarantine_path: str) -> DataFrame:
-    """Store the rows that break a constraint at ``quarantine_path``, each with its
+def raw_validation(store: TableStore, raw: DataFrame) -> DataFrame:
+    """Store the rows that break a constraint as table ``quarantine``, each with its
     rule; returns the distinct (id, rule) among them."""
-    materialize(broken_rows(raw), quarantine_path)
-    return spark.read.parquet(quarantine_path).select("id", "rule").distinct()
+    with store.change() as change:
+        return change.replace("quarantine", broken_rows(raw)).select("id", "rule").distinct()
 
 
-def load_normalise(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
-    """Validate the export and write the six normalised tables plus a
-    quarantine of unparseable rows, all below ``out_dir``.
+def load_normalise(store: TableStore, raw: DataFrame) -> DataFrame:
+    """Validate the export and store the six normalised tables plus a
+    quarantine of unparseable rows, all or none.
 
     The de-duplicated export is checkpointed once and every table is built
     from it; the sales fact joins the written dimension tables, so no
@@ -206,14 +206,18 @@ def load_normalise(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFra
     so a rerun on the same input rewrites identical tables. Returns
     (table_name, rows) per written table.
     """
-    ensure_checkpoint_dir(spark)
+    with store.change() as change:
+        return row_counts(_write_tables(change, raw))
+
+
+def _write_tables(change: Change, raw: DataFrame) -> dict[str, DataFrame]:
+    ensure_checkpoint_dir(raw.sparkSession)
     rows = raw.distinct().withColumn("_ok", parseable()).checkpoint()
     good = rows.where("_ok").drop("_ok")
     parsed = parse_auto(good)
 
     def write(df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-        return spark.read.parquet(f"{out_dir}/{name}")
+        return change.replace(name, df)
 
     country = write(assign_ids(countries(good), ["name"]).select("id", "name"), "countries")
     brand = write(assign_ids(brands(good, country.select("name")), ["brand", "origin"])
@@ -243,14 +247,8 @@ def load_normalise(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFra
                  .select("id", "model_id", "color_id", "price", "discount", "customer_id", "date"),
                  "sales")
     quarantine = write(rows.where(~F.col("_ok")).select(*raw.columns), "quarantine")
-    written = [("countries", country), ("brands", brand), ("models", model), ("colors", color),
-               ("customers", customer), ("sales", sale), ("quarantine", quarantine)]
-    out = None
-    for name, df in written:
-        part = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"),
-                                                               "rows")
-        out = part if out is None else out.unionByName(part)
-    return out
+    return {"countries": country, "brands": brand, "models": model, "colors": color,
+            "customers": customer, "sales": sale, "quarantine": quarantine}
 
 
 def fact_from_raw(raw: DataFrame) -> DataFrame:

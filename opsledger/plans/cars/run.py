@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from opsledger.plans.cars import jobs
-from opsledger.session import run_dir
-from opsledger.sources import read_table
+from opsledger.session import job_dir
+from opsledger.sources import TableStore, read_table
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,9 +39,9 @@ def car_sales_fact(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.fact_from_raw(_raw(spark, folder))
 
 
-def car_raw_validation(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+def car_raw_validation(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Report the broken constraints of the export and quarantine the rows behind them."""
-    return jobs.raw_validation(spark, _raw(spark, folder), out_path or run_dir(spark, "car_quarantine"))
+    return jobs.raw_validation(TableStore(spark, out_dir or job_dir(spark, "car_quarantine", folder)), _raw(spark, folder))
 
 
 def car_null_consumption_pct(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,4 +82,4 @@ def car_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def car_load_normalise(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    return jobs.load_normalise(spark, _raw(spark, folder), out_dir or run_dir(spark, "car_load"))
+    return jobs.load_normalise(TableStore(spark, out_dir or job_dir(spark, "car_load", folder)), _raw(spark, folder))

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from opsledger.functions import (UUID_PATTERN, anniversary_offset, completed_years,
                                  exact_mean, rounded_ratio, strip_space)
-from opsledger.operators import (assign_ids, count_where, orphan_rows, rule_report,
-                                 sessionize, valid_at)
-from opsledger.sources import read_snapshot, write_clustered, write_snapshot
+from opsledger.operators import (count_where, orphan_rows, row_counts, rule_report, sessionize,
+                                 valid_at)
+from opsledger.sources import TableStore, write_clustered
 
 PAID = 2
 AGE_BANDS = [(0, 20), (20, 30), (30, 40), (40, 100)]
@@ -46,12 +46,12 @@ def migrate_users(users: DataFrame) -> tuple[DataFrame, DataFrame]:
     return typed, rejected
 
 
-def migrate_users_job(spark: SparkSession, users: DataFrame, out_dir: str) -> DataFrame:
-    """Publish the typed users table and the rejected rows with their reason
-    as one snapshot; returns the typed users."""
+def migrate_users_job(store: TableStore, users: DataFrame) -> DataFrame:
+    """Store the typed users and, with their reason, the rejected rows; returns the typed users."""
     typed, rejected = migrate_users(users)
-    write_snapshot(spark, {"users": typed, "users_rejected": rejected}, out_dir)
-    return read_snapshot(spark, out_dir, "users")
+    with store.change() as change:
+        change.replace("users_rejected", rejected)
+        return change.replace("users", typed)
 
 
 def birthdays_on(users: DataFrame, city_id: int, day: dt.date) -> DataFrame:
@@ -113,7 +113,8 @@ def city_ranking(orders: DataFrame, start: dt.datetime, end: dt.datetime) -> Dat
     return revenue.select(pos.cast("int").alias("position"), "city_id", "revenue")
 
 
-def _paid_orders(statuses: DataFrame, paid: int = PAID) -> DataFrame:
+def paid_orders(statuses: DataFrame, paid: int = PAID) -> DataFrame:
+    """Ids of the orders that have a paid status."""
     return statuses.where(F.col("status_id") == paid).select("order_id").distinct()
 
 
@@ -136,7 +137,7 @@ def current_status_highest(orders: DataFrame, statuses: DataFrame) -> DataFrame:
 def unpaid_orders(orders: DataFrame, statuses: DataFrame, city_id: int) -> DataFrame:
     """Status rows (repeats included) of ``city_id`` orders never paid."""
     city = orders.where(F.col("city_id") == city_id).select("order_id")
-    rows = statuses.join(city, "order_id", "left_semi").join(_paid_orders(statuses), "order_id",
+    rows = statuses.join(city, "order_id", "left_semi").join(paid_orders(statuses), "order_id",
                                                              "left_anti")
     return rows.agg(F.count(F.lit(1)).alias("unpaid"))
 
@@ -161,8 +162,12 @@ def city_payment_range(payments: DataFrame, orders: DataFrame, city_id: int) ->
 
 def user_order_summary(orders: DataFrame, statuses: DataFrame) -> DataFrame:
     """Per user: orders, paid orders, spend on paid orders, first and last order."""
-    paid = _paid_orders(statuses).withColumn("_paid", F.lit(True))
-    flagged = orders.join(paid, "order_id", "left")
+    return user_totals(orders, paid_orders(statuses))
+
+
+def user_totals(orders: DataFrame, paid: DataFrame) -> DataFrame:
+    """:func:`user_order_summary` from the ids of the orders that are ``paid``."""
+    flagged = orders.join(paid.withColumn("_paid", F.lit(True)), "order_id", "left")
     is_paid = F.coalesce(F.col("_paid"), F.lit(False))
     return flagged.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("orders"), F.count_if(is_paid).alias("paid_orders"),
@@ -180,48 +185,6 @@ def order_cost_quantiles_approx(orders: DataFrame, accuracy: int = 10000) -> Dat
                 F.col("_q")[1].cast("double").alias("p90"))
 
 
-def append_orders(orders: DataFrame, batch: DataFrame, order_cols: Sequence[str],
-                  as_of: dt.datetime) -> DataFrame:
-    """New order rows for ``batch``: ids continue after the largest existing
-    id in ``order_cols`` order, ``order_dt`` is the load time ``as_of``."""
-    start = orders.agg(F.coalesce(F.max("order_id"), F.lit(0)) + 1).scalar()
-    numbered = assign_ids(batch, list(order_cols), "order_id", start)
-    return numbered.select("order_id", F.lit(as_of).cast("timestamp_ntz").alias("order_dt"),
-                           "user_id", "device_type", "city_id", "total_cost", "discount",
-                           "final_cost")
-
-
-def append_orders_job(spark: SparkSession, orders: DataFrame, batch: DataFrame,
-                      order_cols: Sequence[str], as_of: dt.datetime, orders_path: str) -> DataFrame:
-    """Append the batch to the orders table at ``orders_path``; returns the new rows."""
-    rows = append_orders(orders, batch, order_cols, as_of)
-    rows.write.mode("append").parquet(orders_path)
-    return rows
-
-
-def add_payments(requests: DataFrame, payments: DataFrame | None,
-                 as_of: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """A paid status row and a payment row per request (``pos``, ``order_id``,
-    ``payment_sum``); payment ids continue after the existing payments.
-    No validation or de-duplication. Returns (status rows, payment rows)."""
-    start = payments.agg(F.coalesce(F.max("payment_id"), F.lit(0)) + 1).scalar() \
-        if payments is not None else F.lit(1)
-    status_rows = requests.select("order_id", F.lit(PAID).alias("status_id"),
-                                  F.lit(as_of).cast("timestamp_ntz").alias("status_dt"))
-    payment_rows = assign_ids(requests, ["pos"], "payment_id", start) \
-        .select("payment_id", "order_id", F.col("payment_sum").cast("decimal(14,2)"))
-    return status_rows, payment_rows
-
-
-def add_payments_job(spark: SparkSession, requests: DataFrame, payments: DataFrame | None,
-                     as_of: dt.datetime, out_dir: str) -> DataFrame:
-    """Publish the new status rows and payments as one snapshot."""
-    status_rows, payment_rows = add_payments(requests, payments, as_of)
-    write_snapshot(spark, {"order_statuses_added": status_rows, "payments": payment_rows},
-                   out_dir)
-    return read_snapshot(spark, out_dir, "payments")
-
-
 # ---------------------------------------------------------------- dishes
 
 def price_periods(dishes: DataFrame) -> DataFrame:
@@ -326,6 +289,19 @@ def preferences(users: DataFrame, orders: DataFrame, lines: DataFrame, dishes: D
                         _share("_m").alias("meat"))
 
 
+def refresh_preferences(store: TableStore, users: DataFrame, orders: DataFrame, lines: DataFrame, dishes: DataFrame,
+                        as_of: dt.date, rebuild: bool = False) -> DataFrame:
+    """Bring the stored preferences of all age bands up to date and return them.
+
+    ``orders`` are those of days not taken in yet; each day's rows depend on its own orders alone
+    and are added to the table. With ``rebuild`` they are all orders, and the table starts anew.
+    """
+    name, days = "preferences_by_age", preferences(users, orders, lines, dishes, as_of, AGE_BANDS)
+    with store.change() as change:
+        change.replace(name, days) if rebuild else change.append(name, days)
+        return change.read(name)
+
+
 def _share(flagged: str) -> Column:
     return rounded_ratio(F.col(flagged) * 100, F.col("_n")).cast("int")
 
@@ -420,8 +396,8 @@ def daily_visitors_approx(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 # ---------------------------------------------------------------- ingest
 
-def ingest(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Type, validate and store the raw delivery tables below ``out_dir``:
+def ingest(store: TableStore, tables: dict[str, DataFrame]) -> DataFrame:
+    """Type, validate and store the raw delivery tables, all or none:
     typed users and their rejects, orders and lines as given, statuses and
     logs without exact repeats (logs partitioned by quarter), dishes without
     prices and one row per price period. Returns rows per written table."""
@@ -434,23 +410,22 @@ def ingest(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> D
         "order_lines": tables["order_lines"], "dishes": tables["dishes"].drop("prices"),
         "dish_prices": periods,
     }
-    for name, df in plain.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
     logs = logs_dedup(tables["user_logs"]).withColumn("quarter", quarter_label(F.col("log_date")))
-    write_clustered(logs, f"{out_dir}/user_logs", "quarter", "visitor_uuid", "datetime")
-    out = None
-    for name in list(plain) + ["user_logs"]:
-        part = spark.read.parquet(f"{out_dir}/{name}").agg(F.count(F.lit(1)).alias("rows")) \
-            .select(F.lit(name).alias("table_name"), "rows")
-        out = part if out is None else out.unionByName(part)
-    return out
+    with store.change() as change:
+        written = {name: change.replace(name, df) for name, df in plain.items()}
+        written["user_logs"] = change.replace("user_logs", logs, _by_quarter)
+    return row_counts(written)
+
+
+def _by_quarter(logs: DataFrame, path: str) -> None:
+    write_clustered(logs, path, "quarter", "visitor_uuid", "datetime")
 
 
 def partners(partner: DataFrame, cities: DataFrame, partner_type: str, city_name: str) -> DataFrame:
     """Id and chain of partners of ``partner_type`` in the city named ``city_name``."""
     city = cities.where(F.col("city_name") == city_name).select("city_id")
     return partner.where(F.col("type") == partner_type).join(city, "city_id", "left_semi") \
-        .select("id", "chain")
+        .select(F.col("id").alias("partner_id"), F.col("chain").alias("partner_name"))
 
 
 STATUS_IDS = [1, 2, 3, 4, 5, 6]
@@ -525,3 +500,19 @@ def restaurant_revenue(orders: DataFrame, lines: DataFrame, dishes: DataFrame) -
         F.sum("portions").cast("decimal(24,0)").alias("portions"),
         F.coalesce(F.sum(paid), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
         F.sum(F.when(F.col("price").isNull(), F.col("lines")).otherwise(0)).alias("unpriced_lines"))
+
+
+def payment_issues(orders: DataFrame, statuses: DataFrame, payments: DataFrame) -> DataFrame:
+    """Orders whose payments, cost and paid status disagree, each with the first ``issue`` that applies.
+
+    Orders known from their statuses alone are left out."""
+    paid = payments.groupBy("order_id").agg(F.sum("payment_sum").cast("decimal(24,2)").alias("total"))
+    marked = paid_orders(statuses).select(F.col("order_id").alias("_marked"))
+    known = orders.select("order_id", "final_cost", F.lit(True).alias("_known"))
+    total, cost = F.coalesce(F.col("total"), F.lit(0)).cast("decimal(24,2)"), F.col("final_cost")
+    issue = (F.when(F.col("_known").isNull(), "unknown_order")
+             .when(F.col("_marked").isNotNull() & F.col("total").isNull(), "payment_missing")
+             .when(F.col("_marked").isNull() & F.col("total").isNotNull(), "status_missing")
+             .when(F.col("total") < cost, "underpaid").when(F.col("total") > cost, "overpaid"))
+    return known.join(paid, "order_id", "full").join(marked, F.col("order_id") == F.col("_marked"), "left") \
+        .select("order_id", issue.alias("issue"), "final_cost", total.alias("paid_total")).where("issue is not null")

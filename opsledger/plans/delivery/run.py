@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsledger.plans.delivery import jobs
-from opsledger.session import run_dir
-from opsledger.sources import materialize, read_table
+from opsledger.session import job_dir, run_dir
+from opsledger.sources import TableStore, read_table
 
 PREFERENCES_AS_OF = dt.date(2024, 1, 1)
 SURNAMES = ["Novak", "Øvergaard", "García Márquez", "O'Hara"]
@@ -26,9 +26,9 @@ def _users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delivery_migrate_users(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Type the user table, publishing typed users and rejected rows."""
-    return jobs.migrate_users_job(spark, _t(spark, folder, "delivery_users"),
-                                  out_dir or run_dir(spark, "delivery_users_typed"))
+    """Type the user table, storing typed users and rejected rows."""
+    store = TableStore(spark, out_dir or job_dir(spark, "delivery_users_typed", folder))
+    return jobs.migrate_users_job(store, _t(spark, folder, "delivery_users"))
 
 
 def delivery_birthdays_on(spark: SparkSession, folder: str, city_id: int = 4,
@@ -140,13 +140,11 @@ def delivery_preferences(spark: SparkSession, folder: str, from_age: int = 20, t
 
 def delivery_preferences_by_age(spark: SparkSession, folder: str,
                                 as_of: dt.date = PREFERENCES_AS_OF,
-                                out_path: str | None = None) -> DataFrame:
-    """Refresh the stored daily preferences for the four age bands."""
-    path = out_path or run_dir(spark, "delivery_preferences_by_age")
-    materialize(jobs.preferences(_users(spark, folder), _t(spark, folder, "delivery_orders"),
-                                 _t(spark, folder, "order_lines"), _t(spark, folder, "dishes"),
-                                 as_of, jobs.AGE_BANDS), path)
-    return spark.read.parquet(path)
+                                out_dir: str | None = None) -> DataFrame:
+    """Recompute the stored daily preferences for the four age bands."""
+    store = TableStore(spark, out_dir or job_dir(spark, "delivery_preferences_by_age", folder))
+    return jobs.refresh_preferences(store, _users(spark, folder), _t(spark, folder, "delivery_orders"),
+                                    _t(spark, folder, "order_lines"), _t(spark, folder, "dishes"), as_of, rebuild=True)
 
 
 def delivery_quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,8 +194,8 @@ def delivery_daily_visitors_approx(spark: SparkSession, folder: str) -> DataFram
 def delivery_ingest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     names = ["delivery_users", "delivery_orders", "order_statuses", "order_lines", "dishes",
              "user_logs"]
-    return jobs.ingest(spark, {n: _t(spark, folder, n) for n in names},
-                       out_dir or run_dir(spark, "delivery_ingest"))
+    return jobs.ingest(TableStore(spark, out_dir or job_dir(spark, "delivery_ingest", folder)),
+                       {n: _t(spark, folder, n) for n in names})
 
 
 def delivery_status_funnel(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,3 +222,11 @@ def delivery_user_retention(spark: SparkSession, folder: str) -> DataFrame:
 def delivery_restaurant_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.restaurant_revenue(_t(spark, folder, "delivery_orders"), _t(spark, folder, "order_lines"),
                                    _t(spark, folder, "dishes"))
+
+
+def delivery_partners(spark: SparkSession, folder: str, partner_type: str = "Пекарня", city: str = "Владивосток") -> DataFrame:
+    return jobs.partners(_t(spark, folder, "delivery_partners"), _t(spark, folder, "cities"), partner_type, city)
+
+
+def delivery_payment_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.payment_issues(_t(spark, folder, "delivery_orders"), _t(spark, folder, "order_statuses"), _t(spark, folder, "payments"))

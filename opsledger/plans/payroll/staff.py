@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opsledger.functions.json import array_rows
-from opsledger.plans.payroll.jobs import HISTORY_SEED_DATE, rate_change_steps
+from opsledger.plans.payroll.jobs import HISTORY_SEED_DATE, index_rates, rate_change_steps
 from opsledger.sources.capture import write_rows
 from opsledger.sources.store import Change, TableStore
 
@@ -24,10 +24,11 @@ def read_rate_changes(requests: DataFrame) -> DataFrame:
     return array_rows(requests, "changes", "employee_id string, rate_change decimal(10,4)", "request_no")
 
 
-def begin_history(change: Change, seed_date: dt.date = HISTORY_SEED_DATE) -> None:
-    """Start the rate history with the present rate of every employee, dated ``seed_date``."""
-    change.append(HISTORY, change.read("employees").select(
-        F.col("id").alias("employee_id"), F.lit(1).alias("entry"), "rate", F.lit(seed_date).alias("from_date")))
+def _open_history(change: Change, seed_date: dt.date = HISTORY_SEED_DATE) -> None:
+    """Where there is no history yet, start it with the present rate of every employee."""
+    if HISTORY not in change.names():
+        change.append(HISTORY, change.read("employees").select(
+            F.col("id").alias("employee_id"), F.lit(1).alias("entry"), "rate", F.lit(seed_date).alias("from_date")))
 
 
 def _add_history(change: Change, events: DataFrame, as_of: dt.date) -> None:
@@ -46,13 +47,31 @@ def update_staff(store: TableStore, hires: DataFrame, requests: DataFrame, as_of
     :func:`read_rate_changes`. Every hire and every applied change adds a history entry dated
     ``as_of``, unchanged and null rates included. Employees and history are published together.
     """
+    change_rates(store, read_rate_changes(requests), as_of, hires)
+    return store.read(HISTORY)
+
+
+def change_rates(store: TableStore, changes: DataFrame, as_of: dt.date, hires: DataFrame | None = None) -> DataFrame:
+    """Apply percentage changes (``pos``, ``employee_id``, ``rate_change``) to employees in ``pos`` order,
+    after adding ``hires``; returns the employees. The history gets an entry for every step."""
     with store.change() as change:
-        if HISTORY not in store.names():
-            begin_history(change)
-        steps = rate_change_steps(change.read("employees").unionByName(hires), read_rate_changes(requests))
-        events = write_rows(change, "employees", "id", hires, steps.select("id", "seq", "rate"))
+        _open_history(change)
+        employees = change.read("employees")
+        hires = employees.limit(0) if hires is None else hires
+        steps = rate_change_steps(employees.unionByName(hires), changes)
+        _add_history(change, write_rows(change, "employees", "id", hires, steps.select("id", "seq", "rate")), as_of)
+        return change.read("employees")
+
+
+def raise_rates(store: TableStore, as_of: dt.date, pct: int = 2, bonus_points: int = 2) -> DataFrame:
+    """Raise all stored rates by :func:`index_rates`, with a history entry each; returns ``id`` and ``new_rate``."""
+    with store.change() as change:
+        _open_history(change)
+        employees = change.read("employees")
+        raised = index_rates(employees, pct, bonus_points).select("id", F.lit(1).alias("seq"), F.col("new_rate").alias("rate"))
+        events = write_rows(change, "employees", "id", employees.limit(0), raised)
         _add_history(change, events, as_of)
-    return store.read(HISTORY)
+    return events.select("id", F.col("rate").alias("new_rate"))
 
 
 def dated_pay(logs: DataFrame, employees: DataFrame, history: DataFrame, start: dt.date, end: dt.date) -> DataFrame:

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from opsledger.functions import exact_mean, rounded_ratio
+from opsledger.functions.json import quote_numbers
 from opsledger.operators import (closest_pair as pick_closest, duplicated_keys,
-                                 nearest_neighbours, points_in_polygons, rule_report, top_n,
-                                 uuid_from_key)
+                                 nearest_neighbours, points_in_polygons, row_counts, rule_report,
+                                 top_n, uuid_from_key)
+from opsledger.sources import TableStore
 
 # venue types in declaration order, with their display labels
 VENUE_TYPES = ["coffee_shop", "restaurant", "bar", "pizzeria"]
@@ -21,6 +23,12 @@ PIZZA_SECTION = "Пицца"
 GRID_LAT0, GRID_LON0, GRID_DLAT, GRID_DLON, GRID_SIZE = 55.55, 37.35, 0.074, 0.1, 5
 
 _SECTIONS = T.MapType(T.StringType(), T.StringType())
+_MENU = T.MapType(T.StringType(), _SECTIONS)
+
+
+def _menu(column: str) -> Column:
+    """A menu as sections of dishes with the text of their prices, exactly as given."""
+    return F.from_json(quote_numbers(F.col(column)), _MENU)
 
 
 def type_label(col: Column | str = "restaurant_type") -> Column:
@@ -108,20 +116,43 @@ def top_by_type(restaurant: DataFrame, sale: DataFrame, n: int = 3) -> DataFrame
         .orderBy(type_order(), F.col("rank"))
 
 
-def yoy_check(restaurant: DataFrame, sale: DataFrame, exclude_year: int = 2023) -> DataFrame:
-    """Yearly mean check per venue with the previous present year's mean and
-    the percentage change; ``exclude_year`` is dropped before comparing."""
-    yearly = _mean_check(sale, F.col("venue_name").alias("name"),
-                         F.year("date").alias("year")).where(F.col("year") != exclude_year)
+def yearly_checks(sale: DataFrame) -> DataFrame:
+    """Per venue and year: the sum of the daily checks and their number."""
+    return sale.groupBy(F.col("venue_name").alias("name"), F.year("date").alias("year")) \
+        .agg(F.sum("avg_check").cast("decimal(24,2)").alias("total"), F.count("avg_check").alias("days"))
+
+
+def yoy_check(restaurant: DataFrame, yearly: DataFrame, exclude_year: int = 2023) -> DataFrame:
+    """Yearly mean check per venue, from :func:`yearly_checks`, with the previous present
+    year's mean and the percentage change; ``exclude_year`` is dropped before comparing."""
+    means = yearly.where(F.col("year") != exclude_year) \
+        .select("name", "year", exact_mean("total", "days", 2, 2, 8).alias("avg_check"))
     prev = F.lag("avg_check").over(Window.partitionBy("name").orderBy("year"))
-    yearly = yearly.withColumn("previous_avg_check", prev)
+    means = means.withColumn("previous_avg_check", prev)
     change = rounded_ratio((F.col("avg_check") - F.col("previous_avg_check")) * 10000,
                            F.col("previous_avg_check") * 100, 6, 20)
-    return yearly.join(_venues(restaurant), "name").select(
+    return means.join(_venues(restaurant), "name").select(
         F.col("year").cast("int"), "name", "restaurant_type", type_label().alias("type_label"),
         "avg_check", "previous_avg_check", change.alias("change_pct"))
 
 
+def refresh_yoy(store: TableStore, reports: DataFrame, exclude_year: int = 2023, rebuild: bool = False) -> DataFrame:
+    """Replace the stored year-over-year table and return it.
+
+    ``reports`` are those of days not taken in yet: they are added to the stored sums, and no
+    earlier report is read again. With ``rebuild`` they are all reports, and the sums start anew.
+    """
+    venue = reports.select(F.col("cafe_name").alias("name"), F.col("type").alias("restaurant_type"))
+    yearly = yearly_checks(sales(reports))
+    with store.change() as change:
+        if not rebuild and "yearly_checks" in change.names():
+            venue = venue.unionByName(change.read("venues"))
+            yearly = yearly.unionByName(change.read("yearly_checks")).groupBy("name", "year") \
+                .agg(F.sum("total").cast("decimal(24,2)").alias("total"), F.sum("days").alias("days"))
+        venue, yearly = change.replace("venues", venue.distinct()), change.replace("yearly_checks", yearly)
+        return change.replace("yoy_check", yoy_check(venue, yearly, exclude_year))
+
+
 def manager_turnover(tenure: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` venues with the most distinct manager phones."""
     counts = tenure.groupBy(F.col("venue_name").alias("name")).agg(
@@ -133,8 +164,7 @@ def _section_dishes(restaurant: DataFrame, venue_type: str, section: str) -> Dat
     """(name, section map) of venues of ``venue_type`` whose menu has ``section``."""
     typed = restaurant.where((F.col("restaurant_type") == venue_type) & F.col("menu").isNotNull()) \
         .select("name", "menu").distinct()
-    return typed.select("name", F.from_json(
-        F.from_json("menu", _SECTIONS)[section], _SECTIONS).alias("dishes")) \
+    return typed.select("name", _menu("menu")[section].alias("dishes")) \
         .where(F.col("dishes").isNotNull() & (F.size("dishes") > 0))
 
 
@@ -162,9 +192,8 @@ def priciest_dish(restaurant: DataFrame, venue_type: str = "pizzeria",
 def menu_items(menus: DataFrame) -> DataFrame:
     """One row per venue, section and dish of every distinct menu."""
     sections = menus.select("cafe_name", "menu").distinct() \
-        .select("cafe_name", F.explode(F.from_json("menu", _SECTIONS)).alias("section", "body"))
-    return sections.select("cafe_name", "section",
-                           F.explode(F.from_json("body", _SECTIONS)).alias("dish", "price")) \
+        .select("cafe_name", F.explode(_menu("menu")).alias("section", "dishes"))
+    return sections.select("cafe_name", "section", F.explode("dishes").alias("dish", "price")) \
         .select("cafe_name", "section", "dish", F.col("price").cast(T.DecimalType(12, 2)))
 
 
@@ -232,46 +261,42 @@ def constraint_report(restaurant: DataFrame, manager: DataFrame, tenure: DataFra
     ])
 
 
-def reject_reports(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split distinct report rows into (accepted, rejected with reason)."""
+def judge_reports(reports: DataFrame) -> DataFrame:
+    """Distinct report rows with the ``reason`` for which each is rejected, or null."""
     rows = reports.distinct()
     conflicts = rows.where(F.col("avg_check").isNotNull()) \
         .groupBy("cafe_name", "report_date") \
         .agg(F.count_distinct("avg_check").alias("_checks")).where(F.col("_checks") > 1) \
         .select("cafe_name", "report_date", F.lit(True).alias("_conflict"))
-    flagged = rows.join(conflicts, ["cafe_name", "report_date"], "left")
-    reason = (F.when(~F.col("type").isin(VENUE_TYPES), "type_domain")
+    reason = (F.when(~F.coalesce(F.col("type").isin(VENUE_TYPES), F.lit(False)), "type_domain")
               .when(F.col("avg_check").isNull(), "check_missing")
               .when(F.col("manager_phone").isNull(), "manager_phone_missing")
               .when(F.col("_conflict"), "conflicting_checks"))
-    flagged = flagged.withColumn("reason", reason).drop("_conflict")
-    return (flagged.where(F.col("reason").isNull()).drop("reason"),
-            flagged.where(F.col("reason").isNotNull()))
-
-
-def load_normalise(spark: SparkSession, reports: DataFrame, menus: DataFrame,
-                   out_dir: str) -> DataFrame:
-    """Validate reports and write restaurants, managers, manager work dates,
-    daily sales and the rejected rows below ``out_dir``; UUID keys come from
-    the natural keys (venue name, manager phone). Returns row counts."""
-    accepted, rejected = reject_reports(reports)
-    parsed_menus = menus.withColumn("_parsed", F.from_json("menu", _SECTIONS)) \
-        .where(F.col("_parsed").isNotNull()).drop("_parsed")
-    rest = restaurants(accepted, parsed_menus).withColumn("restaurant_uuid", uuid_from_key("name"))
-    mgr = managers(accepted).withColumn("manager_uuid", uuid_from_key("phone"))
-    work = manager_tenure(accepted).select(
-        uuid_from_key("venue_name").alias("restaurant_uuid"),
-        uuid_from_key("manager_phone").alias("manager_uuid"), "start_date", "end_date")
-    sale = sales(accepted).select(uuid_from_key("venue_name").alias("restaurant_uuid"),
-                                  "date", "avg_check")
-    tables = {"restaurants": rest.select("restaurant_uuid", "name", "restaurant_type",
-                                         "latitude", "longitude", "menu"),
-              "managers": mgr.select("manager_uuid", "name", "phone"),
-              "manager_work_dates": work, "sales": sale, "rejected": rejected}
-    out = None
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-        part = spark.read.parquet(f"{out_dir}/{name}").agg(F.count(F.lit(1)).alias("rows")) \
-            .select(F.lit(name).alias("table_name"), "rows")
-        out = part if out is None else out.unionByName(part)
-    return out
+    return rows.join(conflicts, ["cafe_name", "report_date"], "left").withColumn("reason", reason).drop("_conflict")
+
+
+def load_normalise(store: TableStore, reports: DataFrame, menus: DataFrame) -> DataFrame:
+    """Validate reports and store restaurants, managers, manager work dates,
+    daily sales and the rejected rows, all or none.
+
+    Rows of an unknown venue type feed no other table; other rejected rows still tell of their
+    restaurant and manager, but their check is no sale. UUID keys come from the natural keys
+    (venue name; manager phone, or name where there is no phone). Returns row counts."""
+    with store.change() as change:
+        judged = change.replace("judged_reports", judge_reports(reports))
+        known = judged.where("reason is null or reason <> 'type_domain'")
+        parsed_menus = menus.withColumn("_parsed", F.from_json("menu", _SECTIONS)) \
+            .where(F.col("_parsed").isNotNull()).drop("_parsed")
+        manager = F.when(F.col("phone").isNull(), uuid_from_key("phone", "name")).otherwise(uuid_from_key("phone"))
+        tables = {
+            "restaurants": restaurants(known, parsed_menus).select(
+                uuid_from_key("name").alias("restaurant_uuid"), "name", "restaurant_type", "latitude", "longitude", "menu"),
+            "managers": managers(known).select(manager.alias("manager_uuid"), "name", "phone"),
+            "manager_work_dates": manager_tenure(known).select(
+                uuid_from_key("venue_name").alias("restaurant_uuid"),
+                F.when(F.col("manager_phone").isNotNull(), uuid_from_key("manager_phone")).alias("manager_uuid"), "start_date", "end_date"),
+            "sales": sales(judged.where("reason is null")).select(
+                uuid_from_key("venue_name").alias("restaurant_uuid"), "date", "avg_check"),
+            "rejected": judged.where("reason is not null"),
+        }
+        return row_counts({name: change.replace(name, df) for name, df in tables.items()})

@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from opsledger.plans.venues import jobs
-from opsledger.session import run_dir
-from opsledger.sources import materialize, read_table
+from opsledger.session import job_dir
+from opsledger.sources import TableStore, read_table
 
 
 def _reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,12 +43,10 @@ def venue_top_by_type(spark: SparkSession, folder: str, n: int = 3) -> DataFrame
 
 
 def venue_yoy_check(spark: SparkSession, folder: str, exclude_year: int = 2023,
-                    out_path: str | None = None) -> DataFrame:
-    """Refresh the stored year-over-year table and return it."""
-    path = out_path or run_dir(spark, "venue_yoy_check")
-    materialize(jobs.yoy_check(_restaurants(spark, folder), jobs.sales(_reports(spark, folder)),
-                               exclude_year), path)
-    return spark.read.parquet(path)
+                    out_dir: str | None = None) -> DataFrame:
+    """Recompute the stored year-over-year table and return it."""
+    store = TableStore(spark, out_dir or job_dir(spark, "venue_yoy_check", folder))
+    return jobs.refresh_yoy(store, _reports(spark, folder), exclude_year, rebuild=True)
 
 
 def venue_manager_turnover(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
@@ -90,6 +88,5 @@ def venue_constraint_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def venue_load_normalise(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    return jobs.load_normalise(spark, _reports(spark, folder),
-                               read_table(spark, folder, "venue_menus"),
-                               out_dir or run_dir(spark, "venue_load"))
+    store = TableStore(spark, out_dir or job_dir(spark, "venue_load", folder))
+    return jobs.load_normalise(store, _reports(spark, folder), read_table(spark, folder, "venue_menus"))

@@ -7,6 +7,7 @@ temporary folder themselves.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -72,6 +73,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/opsledger/{job}/{uuid.uuid4().hex}"
 
 
+def job_dir(spark: SparkSession, job: str, folder: str) -> str:
+    """The lasting folder of ``job`` over the tables of ``folder``: a later run finds what this one stored."""
+    return f"{shared_dir(spark)}/opsledger/{job}/{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` use the configured shared folder."""
     sc = spark.sparkContext

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
@@ -47,7 +47,13 @@ class TableStore:
         """Add the next log entry; fails if another writer has added it meanwhile."""
         state["version"] += 1
         entry = self.spark.createDataFrame([(json.dumps(state),)], "value string").coalesce(1)
-        entry.write.text(f"{self.path}/log/{state['version']:012d}")
+        path = f"{self.path}/log/{state['version']:012d}"
+        try:
+            entry.write.text(path)
+        except AnalysisException:
+            if not self.spark.read.text(path).isEmpty():
+                raise
+            entry.write.mode("append").text(path)       # a writer died before its entry was there
 
     def _read(self, state: dict, name: str) -> DataFrame:
         table = state["tables"][name]
@@ -80,14 +86,16 @@ class TableStore:
         yield change
         self._publish(change.state)
 
-    def reserve(self, sequence: str, batch: str, count: int, start: int = 1) -> int:
+    def reserve(self, sequence: str, batch: str, count: int, start: Callable[[], int] = lambda: 1) -> int:
         """First of ``count`` ids of ``sequence`` set aside for ``batch``.
 
-        The sequence begins at ``start`` and only its stored mark is read, never a table. The same
-        ``batch`` gets the same ids again, so a batch that failed after this can be repeated.
+        ``start`` is asked once, when the sequence begins; after that only the stored mark is read,
+        never a table. The same ``batch`` gets the same ids again, so one that failed can be repeated.
         """
         state = self._state()
-        marks = state["sequences"].setdefault(sequence, {"next": start, "batches": {}})
+        if sequence not in state["sequences"]:
+            state["sequences"][sequence] = {"next": start(), "batches": {}}
+        marks = state["sequences"][sequence]
         if batch not in marks["batches"]:
             marks["batches"][batch] = [marks["next"], count]
             marks["next"] += count
@@ -104,6 +112,10 @@ class Change:
     def __init__(self, store: TableStore):
         self._store, self.state = store, store._state()
 
+    def names(self) -> list[str]:
+        """Names of the stored tables and of those this change has begun."""
+        return sorted(self.state["tables"])
+
     def read(self, name: str) -> DataFrame:
         """Table ``name`` with everything this change has added so far."""
         return self._store._read(self.state, name)
@@ -115,13 +127,16 @@ class Change:
             rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in StructType.fromJson(old["schema"])])
         return self._write(name, rows, old["parts"] if old else [])
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Let table ``name`` consist of ``rows`` alone and return them as stored."""
-        return self._write(name, rows, [])
+    def replace(self, name: str, rows: DataFrame, save: Callable[[DataFrame, str], None] | None = None) -> DataFrame:
+        """Let table ``name`` consist of ``rows`` alone and return them as stored.
+
+        ``save`` writes them to a given path as Parquet in a layout of its own.
+        """
+        return self._write(name, rows, [], save)
 
-    def _write(self, name: str, rows: DataFrame, parts: list[str]) -> DataFrame:
+    def _write(self, name: str, rows: DataFrame, parts: list[str], save: Callable[[DataFrame, str], None] | None = None) -> DataFrame:
         path = f"{self._store.path}/parts/{uuid.uuid4().hex}/{name}"
-        rows.write.parquet(path)
+        save(rows, path) if save else rows.write.parquet(path)
         written = self._store.spark.read.parquet(path)
         schema = self.state["tables"][name]["schema"] if parts else written.schema.jsonValue()
         self.state["tables"][name] = {"schema": schema, "parts": [*parts, path]}

@@ -112,17 +112,20 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("datetime", T.TimestampNTZType()),
         T.StructField("log_date", T.DateType()),
     ]),
-    # lookup tables from which partner and city directories are derived
-    "supplier": T.StructType([
-        T.StructField("s_suppkey", T.LongType()),
-        T.StructField("s_name", T.StringType()),
-        T.StructField("s_nationkey", T.IntegerType()),
-        T.StructField("s_acctbal", T.DoubleType()),
+    "cities": T.StructType([
+        T.StructField("city_id", T.LongType()),
+        T.StructField("city_name", T.StringType()),
     ]),
-    "nation": T.StructType([
-        T.StructField("n_nationkey", T.IntegerType()),
-        T.StructField("n_name", T.StringType()),
-        T.StructField("n_regionkey", T.IntegerType()),
+    "delivery_partners": T.StructType([
+        T.StructField("id", T.LongType()),
+        T.StructField("chain", T.StringType()),
+        T.StructField("type", T.StringType()),
+        T.StructField("city_id", T.LongType()),
+    ]),
+    "payments": T.StructType([
+        T.StructField("payment_id", T.LongType()),
+        T.StructField("order_id", T.LongType()),
+        T.StructField("payment_sum", T.DecimalType(14, 2)),
     ]),
 }
 

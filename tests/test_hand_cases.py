@@ -9,9 +9,9 @@ from opsledger.functions import with_geodesic_distance
 from opsledger.operators import points_in_polygons
 from opsledger.plans.cars import jobs as cars
 from opsledger.plans.delivery import jobs as delivery
-from opsledger.plans.payroll import jobs as payroll
+from opsledger.plans.payroll import jobs as payroll, staff
 from opsledger.plans.venues import jobs as venues
-from opsledger.sources import SCHEMAS, read_snapshot
+from opsledger.sources import SCHEMAS, TableStore
 
 AS_OF = dt.date(2023, 10, 20)
 
@@ -38,10 +38,14 @@ def test_rate_changes_step_by_step(spark):
 
 
 def test_rate_changes_publish_table_and_history(spark, scratch):
-    emp = _employees(spark, [("a", "A", None, 1000)])
+    store = TableStore(spark, f"{scratch}/rates")
+    with store.change() as change:
+        change.append("employees", _employees(spark, [("a", "A", None, 1000)]))
     changes = spark.createDataFrame([(0, "a", 10), (1, "a", 10)], "pos long, employee_id string, rate_change int")
-    assert payroll.apply_rate_changes_job(spark, emp, changes, AS_OF, f"{scratch}/rates").first().rate == 1210
-    assert read_snapshot(spark, f"{scratch}/rates", "employee_rate_history").count() == 3
+    assert staff.change_rates(store, changes, AS_OF).first().rate == 1210
+    assert store.read("employee_rate_history").count() == 3
+    assert staff.raise_rates(store, AS_OF, 10).first().new_rate == 1331
+    assert [r.rate for r in store.read("employee_rate_history").orderBy("entry").collect()] == [1000, 1100, 1210, 1331]
 
 
 def test_events_of_an_empty_log(spark, scratch):
@@ -141,7 +145,7 @@ def test_yoy_skips_excluded_year(spark):
         [("v", dt.date(2020, 5, 1), Decimal("100.00")), ("v", dt.date(2022, 5, 1), Decimal("110.00")),
          ("v", dt.date(2023, 5, 1), Decimal("120.00"))], "venue_name string, date date, avg_check decimal(6,2)")
     got = sorted((r.year, r.previous_avg_check, r.change_pct)
-                 for r in venues.yoy_check(rest, sales, 2023).collect())
+                 for r in venues.yoy_check(rest, venues.yearly_checks(sales), 2023).collect())
     assert got == [(2020, None, None), (2022, Decimal("100.00"), Decimal("10.000000"))]
 
 
@@ -284,8 +288,9 @@ def test_validation_quarantines_rows_with_their_rule(spark, scratch):
     raw = spark.createDataFrame([(1, "Lada Vesta, red", 0), (1, "Lada Vesta, red", 0), (2, "Lada", 0), (3, "Lada Vesta, red", 0),
                                  (3, "Lada Vesta, blue", 200)], "id long, auto string, discount int")
     raw = raw.select("*", *[F.lit(v).alias(c) for c, v in good.items() if c not in raw.columns])
-    report = {tuple(r) for r in cars.raw_validation(spark, raw, f"{scratch}/quarantine").collect()}
+    store = TableStore(spark, scratch)
+    report = {tuple(r) for r in cars.raw_validation(store, raw).collect()}
     assert report == {(2, "auto_unparsed"), (3, "discount_range"), (3, "id_conflict")}
-    kept = {(r.id, r.auto, r.rule) for r in spark.read.parquet(f"{scratch}/quarantine").collect()}
+    kept = {(r.id, r.auto, r.rule) for r in store.read("quarantine").collect()}
     assert kept == {(2, "Lada", "auto_unparsed"), (3, "Lada Vesta, blue", "discount_range"),
                     (3, "Lada Vesta, red", "id_conflict"), (3, "Lada Vesta, blue", "id_conflict")}

@@ -7,11 +7,13 @@ from opsledger.plans.cars import run as cars
 from opsledger.plans.delivery import run as delivery
 from opsledger.plans.venues import run as venues
 from opsledger.functions import UUID_PATTERN
+from opsledger.sources import TableStore
 from tests.support import data_dir, rows_of
 
 
 def _tables(spark, out, names):
-    return {n: spark.read.parquet(f"{out}/{n}") for n in names}
+    store = TableStore(spark, out)
+    return {n: store.read(n) for n in names}
 
 
 def test_car_load_keys_and_rerun(spark, scratch):
@@ -36,20 +38,20 @@ def test_car_load_keys_and_rerun(spark, scratch):
 def test_venue_load_uuids_are_stable(spark, scratch):
     folder = data_dir("odd")
     venues.venue_load_normalise(spark, folder, scratch)
-    rest = spark.read.parquet(f"{scratch}/restaurants")
+    rest = TableStore(spark, scratch).read("restaurants")
     assert rest.where(~F.col("restaurant_uuid").rlike(UUID_PATTERN)).count() == 0
     before = rows_of(rest)
-    sales = spark.read.parquet(f"{scratch}/sales")
+    sales = TableStore(spark, scratch).read("sales")
     assert sales.join(rest, "restaurant_uuid", "left_anti").count() == 0
     assert sales.groupBy("restaurant_uuid", "date").count().where("count > 1").count() == 0
     venues.venue_load_normalise(spark, folder, scratch)
-    assert rows_of(spark.read.parquet(f"{scratch}/restaurants")) == before
+    assert rows_of(TableStore(spark, scratch).read("restaurants")) == before
 
 
 def test_ingest_rerun_replaces(spark, scratch):
     folder = data_dir("odd")
     first = rows_of(delivery.delivery_ingest(spark, folder, scratch))
     assert rows_of(delivery.delivery_ingest(spark, folder, scratch)) == first
-    logs = spark.read.parquet(f"{scratch}/user_logs")
+    logs = TableStore(spark, scratch).read("user_logs")
     assert logs.select("log_id").distinct().count() == logs.count()
     assert "quarter" in logs.columns

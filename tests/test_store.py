@@ -76,8 +76,15 @@ def test_second_writer_is_refused(spark, store):
     assert _rows(store.read("orders"))[-1] == (3, "other")
 
 
+def test_entry_left_empty_by_a_lost_writer_is_filled(spark, store):
+    os.makedirs(f"{store.path}/log/000000000002")
+    with store.change() as change:
+        change.append("payments", spark.createDataFrame([(1, "late")], SCHEMA))
+    assert _rows(store.read("payments")) == [(1, "late")]
+
+
 def test_reserved_ids_last(store):
-    assert store.reserve("order_id", "monday", 10, start=101) == 101
+    assert store.reserve("order_id", "monday", 10, start=lambda: 101) == 101
     assert store.reserve("order_id", "tuesday", 5) == 111
     assert store.reserve("order_id", "monday", 10) == 101        # the batch is repeated after a failure
     assert store.reserve("order_id", "wednesday", 1) == 116
