@@ -61,14 +61,20 @@ def colors(good: DataFrame) -> DataFrame:
     return parse_auto(good).select("color").distinct()
 
 
-def customers(raw: DataFrame, titles: list[str] = TITLES) -> DataFrame:
-    """Distinct (first_name, last_name, phone); a leading title is skipped and
+def customer_names(titles: list[str] = TITLES) -> tuple[Column, Column]:
+    """First and last name in ``person``: a leading title is skipped and
     trailing tokens such as suffixes are dropped."""
     titled = F.lower(split_token(F.col("person"), " ", 1)).isin(titles)
     first = F.when(titled, split_token(F.col("person"), " ", 2)).otherwise(
         split_token(F.col("person"), " ", 1))
     last = F.when(titled, split_token(F.col("person"), " ", 3)).otherwise(
         split_token(F.col("person"), " ", 2))
+    return first, last
+
+
+def customers(raw: DataFrame, titles: list[str] = TITLES) -> DataFrame:
+    """Distinct (first_name, last_name, phone), named as by :func:`customer_names`."""
+    first, last = customer_names(titles)
     return raw.select(first.alias("first_name"), last.alias("last_name"), "phone").distinct()
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,49 +17,47 @@ ORDERS, STATUSES, PAYMENTS = "delivery_orders", "order_statuses", "payments"
 TOTALS, PAID_ORDERS = "user_order_totals", "paid_orders"
 
 
-def _after_last(store: TableStore, table: str, id_col: str) -> Callable[[], int]:
-    """Where the ids of ``table`` go on; looked up only when its sequence begins."""
-    return lambda: 1 + ((store.read(table).agg(F.max(id_col)).first()[0] or 0) if table in store.names() else 0)
+def _number(change: Change, table: str, rows: DataFrame, order_cols: Sequence[str], id_col: str) -> DataFrame:
+    """``rows`` with the ids that follow those of ``table``, whose last one is looked up only the first time."""
+    first = change.next_ids(id_col, rows.count(), lambda: 1 + (
+        (change.read(table).agg(F.max(id_col)).first()[0] or 0) if table in change.names() else 0))
+    return assign_ids(rows, list(order_cols), id_col, first)
 
 
-def _numbered(batch: DataFrame, order_cols: Sequence[str], first: int, as_of: dt.datetime) -> DataFrame:
-    return assign_ids(batch, list(order_cols), "order_id", first).withColumn("order_dt", F.lit(as_of).cast("timestamp_ntz"))
+def _place(change: Change, batch: DataFrame, order_cols: Sequence[str], as_of: dt.datetime) -> DataFrame:
+    return change.append(ORDERS, _number(change, ORDERS, batch, order_cols, "order_id")
+                         .withColumn("order_dt", F.lit(as_of).cast("timestamp_ntz")))
 
 
-def _pay(change: Change, requests: DataFrame, first: int, as_of: dt.datetime) -> DataFrame:
+def _pay(change: Change, requests: DataFrame, as_of: dt.datetime) -> DataFrame:
     change.append(STATUSES, requests.select("order_id", F.lit(PAID).alias("status_id"), F.lit(as_of).cast("timestamp_ntz").alias("status_dt")))
-    return change.append(PAYMENTS, assign_ids(requests, ["order_id", "payment_sum"], "payment_id", first)
+    return change.append(PAYMENTS, _number(change, PAYMENTS, requests, ["order_id", "payment_sum"], "payment_id")
                          .select("payment_id", "order_id", F.col("payment_sum").cast("decimal(14,2)").alias("payment_sum")))
 
 
-def append_orders(store: TableStore, batch: DataFrame, order_cols: Sequence[str], as_of: dt.datetime, batch_id: str) -> DataFrame:
+def append_orders(store: TableStore, batch: DataFrame, order_cols: Sequence[str], as_of: dt.datetime) -> DataFrame:
     """Add the orders of ``batch`` with the next free ids, in ``order_cols`` order, dated ``as_of``; returns them.
 
-    A batch that failed can be repeated under its ``batch_id`` and gets the same ids.
+    A batch that failed can be repeated and gets the same ids.
     """
-    first = store.reserve("order_id", batch_id, batch.count(), _after_last(store, ORDERS, "order_id"))
     with store.change() as change:
-        return change.append(ORDERS, _numbered(batch, order_cols, first, as_of))
+        return _place(change, batch, order_cols, as_of)
 
 
-def add_payments(store: TableStore, requests: DataFrame, as_of: dt.datetime, batch_id: str) -> DataFrame:
+def add_payments(store: TableStore, requests: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Record a payment and a paid status per request (``order_id``, ``payment_sum``), both or neither; returns the payments."""
-    first = store.reserve("payment_id", batch_id, requests.count(), _after_last(store, PAYMENTS, "payment_id"))
     with store.change() as change:
-        return _pay(change, requests, first, as_of)
+        return _pay(change, requests, as_of)
 
 
-def take_orders(store: TableStore, batch: DataFrame, order_cols: Sequence[str], as_of: dt.datetime, batch_id: str) -> DataFrame:
+def take_orders(store: TableStore, batch: DataFrame, order_cols: Sequence[str], as_of: dt.datetime) -> DataFrame:
     """Add the orders of ``batch``, each paid in full, and report every city from old and new rows together.
 
     Orders, statuses and payments are published in one step.
     """
-    count = batch.count()
-    order = store.reserve("order_id", batch_id, count, _after_last(store, ORDERS, "order_id"))
-    payment = store.reserve("payment_id", batch_id, count, _after_last(store, PAYMENTS, "payment_id"))
     with store.change() as change:
-        placed = change.append(ORDERS, _numbered(batch, order_cols, order, as_of))
-        _pay(change, placed.select("order_id", F.col("final_cost").alias("payment_sum")), payment, as_of)
+        placed = _place(change, batch, order_cols, as_of)
+        _pay(change, placed.select("order_id", F.col("final_cost").alias("payment_sum")), as_of)
     return city_report(store.read(ORDERS), store.read(STATUSES))
 
 

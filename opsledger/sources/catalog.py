@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from opsledger.sources.tables import SCHEMAS, read_table
@@ -34,3 +34,13 @@ def reset(spark: SparkSession, names: Iterable[str]) -> None:
     the catalog entry only points at them)."""
     for name in names:
         spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+
+
+def save_bucketed(df: DataFrame, name: str, key: str, buckets: int, path: str) -> DataFrame:
+    """Store ``df`` at ``path`` as table ``name``, in ``buckets`` sorted buckets by ``key``, and return the table.
+
+    A lookup by ``key`` then reads one bucket, and tables with equally many buckets join on it
+    without a shuffle. Rows are gathered per bucket first, so there is one file for each.
+    """
+    df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).mode("overwrite").option("path", path).saveAsTable(name)
+    return df.sparkSession.table(name)

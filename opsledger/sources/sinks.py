@@ -1,55 +1,34 @@
-"""Table sinks: overwrite, append, versioned snapshots and clustered layouts.
-
-Parquet has no in-place UPDATE and no multi-table transaction, so a job that
-changes several tables writes all of them into a new version folder and
-publishes it by adding its name to ``_COMMITTED`` last; readers only see the
-version published last.
-"""
+"""Table layouts: clustered files, and updates that rewrite only the partitions they touch."""
 
 from __future__ import annotations
 
-import time
-import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-COMMIT_MARKER = "_COMMITTED"
-_PUBLISHED = "version string, at long"
-
+from opsledger.operators.relational import update_by_key
 
-def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Store ``df`` at ``path``, replacing what a previous refresh wrote."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+BUCKET = "bucket"
 
 
-def append(df: DataFrame, path: str) -> None:
-    """Append rows to the table at ``path``."""
-    df.write.mode("append").parquet(path)
+def write_partitioned(df: DataFrame, path: str, key: str, buckets: int) -> None:
+    """Store ``df`` at ``path`` in ``buckets`` partitions by a hash of ``key``, for :func:`update_partitions`."""
+    df.withColumn(BUCKET, F.pmod(F.hash(key), F.lit(buckets))).repartition(BUCKET).write.partitionBy(BUCKET).parquet(path)
 
 
-def write_snapshot(spark: SparkSession, tables: Mapping[str, DataFrame], path: str) -> None:
-    """Write several tables as one new version of the snapshot at ``path``.
+def update_partitions(spark: SparkSession, path: str, changes: DataFrame, key: str, columns: Sequence[str], buckets: int) -> int:
+    """Keyed update of the table that :func:`write_partitioned` stored at ``path``.
 
-    The version is published last, so either every table lands or
-    :func:`read_snapshot` goes on reading the previous version, whose files stay.
+    Only partitions that hold a key of ``changes`` are read and rewritten; the files of all others
+    stay as they are. ``changes`` has at most one row per key. Returns the number of partitions touched.
     """
-    version = uuid.uuid4().hex
-    for name, df in tables.items():
-        df.write.parquet(f"{path}/{version}/{name}")
-    spark.createDataFrame([(version, time.time_ns())], _PUBLISHED).coalesce(1) \
-        .write.mode("append").json(f"{path}/{COMMIT_MARKER}")
-
-
-def read_snapshot(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read table ``name`` of the version of a snapshot published last."""
-    published = spark.read.schema(_PUBLISHED).json(f"{path}/{COMMIT_MARKER}")
-    version = published.agg(F.max_by("version", "at")).first()[0]
-    return spark.read.parquet(f"{path}/{version}/{name}")
+    touched = [r[0] for r in changes.select(F.pmod(F.hash(key), F.lit(buckets))).distinct().collect()]      # at most one per partition
+    if touched:
+        old = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
+        update_by_key(old, changes, [key], columns).repartition(BUCKET).write.partitionBy(BUCKET) \
+            .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+    return len(touched)
 
 
 def write_clustered(df: DataFrame, path: str, partition_col: str, cluster_col: str,

@@ -86,25 +86,6 @@ class TableStore:
         yield change
         self._publish(change.state)
 
-    def reserve(self, sequence: str, batch: str, count: int, start: Callable[[], int] = lambda: 1) -> int:
-        """First of ``count`` ids of ``sequence`` set aside for ``batch``.
-
-        ``start`` is asked once, when the sequence begins; after that only the stored mark is read,
-        never a table. The same ``batch`` gets the same ids again, so one that failed can be repeated.
-        """
-        state = self._state()
-        if sequence not in state["sequences"]:
-            state["sequences"][sequence] = {"next": start(), "batches": {}}
-        marks = state["sequences"][sequence]
-        if batch not in marks["batches"]:
-            marks["batches"][batch] = [marks["next"], count]
-            marks["next"] += count
-            self._publish(state)
-        first, size = marks["batches"][batch]
-        if size != count:
-            raise ValueError(f"batch {batch} has reserved {size} ids of {sequence}, not {count}")
-        return first
-
 
 class Change:
     """Parts written but not yet published. Reads see them together with the stored rows."""
@@ -134,6 +115,17 @@ class Change:
         """
         return self._write(name, rows, [], save)
 
+    def next_ids(self, sequence: str, count: int, start: Callable[[], int] = lambda: 1) -> int:
+        """First of the next ``count`` ids of ``sequence``.
+
+        ``start`` is asked once, when the sequence begins; after that only the stored mark is read,
+        never a table. The mark is published with the rows, so a batch that failed gets the same ids again.
+        """
+        marks = self.state["sequences"]
+        first = marks[sequence] if sequence in marks else start()
+        marks[sequence] = first + count
+        return first
+
     def _write(self, name: str, rows: DataFrame, parts: list[str], save: Callable[[DataFrame, str], None] | None = None) -> DataFrame:
         path = f"{self._store.path}/parts/{uuid.uuid4().hex}/{name}"
         save(rows, path) if save else rows.write.parquet(path)

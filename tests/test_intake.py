@@ -35,11 +35,11 @@ def store(spark, scratch):
 
 def test_orders_and_payments_join_their_tables(spark, store):
     batch = _orders(spark, (9, 4, "a", 7), (8, 3, "c", 5)).withColumnRenamed("order_id", "old_id")
-    report = intake.take_orders(store, batch, ["old_id"], NOW, "first")
+    report = intake.take_orders(store, batch, ["old_id"], NOW)
     assert [tuple(r) for r in report.collect()] == [(1, 4, 1, 22, NOW)]
     assert {(r.order_id, r.user_id) for r in store.read("delivery_orders").collect()} == {(1, "a"), (5, "b"), (6, "c"), (7, "a")}
     assert {(r.payment_id, r.order_id, int(r.payment_sum)) for r in store.read("payments").collect()} == {(1, 6, 5), (2, 7, 7)}
-    more = intake.append_orders(store, batch.limit(1), ["old_id"], NOW, "second")
+    more = intake.append_orders(store, batch.limit(1), ["old_id"], NOW)
     assert more.first().order_id == 8
 
 
@@ -47,9 +47,9 @@ def test_statuses_and_payments_land_together(spark, store):
     before = store.read("order_statuses").count()
     requests = spark.createDataFrame([(5, "20"), (1, "not a sum")], "order_id long, payment_sum string")
     with pytest.raises(Exception, match="not a sum"):
-        intake.add_payments(store, requests, NOW, "bad")
+        intake.add_payments(store, requests, NOW)
     assert store.read("order_statuses").count() == before and "payments" not in store.names()
-    again = intake.add_payments(store, requests.withColumn("payment_sum", F.lit("20")), NOW, "bad")
+    again = intake.add_payments(store, requests.withColumn("payment_sum", F.lit("20")), NOW)
     assert sorted(r.payment_id for r in again.collect()) == [1, 2]
     assert store.read("order_statuses").count() == before + 2
 

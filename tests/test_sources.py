@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from opsledger.functions.sql import register_sql_functions
 from opsledger.operators import except_distinct, union_distinct, update_where
 from opsledger.plans.delivery import jobs as delivery
-from opsledger.sources import (SCHEMAS, create_tables, load_csv, read_snapshot, read_table,
-                               register_views, reset, write_snapshot)
-from tests.support import data_dir
+from opsledger.sources import (SCHEMAS, create_tables, load_csv, read_table, register_views, reset,
+                               save_bucketed, update_partitions, write_partitioned)
+from tests.support import data_dir, rows_of
 
 
 def test_csv_round_trip(spark, scratch):
@@ -52,17 +52,32 @@ def test_create_and_reset_tables(spark, scratch):
     assert not spark.catalog.tableExists("ops_sales")
 
 
-def test_snapshot_needs_its_marker(spark, scratch):
-    write_snapshot(spark, {"a": spark.range(3)}, f"{scratch}/ok")
-    assert read_snapshot(spark, f"{scratch}/ok", "a").count() == 3
-    with pytest.raises(Exception):      # the second table can't be written
-        write_snapshot(spark, {"a": spark.range(5), "b": spark.range(1).selectExpr("raise_error('stop') AS x")}, f"{scratch}/ok")
-    assert read_snapshot(spark, f"{scratch}/ok", "a").count() == 3
-    write_snapshot(spark, {"a": spark.range(7)}, f"{scratch}/ok")
-    assert read_snapshot(spark, f"{scratch}/ok", "a").count() == 7
-    spark.range(3).write.parquet(f"{scratch}/torn/a")
-    with pytest.raises(Exception):
-        read_snapshot(spark, f"{scratch}/torn", "a")
+def test_update_rewrites_only_touched_partitions(spark, scratch):
+    path = f"{scratch}/employees"
+    write_partitioned(read_table(spark, data_dir("0.01"), "employees").select("id", "name", "rate"), path, "id", 8)
+    before = {r.id: r.rate for r in spark.read.parquet(path).collect()}
+    one = min(before)
+    old = set(glob.glob(f"{path}/bucket=*/*.parquet"))
+    assert update_partitions(spark, path, spark.createDataFrame([(one, 777)], "id string, rate int"), "id", ["rate"], 8) == 1
+    assert {r.id: r.rate for r in spark.read.parquet(path).collect()} == before | {one: 777}
+    gone = old - set(glob.glob(f"{path}/bucket=*/*.parquet"))
+    assert len({os.path.dirname(f) for f in gone}) == 1 and len(old) > 4
+
+
+def test_bucketed_tables_prune_and_join_in_place(spark, scratch):
+    orders = save_bucketed(read_table(spark, data_dir("0.01"), "delivery_orders"), "bucketed_orders", "order_id", 8, f"{scratch}/orders")
+    statuses = save_bucketed(read_table(spark, data_dir("0.01"), "order_statuses"), "bucketed_statuses", "order_id", 8, f"{scratch}/statuses")
+
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")       # the plan then names the buckets
+    assert "SelectedBucketsCount: 1 out of 8" in plan(statuses.where(F.col("order_id") == 7))
+    spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")
+    current = delivery.current_status_highest(orders.hint("merge"), statuses)
+    assert "SortMergeJoin" in plan(current) and "Exchange" not in plan(current)
+    raw = [read_table(spark, data_dir("0.01"), n) for n in ("delivery_orders", "order_statuses")]
+    assert rows_of(current) == rows_of(delivery.current_status_highest(*raw))
+    reset(spark, ["bucketed_orders", "bucketed_statuses"])
 
 
 def test_quarterly_log_layout_prunes_partitions(spark, scratch):

@@ -83,10 +83,13 @@ def test_entry_left_empty_by_a_lost_writer_is_filled(spark, store):
     assert _rows(store.read("payments")) == [(1, "late")]
 
 
-def test_reserved_ids_last(store):
-    assert store.reserve("order_id", "monday", 10, start=lambda: 101) == 101
-    assert store.reserve("order_id", "tuesday", 5) == 111
-    assert store.reserve("order_id", "monday", 10) == 101        # the batch is repeated after a failure
-    assert store.reserve("order_id", "wednesday", 1) == 116
-    with pytest.raises(ValueError, match="monday"):
-        store.reserve("order_id", "monday", 11)
+def test_ids_follow_the_stored_mark(spark, store):
+    with store.change() as change:
+        assert change.next_ids("order_id", 10, lambda: 101) == 101
+        assert change.next_ids("order_id", 5) == 111
+    with pytest.raises(RuntimeError):
+        with store.change() as change:
+            assert change.next_ids("order_id", 3) == 116
+            raise RuntimeError
+    with store.change() as change:
+        assert change.next_ids("order_id", 3) == 116        # the batch is repeated after its failure
