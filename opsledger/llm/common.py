@@ -32,6 +32,5 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 def word_count(text: Column) -> Column:
     """Number of words between ASCII white space; null and blank texts have none."""
-    parts = F.size(F.split(text, SPACES))
-    edges = text.rlike(f"^{SPACES}").cast("int") + text.rlike(f"{SPACES}\\z").cast("int")
-    return F.when(F.coalesce(F.length(text), F.lit(0)) == 0, 0).otherwise(parts - edges).cast("long")
+    inner = F.btrim(text, F.lit(" \t\n\x0b\f\r"))      # trimmed first: a pattern tied to the end would try every space
+    return F.when(F.coalesce(F.length(inner), F.lit(0)) == 0, 0).otherwise(F.size(F.split(inner, SPACES))).cast("long")

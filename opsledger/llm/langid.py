@@ -24,10 +24,31 @@ from opsledger.llm.common import checkpointed, short_batches
 
 TEMPER = 0.25           # neighbouring words repeat each other's evidence, so each counts for less
 
-_HIDDEN = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.IGNORECASE | re.DOTALL)
+_HIDDEN = re.compile(r"<(script\b|style\b|!--)", re.IGNORECASE)
+_ENDS = {"script": re.compile(r"</script\s*>", re.IGNORECASE), "style": re.compile(r"</style\s*>", re.IGNORECASE), "!--": re.compile("-->")}
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+def visible_text(page: str) -> str:
+    """Text outside tags, comments, scripts and style sheets; one that never ends hides its tag alone.
+
+    Every end is looked for once past the point where it is missing, so the time is linear.
+    """
+    out, at, missing = [], 0, set()
+    while (start := page.find("<", at)) >= 0:
+        out.append(page[at:start])
+        hidden = _HIDDEN.match(page, start)
+        end = None
+        if hidden and (kind := hidden[1].lower()) not in missing:
+            end = _ENDS[kind].search(page, hidden.end())
+            if end is None:
+                missing.add(kind)
+        at = end.end() if end else page.find(">", start) + 1
+        if not at:
+            return " ".join([*out, page[start:]])
+    return " ".join([*out, page[at:]])
+
+
 @dataclass(frozen=True)
 class WordModel:
     """Log likelihood of common words in each language; the last row stands for all others."""
@@ -45,7 +66,7 @@ class WordModel:
         def scores(pages: pa.Array) -> pa.Array:
             out = []
             for p in pages:
-                text = html.unescape(_HIDDEN.sub(" ", p.as_py() or "")).lower()
+                text = html.unescape(visible_text(p.as_py() or "")).lower()
                 found = [words.get(w, rest) for w in _WORD.findall(text)]
                 out.append((TEMPER * logs[found].sum(axis=0)).tolist())
             return pa.array(out, pa.list_(pa.float64()))

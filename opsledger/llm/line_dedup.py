@@ -3,7 +3,8 @@
 A line is boilerplate on a site if it stands on more than a given share of the site's
 pages: menus, footers, licence notes. The same line stays on sites where it is rare.
 A long line is a whole passage, which hardly repeats by chance, so a far smaller share
-is enough for it. Everything here is DataFrame expressions.
+is enough for it; it stays on one page, as it may be the text of an article that others copy.
+Everything here is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -23,7 +24,9 @@ def _line_hash(line: Column) -> Column:
 def site_boilerplate(docs: DataFrame, host_col: str = "source", text_col: str = "text",
                      ratio: float = 0.05, min_pages: int = 5,
                      long_ratio: float = 0.0001, long_min_pages: int = 3) -> DataFrame:
-    """``(host, boilerplate)``: hashes of the lines on over ``ratio`` of a host's pages.
+    """``(host, boilerplate)``: the lines on over ``ratio`` of a host's pages, by hash.
+
+    The map's value is the hash of the text that keeps a long line, and zero for other lines.
 
     A page counts once for a line however often it holds it. Lines on fewer than
     ``min_pages`` pages never qualify, so tiny sites keep their text. Lines of over
@@ -36,18 +39,19 @@ def site_boilerplate(docs: DataFrame, host_col: str = "source", text_col: str =
     is_long = lambda x: (F.length(x) > 2 * LONG_WORDS) & (word_count(F.trim(x)) > LONG_WORDS)
     hashed = F.transform(lines, lambda x: F.struct(_line_hash(x).alias("line"), is_long(x).alias("long")))
     counts = (docs.select(F.col(host_col).alias("host"), F.xxhash64(text_col).alias("page"), F.explode(F.array_distinct(hashed)).alias("l"))
-              .groupBy("host", "l.line", "l.long").agg(F.count("*").alias("n"), (F.min("page") < F.max("page")).alias("differ"))
+              .groupBy("host", "l.line", "l.long").agg(F.count("*").alias("n"), F.min("page").alias("keeper"), (F.min("page") < F.max("page")).alias("differ"))
               .where((F.col("n") >= min_pages) | F.col("long") & F.col("differ") & (F.col("n") >= long_min_pages)))
     common = counts.alias("c").join(pages.alias("p"), F.col("c.host").eqNullSafe(F.col("p.host"))) \
         .where((F.col("n") >= min_pages) & (F.col("n") > ratio * F.col("pages"))
                | F.col("long") & F.col("differ") & (F.col("n") >= long_min_pages) & (F.col("n") > long_ratio * F.col("pages")))
-    return common.groupBy("c.host").agg(F.collect_set("line").alias("boilerplate"))
+    return common.groupBy("c.host", "line").agg(F.max(F.when(F.col("long"), F.col("keeper")).otherwise(0)).alias("keeper")) \
+        .groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("line", "keeper"))).alias("boilerplate"))
 
 
 def drop_boilerplate_lines(docs: DataFrame, host_col: str = "source", text_col: str = "text",
                            ratio: float = 0.05, min_pages: int = 5,
                            long_ratio: float = 0.0001, long_min_pages: int = 3) -> DataFrame:
-    """``docs`` without the lines that exceed the boilerplate ratio on their host.
+    """``docs`` without the lines that exceed the boilerplate ratio on their host. Of long lines one page keeps its own.
 
     Adds ``n_lines`` and ``n_dropped``, in place of columns of these names. Other lines, blank ones among them, keep their
     order and bytes; every row stays, also one that loses all lines. Rows without a host
@@ -58,7 +62,7 @@ def drop_boilerplate_lines(docs: DataFrame, host_col: str = "source", text_col:
         .select(F.col("host").alias("__host"), F.col("boilerplate").alias("__boilerplate"))
     lines = F.split(F.col(text_col), "\n")
     kept = F.when(F.col("__boilerplate").isNull(), lines).otherwise(
-        F.filter(lines, lambda x: (F.trim(x) == "") | ~F.array_contains(F.col("__boilerplate"), _line_hash(x))))
+        F.filter(lines, lambda x: (F.trim(x) == "") | F.coalesce(F.try_element_at("__boilerplate", _line_hash(x)) == F.xxhash64(text_col), F.lit(True))))
     joined = docs.join(site, F.col(host_col).eqNullSafe(F.col("__host")), "left").withColumn("__kept", kept)
     before = F.coalesce(F.size(lines), F.lit(0))
     after = F.coalesce(F.size("__kept"), F.lit(0))

@@ -2,8 +2,9 @@
 
 The probability of a word is that of its class given the words before it, times that of
 the word within its class. Frequent words are classes of their own, all others are
-classed by their ending. A class is predicted by a softmax over hashed features: the
-classes one to four words back (skips) and the last two together (an n-gram).
+classed by their ending. A class is predicted in two steps, first its group and then the class
+among the group's members, each by a softmax over hashed features: the classes one to four
+words back (skips) and the last two together (an n-gram).
 
 Tasks step down the gradient over every word of their own documents and the weights are averaged over
 tasks after each pass. Word counts cover the whole training text; the most frequent
@@ -31,6 +32,8 @@ HEAD = 100_000          # words whose counts every task holds
 OWN_CLASS = 64          # most frequent words, each a class
 ENDINGS = 63            # most frequent endings of the others; one more class takes the rest
 CLASSES = OWN_CLASS + ENDINGS + 1
+MEMBERS = 12            # classes of one group
+GROUPS = -(-CLASSES // MEMBERS)
 SKIPS = 4
 NGRAM_ROWS = 4096
 ROWS = SKIPS * (CLASSES + 1) + NGRAM_ROWS
@@ -99,44 +102,53 @@ def _histories(classes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return line[real], np.stack([*[b + k * (CLASSES + 1) for k, b in enumerate(back)], ngram], axis=1)
 
 
-def _logits(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Unnormalised log probabilities of all classes, the largest of each row at zero."""
-    logits = weights[features[:, 0]]
-    for k in range(1, features.shape[1]):
-        logits += weights[features[:, k]]
+def _views(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of the groups by feature, and of their members by feature and group."""
+    return weights[:ROWS * GROUPS].reshape(ROWS, GROUPS), weights[ROWS * GROUPS:].reshape(ROWS * GROUPS, MEMBERS)
+
+
+def _logits(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Unnormalised log probabilities of all choices, the largest of each row at zero."""
+    logits = weights[rows[:, 0]]
+    for k in range(1, rows.shape[1]):
+        logits += weights[rows[:, k]]
     logits += bias
     logits -= logits.max(axis=1, keepdims=True)
     return logits
 
 
-def _softmax(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
-    p = np.exp(_logits(weights, bias, features))
-    p /= p.sum(axis=1, keepdims=True)
-    return p
+def _choices(model: SimpleNamespace, weights: np.ndarray, classes: np.ndarray, features: np.ndarray) -> Iterator[tuple]:
+    """Both steps towards the classes: weights, their rows, the bias and the wanted choice."""
+    group, member = classes // MEMBERS, classes % MEMBERS
+    tops, inner = _views(weights)
+    yield tops, features, model.group_bias, group
+    yield inner, features * GROUPS + group[:, None], model.member_bias[group], member
 
 
 def _class_logs(model: SimpleNamespace, classes: np.ndarray, features: np.ndarray) -> np.ndarray:
     """Log probability of each word's class after its history."""
-    out = np.empty(len(classes))
+    out = np.zeros(len(classes))
     for at in range(0, len(classes), BATCH):
-        logits = _logits(model.weights, model.bias, features[at:at + BATCH])
-        own = logits[np.arange(len(logits)), classes[at:at + BATCH]]
-        out[at:at + BATCH] = own - np.log(np.exp(logits, out=logits).sum(axis=1))
+        for weights, rows, bias, wanted in _choices(model, model.weights, classes[at:at + BATCH], features[at:at + BATCH]):
+            logits = _logits(weights, bias, rows)
+            own = logits[np.arange(len(logits)), wanted]
+            out[at:at + BATCH] += own - np.log(np.exp(logits, out=logits).sum(axis=1))
     return out
 
 
-def _descend(weights: np.ndarray, bias: np.ndarray, classes: np.ndarray, features: np.ndarray) -> None:
+def _descend(model: SimpleNamespace, all_weights: np.ndarray, classes: np.ndarray, features: np.ndarray) -> None:
     """One gradient step per feature row and batch, in place."""
     for at in range(0, len(classes), BATCH):
-        wanted, rows = classes[at:at + BATCH], features[at:at + BATCH]
-        error = _softmax(weights, bias, rows)
-        error[np.arange(len(wanted)), wanted] -= 1
-        for column in rows.T:
-            order = np.argsort(column, kind="stable")
-            first = np.flatnonzero(np.diff(column[order], prepend=-1))
-            size = np.diff(first, append=len(order))
-            # the mean error of a rare feature is uncertain, so it moves the weights less
-            weights[column[order[first]]] -= RATE * np.add.reduceat(error[order], first, axis=0) / (size + 4)[:, None].astype(np.float32)
+        for weights, rows, bias, wanted in _choices(model, all_weights, classes[at:at + BATCH], features[at:at + BATCH]):
+            error = np.exp(_logits(weights, bias, rows))
+            error /= error.sum(axis=1, keepdims=True)
+            error[np.arange(len(wanted)), wanted] -= 1
+            for column in rows.T:
+                order = np.argsort(column.astype(np.uint16), kind="stable")     # short numbers sort in linear time
+                first = np.flatnonzero(np.diff(column[order], prepend=-1))
+                size = np.diff(first, append=len(order))
+                # the mean error of a rare feature is uncertain, so it moves the weights less
+                weights[column[order[first]]] -= RATE * np.add.reduceat(error[order], first, axis=0) / (size + 4)[:, None].astype(np.float32)
 
 
 def _averaged(texts: DataFrame, model: SimpleNamespace) -> np.ndarray:
@@ -155,7 +167,7 @@ def _averaged(texts: DataFrame, model: SimpleNamespace) -> np.ndarray:
             lines = [known.class_of[np.fromiter(map(codes.__getitem__, w := _words(t.as_py())), np.int64, len(w))] for t in batch.column(0)]
             if lines:
                 classes, features = _histories(lines)
-                _descend(weights, known.bias, classes, features)
+                _descend(known, weights, classes, features)
                 seen, task = seen + len(classes), task or len(classes)
         if seen:
             yield pa.RecordBatch.from_pydict({
@@ -198,11 +210,11 @@ class LanguageModel:
         rare = scored.select("__row", F.explode("__s.rare").alias("w")).select("__row", "w.word", "w.n")
         known = F.coalesce(F.col("c.n"), F.lit(0))
         sums = rare.alias("r").join(self.counts.alias("c"), "word", "left").groupBy("__row").agg(
-            F.sum(F.col("r.n") * F.log10(known + 0.5)).alias("logs"), F.sum(F.when(known > 0, F.col("r.n")).otherwise(0)).alias("known"))
-        logs = F.coalesce("logs", F.lit(0.0))
+            F.sum(F.col("r.n") * F.log10(known + 0.5)).alias("__logs"), F.sum(F.when(known > 0, F.col("r.n")).otherwise(0)).alias("__known"))
+        logs = F.coalesce("__logs", F.lit(0.0))
         return scored.join(sums, "__row", "left").select(
             *[c for c in scored.columns if c not in ("__s", "__row")], F.col("__s.n_tokens").alias("n_tokens"),
-            (F.col("__s.n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
+            (F.col("__s.n_known") + F.coalesce("__known", F.lit(0))).alias("n_known"),
             (F.col("__s.base") + logs).alias("base_score"), (F.col("__s.score") + logs).alias("score"))
 
     def _frequent(self, text: Column) -> Column:
@@ -270,8 +282,14 @@ def train_language_model(docs: DataFrame, text_col: str = "text") -> LanguageMod
     logs = np.concatenate([np.log10(np.array([r["n"] for r in head], float) + 0.5), np.zeros(CLASSES)])
     within = logs - spread[codes]
     within[:min(OWN_CLASS, len(head))] = 0.0
+    members = np.full(GROUPS * MEMBERS, 1e-9)
+    members[:CLASSES] = mass / mass.sum()
+    members = members.reshape(GROUPS, MEMBERS)
+    groups = members.sum(axis=1)
     model = SimpleNamespace(head={r["word"]: i for i, r in enumerate(head)}, endings=class_of_ending, class_of=codes, log_count=logs,
-                            log_within=within, bias=np.log(mass / mass.sum()).astype(np.float32), weights=np.zeros((ROWS, CLASSES), np.float32))
+                            log_within=within, group_bias=np.log(groups).astype(np.float32),
+                            member_bias=np.log(members / groups[:, None]).astype(np.float32),
+                            weights=np.zeros(ROWS * GROUPS * (1 + MEMBERS), np.float32))
     for _ in range(PASSES):
         model.weights = _averaged(texts, model)
     return LanguageModel(counts.select("word", "n"), total["tokens"] or 0, total["words"], model)

@@ -2,8 +2,9 @@
 
 Patterns find e-mail addresses, IPv4 addresses, card and phone numbers in their usual
 form. The conditional random field then labels every word with a digit or an at sign.
-Besides its neighbours, a word is tied to earlier words with the same letters and digits,
-however far away, and message passing over these ties makes a document's labels
+Besides its neighbours, a word is tied to all words with the same letters and digits, or
+the same last digits, however far away. They share one node, so that evidence doesn't fade from
+one repeat to the next, and message passing over these ties makes a document's labels
 consistent: a phone number given once in full is also found where it stands without its
 country code. What the patterns found is fixed evidence.
 """
@@ -25,7 +26,8 @@ LABELS = len(KINDS) + 1            # the last means none of them
 NONE = len(KINDS)
 SURE = 0.8                         # probability from which a word is added
 ROUNDS = 10                        # of message passing
-CONSISTENCY = 3.0                  # log odds for equal labels at both ends of a distant tie
+CONSISTENCY = 4.0                  # log odds for equal labels at both ends of a distant tie
+LAST_DIGITS = 7                    # numbers that end in these same digits are taken for one
 FOUND = "struct<base:array<struct<kind:int,start:int,end:int>>,added:array<struct<kind:int,start:int,end:int>>>"
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -34,7 +36,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _ANY = re.compile(r"[0-9@]")
-_WORD = re.compile(r"\S*[0-9@]\S*")
+_WORD = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")      # tried once a word
 _CORE = re.compile(r"[+(]?\w(?:.*\w)?", re.DOTALL)
 
 Span = tuple[int, int, int]
@@ -89,27 +91,30 @@ N_FEATURES = len(_features(""))
 
 @dataclass
 class _Graph:
-    """Words with a digit or an at sign, their ties and the label that patterns give them."""
+    """Words with a digit or an at sign, then the nodes that distant words share; their ties and the label that patterns give them."""
 
     spans: list[tuple[int, int]]
     features: np.ndarray
     chain: np.ndarray      # pairs of neighbours
-    skip: np.ndarray       # pairs of distant words with the same letters and digits
+    skip: np.ndarray       # pairs of a word and the node it shares
     labels: np.ndarray
 
 
 def _graph(text: str, base: list[Span]) -> _Graph:
-    spans, rows, chain, skip, last = [], [], [], [], {}
+    spans, rows, chain, alike = [], [], [], {}
     for i, m in enumerate(_WORD.finditer(text)):
         spans.append(m.span())
         rows.append(_features(m[0]))
         if i and m.start() - spans[i - 1][1] == 1:
             chain.append((i - 1, i))
-        key = "".join(c for c in m[0].lower() if c.isalnum())
-        if key in last and last[key] != i - 1 and len(key) > 2:
-            skip.append((last[key], i))
-        last[key] = i
-    labels = np.full(len(spans), NONE)
+        digits = "".join(c for c in m[0] if "0" <= c <= "9")
+        key = digits[-LAST_DIGITS:] if len(digits) >= LAST_DIGITS and "@" not in m[0] else "".join(c for c in m[0].lower() if c.isalnum())
+        if len(key) > 2:
+            alike.setdefault(key, []).append(i)
+    shared = [words for words in alike.values() if len(words) > 1]
+    skip = [(i, len(spans) + node) for node, words in enumerate(shared) for i in words]
+    rows += [[0.0] * N_FEATURES] * len(shared)
+    labels = np.full(len(rows), NONE)
     starts = np.array([s for s, _ in spans])
     ends = np.array([e for _, e in spans])
     for kind, start, end in reversed(base):
@@ -162,13 +167,23 @@ def _marginals(graph: _Graph, weights: np.ndarray) -> np.ndarray:
     return p / p.sum(axis=1, keepdims=True)
 
 
+def _seen_elsewhere(graph: _Graph) -> np.ndarray:
+    """Whether a distant tie joins the word to one that a pattern covers."""
+    word, node = graph.skip.T
+    covered = np.zeros(len(graph.labels), bool)
+    covered[node[graph.labels[word] < NONE]] = True
+    out = np.zeros(len(graph.labels), bool)
+    out[word] = covered[node]
+    return out
+
+
 def _added(text: str, base: list[Span], weights: np.ndarray) -> list[Span]:
     """Runs of neighbouring words that the CRF gives the same kind and no pattern covers."""
     graph = _graph(text, base)
-    if not len(graph.labels):
+    if not graph.spans:
         return []
-    p = _marginals(graph, weights)
-    kind = np.where((graph.labels == NONE) & (p.max(axis=1) >= SURE), p.argmax(axis=1), NONE)
+    p = _marginals(graph, weights)[:len(graph.spans)]
+    kind = np.where((graph.labels[:len(p)] == NONE) & (p.max(axis=1) >= SURE), p.argmax(axis=1), NONE)
     out: list[Span] = []
     for i in np.flatnonzero(kind < NONE):
         start, end = graph.spans[i]
@@ -182,12 +197,14 @@ def _added(text: str, base: list[Span], weights: np.ndarray) -> list[Span]:
     return out
 
 
-def train_pii_model(docs: DataFrame, text_col: str = "text", max_docs: int = 20_000) -> np.ndarray:
+def train_pii_model(docs: DataFrame, text_col: str = "text", max_docs: int = 20_000,
+                    max_examples: int = 50_000, max_repeats: int = 200) -> np.ndarray:
     """Weights of a word's features and neighbours, learned by pseudo-likelihood from what the patterns find.
 
     A word that no pattern covers but a distant tie joins to a covered one may be what they
     missed, so it isn't taken for a counterexample. About ``max_docs`` documents with a digit
-    or an at sign take part, drawn by a seeded hash. Every second word is also shown without
+    or an at sign take part, drawn by a seeded hash; of their distinct examples the
+    ``max_examples`` most frequent count, each up to ``max_repeats`` times. Every second word is also shown without
     its own features, so that neighbours carry weight where a word alone doesn't tell.
     Without such documents all weights are zero and nothing is added.
     """
@@ -200,17 +217,17 @@ def train_pii_model(docs: DataFrame, text_col: str = "text", max_docs: int = 20_
         for t in texts:
             text = t.as_py()
             graph = _graph(text, pattern_spans(text))
-            missed = (graph.labels == NONE) & _neighbour_labels(graph, graph.skip)[:, :NONE].any(axis=1)
+            missed = (graph.labels == NONE) & _seen_elsewhere(graph)
             rows = np.hstack([graph.features, _neighbour_labels(graph, graph.chain), graph.labels[:, None]])
-            out.append(rows[~missed].tolist())
+            out.append(rows[:len(graph.spans)][~missed[:len(graph.spans)]].tolist())
         return pa.array(out, pa.list_(pa.list_(pa.float64())))
 
     drawn = some.where(F.pmod(F.xxhash64(F.lit(7), text_col), F.lit(1 << 20)) < int(share * (1 << 20)))
     # equal examples are counted, so the driver gets a table of distinct ones
-    rows = drawn.select(F.explode(examples(F.col(text_col))).alias("x")).groupBy("x").count().orderBy(F.desc("count"), "x").limit(50_000).collect()
+    rows = drawn.select(F.explode(examples(F.col(text_col))).alias("x")).groupBy("x").count().orderBy(F.desc("count"), "x").limit(max_examples).collect()
     if not rows:
         return np.zeros((N_FEATURES + LABELS, LABELS))
-    data = np.repeat(np.array([r["x"] for r in rows]), [min(r["count"], 200) for r in rows], axis=0)
+    data = np.repeat(np.array([r["x"] for r in rows]), [min(r["count"], max_repeats) for r in rows], axis=0)
     x, y = data[:, :-1], data[:, -1].astype(int)
     blind = x[::2].copy()
     blind[:, 1:N_FEATURES] = 0

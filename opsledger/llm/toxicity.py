@@ -1,11 +1,11 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
-Small transducers each read the words of a clause: one emits the learned weight of
-insulting stems, one the weight of threats aimed at somebody, and three rescale what
-the others emit: near a target it counts more, after a negation or inside reported
-speech it counts less. Their composition runs only on clauses with an insult or a
-threat. A logistic model turns the weight of a document's clauses and its length
-into a probability.
+Small transducers each read the words of a clause and mark them: words aimed at a target, words
+under a negation, words inside reported speech. Each is a table of its own, and composing the
+tables gives one machine, which runs over the clauses that hold an insult or a threat. The marks of
+a word then weigh it: an insult counts in full only if it is aimed at somebody, a threat only if a
+target follows, and both count less when negated or reported. A logistic model turns the weight
+of a document's clauses and its length into a probability.
 
 Insulting stems are learned, not listed: word beginnings that labelled toxic
 documents hold far more often than clean ones, whatever the language.
@@ -36,14 +36,62 @@ REPORTS = """said says wrote called quoted claimed reported sagte schrieb nannte
 THREATS = """kill hurt destroy shoot strangle töten umbringen erschießen tuer frapper étrangler
              matar golpear destruir""".split()
 
-TARGET, NEGATION, REPORT, THREAT, END, WEIGHT = 1, 2, 4, 8, 16, 32
+# what a word is, and the marks that transducers add to it
+TARGET, NEGATION, REPORT, THREAT, FOLLOWED, AIMED, NEGATED, REPORTED = (1 << i for i in range(8))
+SYMBOLS = 1 << 8
+END, WEIGHT = SYMBOLS, 2 * SYMBOLS
 NEAR = 4                      # words over which a target or a negation has effect
-AIMED, NEGATED, REPORTED = 1.3, 0.5, 0.5
+LONE, SOFTENED = 0.7, 0.5     # share of its weight that a word keeps if it isn't aimed, or is negated or reported
 THREAT_WEIGHT = 3.0
 STEMS = (3, 4, 5, 6)          # lengths of word beginnings, besides whole words
 CACHED_WORDS = 150_000        # distinct words remembered by a task at a time
 
 _WORD = re.compile(r"[^\W_]+(?:['’][^\W_]+)*")
+_PART = re.compile(rf"{_WORD.pattern}|[.!?;:]")
+
+
+@dataclass(frozen=True)
+class Transducer:
+    """Tables of the next state and the symbol written, by state and symbol read; it begins in state 0."""
+
+    next: list[list[int]]
+    write: list[list[int]]
+
+    def run(self, symbols: list[int]) -> list[int]:
+        state, out = 0, []
+        for s in symbols:
+            out.append(self.write[state][s])
+            state = self.next[state][s]
+        return out
+
+
+def compose(first: Transducer, second: Transducer) -> Transducer:
+    """The transducer that writes what ``second`` makes of the output of ``first``."""
+    states, number = [(0, 0)], {(0, 0): 0}
+    after, write = [], []
+    for a, b in states:             # grows while new pairs of states are reached
+        row = []
+        for s in range(SYMBOLS):
+            pair = (first.next[a][s], second.next[b][first.write[a][s]])
+            if pair not in number:
+                number[pair] = len(states)
+                states.append(pair)
+            row.append(number[pair])
+        after.append(row)
+        write.append([second.write[b][s] for s in first.write[a]])
+    return Transducer(after, write)
+
+
+def mark(sign: int, flag: int, reach: int | None = None) -> Transducer:
+    """Adds ``flag`` to the ``reach`` words after each word with ``sign``, or to all words after it."""
+    last = reach or 1
+    after = [[last if s & sign else max(0, state - 1) if reach else state for s in range(SYMBOLS)] for state in range(last + 1)]
+    return Transducer(after, [[s | flag if state else s for s in range(SYMBOLS)] for state in range(last + 1)])
+
+
+# read from the end of a clause, then from its beginning
+BACKWARD = mark(TARGET, FOLLOWED, NEAR)
+FORWARD = compose(compose(mark(TARGET, AIMED, NEAR), mark(NEGATION, NEGATED, NEAR)), mark(REPORT, REPORTED))
 
 
 def _stems(word: str) -> list[str]:
@@ -52,57 +100,65 @@ def _stems(word: str) -> list[str]:
 
 
 class _Codes(dict):
-    """Word to code: class bits, and the weight of its stem in thousandths above them."""
+    """Text between blanks to code: what the word is, and the weight of its stem in thousandths above that.
+
+    Where several words stand between blanks, the code is the negative place of theirs in ``several``.
+    """
 
     def __init__(self, lexicon: dict[str, float]):
-        self.lexicon = lexicon
+        self.lexicon, self.several = lexicon, [()]
         self.classes = Counter()
         for bit, words in ((TARGET, TARGETS), (NEGATION, NEGATIONS), (REPORT, REPORTS), (THREAT, THREATS)):
             for w in words:
                 self.classes[w] |= bit
 
     def __missing__(self, raw: str) -> int:
+        codes = []
+        for part in _PART.findall(raw):
+            if part in ".!?;:":
+                codes[-1:] = [(codes[-1] if codes else 0) | END]
+            else:
+                weight = next((self.lexicon[s] for s in _stems(part) if s in self.lexicon), 0.0)
+                codes.append(self.classes.get(part, 0) + WEIGHT * round(1000 * weight))
+        if len(codes) > 1:
+            self.several.append(codes)
+        self[raw] = code = 1 - len(self.several) if len(codes) > 1 else codes[0] if codes else 0
+        return code
+
+    def of(self, text: str) -> np.ndarray:
+        """Codes of all words of ``text``; a line break ends a clause."""
         if len(self) > CACHED_WORDS:
             self.clear()
-        found = _WORD.search(raw)
-        code = END if raw[-1] in ".!?;:" else 0
-        if found:
-            word = found[0]
-            code |= self.classes.get(word, 0)
-            weight = next((self.lexicon[s] for s in _stems(word) if s in self.lexicon), 0.0)
-            code += WEIGHT * round(1000 * weight)
-        self[raw] = code
-        return code
+            self.several = [()]
+        words = text.lower().replace("\n", " . ").split()
+        found = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        if len(found) and found.min() < 0:
+            found = np.array([c for code in found.tolist() for c in (self.several[-code] if code < 0 else (code,))])
+        return found
 
 
 def _clause_weight(codes: list[int]) -> float:
-    """Composition of the transducers over one clause: the sum of what they emit."""
-    total, negated, aimed, reported = 0.0, 0, 0, False
-    for i, code in enumerate(codes):
-        reported = reported or bool(code & REPORT)
-        negated = NEAR if code & NEGATION else negated - 1
-        aimed = NEAR if code & TARGET else aimed - 1
-        emitted = code // WEIGHT / 1000
-        follows = any(c & TARGET for c in codes[i + 1:i + 1 + NEAR])
-        if code & THREAT and follows:
-            emitted += THREAT_WEIGHT
-        if emitted:
-            total += emitted * (AIMED if follows or aimed > 0 else 1) \
-                * (NEGATED if negated > 0 else 1) * (REPORTED if reported else 1)
+    """Weight of the insults and threats of one clause, each by the marks that the grammar gives it."""
+    symbols = FORWARD.run(BACKWARD.run([c % SYMBOLS for c in reversed(codes)])[::-1])
+    total = 0.0
+    for code, marks in zip(codes, symbols):
+        weight = code // WEIGHT / 1000 + (THREAT_WEIGHT if marks & THREAT and marks & FOLLOWED else 0)
+        if weight:
+            total += weight * (1 if marks & (FOLLOWED | AIMED) else LONE) \
+                * (SOFTENED if marks & NEGATED else 1) * (SOFTENED if marks & REPORTED else 1)
     return total
 
 
 def _features(text: str | None, codes: _Codes) -> list[float]:
-    words = text.lower().replace("\n", " . ").split() if text else []
-    if not words:
+    found = codes.of(text) if text else np.empty(0, np.int64)
+    if not len(found):
         return [0.0, 0.0, 0.0, 0.0]
-    found = np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
     ends = np.flatnonzero(found & END)
     clauses = np.unique(np.searchsorted(ends, np.flatnonzero((found >= WEIGHT) | (found & THREAT > 0))))
-    weights = [_clause_weight(found[ends[c - 1] + 1 if c else 0:(ends[c] + 1 if c < len(ends) else len(words))].tolist())
+    weights = [_clause_weight(found[ends[c - 1] + 1 if c else 0:(ends[c] + 1 if c < len(ends) else len(found))].tolist())
                for c in clauses]
     total = sum(weights)
-    return [math.log1p(total), math.log1p(1000 * total / len(words)), max(weights, default=0.0) > 0, math.log1p(len(words))]
+    return [math.log1p(total), math.log1p(1000 * total / len(found)), max(weights, default=0.0) > 0, math.log1p(len(found))]
 
 
 @dataclass(frozen=True)
@@ -156,13 +212,15 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "toxic", max_labelled: int = 20_000, max_stems: int = 2_000) -> ToxicityModel:
+                   label_col: str = "toxic", max_labelled: int = 20_000, max_stems: int = 2_000,
+                   max_candidates: int = 100_000) -> ToxicityModel:
     """Learn the grammar's stem weights and the document model from labelled rows.
 
     At most ``max_labelled`` labelled ids take part, drawn by a seeded hash; ids with a
     null label are left out, and one labelled both ways counts as toxic. A stem enters
     the lexicon if its share among toxic documents is surely (two standard errors) over
-    three times that among clean ones; the ``max_stems`` heaviest are kept. Without
+    three times that among clean ones; of the ``max_candidates`` most frequent stems of
+    toxic documents the ``max_stems`` heaviest are kept. Without
     labels of both kinds every text gets the share of toxic labels as its score.
     """
     known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()) \
@@ -178,7 +236,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     least = max(5, bad // 100)
     often = {r["stem"]: r["n"] for r in _stem_counts(rows.where("toxic = 1"), None).where(F.col("n") >= least)
-             .orderBy(F.desc("n"), "stem").limit(50 * max_stems).collect()}
+             .orderBy(F.desc("n"), "stem").limit(max_candidates).collect()}
     elsewhere = Counter({r["stem"]: r["n"] for r in _stem_counts(rows.where("toxic = 0"), frozenset(often)).collect()})
     lexicon = {}
     for stem, n in often.items():

@@ -1,23 +1,37 @@
 """Operators that learn: accuracy on rows they did not see, and odd rows. All texts are made up."""
 
 import random
+import time
 
 from pyspark.sql import functions as F
 
 from opsledger.llm import run
-from opsledger.llm.langid import page_languages, train_words
+from opsledger.llm.langid import page_languages, train_words, visible_text
 from opsledger.llm.secrets import FEATURES, common_words, credential_findings, keep_secrets, train_secret_filter
-from opsledger.llm.toxicity import _clause_weight, _Codes, train_toxicity
+from opsledger.llm.toxicity import (AIMED, END, FOLLOWED, NEGATED, NEGATION, REPORT, REPORTED, TARGET, _clause_weight, _Codes, compose,
+                                    mark, train_toxicity)
 
 CLEAN = "the quick reader finds a long story about rivers and trees near old towns".split()
 
 
 def test_clause_grammar_weighs_context():
     codes = _Codes({"idiot": 4.0})
-    weigh = lambda clause: _clause_weight([codes[w] for w in clause.split()])
-    assert weigh("what an idiot") == 4.0 and weigh("you are an idiot") > 4.0
-    assert weigh("that is not idiotic") < 4.0 and weigh("critics wrote what an idiot") < 4.0
+    weigh = lambda clause: _clause_weight(codes.of(clause).tolist())
+    assert 0 < weigh("what an idiot") < 4.0 == weigh("you are an idiot") == weigh("idiot that you are")
+    assert weigh("you are not idiotic") < 4.0 and weigh("critics wrote what an idiot") < weigh("what an idiot")
     assert weigh("we will kill him") > 0 == weigh("we kill time") == weigh("")
+    assert weigh("you,idiot") == weigh("you idiot") == weigh("you/_idiot") == 4.0
+    assert codes.of("a,b. c\nd!").tolist() == [0, END, 0, END, END]
+
+
+def test_composed_transducers_match_running_one_after_another():
+    rnd = random.Random(2)
+    machines = [mark(TARGET, AIMED, 2), mark(NEGATION, NEGATED, 3), mark(REPORT, REPORTED), mark(AIMED, FOLLOWED, 1)]
+    for _ in range(30):
+        first, second, third = rnd.choices(machines, k=3)
+        text = [rnd.choice([0, 0, TARGET, NEGATION, REPORT, TARGET | REPORT]) for _ in range(rnd.randrange(15))]
+        assert compose(compose(first, second), third).run(text) == third.run(second.run(first.run(text)))
+    assert mark(TARGET, AIMED, 2).run([0, TARGET, 0, 0, 0]) == [0, TARGET, AIMED, AIMED, 0]
 
 
 def test_toxicity_on_unseen_documents(spark):
@@ -40,6 +54,14 @@ def test_toxicity_on_unseen_documents(spark):
     assert {r[0] for r in docs.select(nothing.score(F.col("text"))).collect()} == {0.5}
 
 
+def test_visible_text():
+    assert visible_text("a<b>c<!-- > <i> -->d<SCRIPT x>e</b></script >f< g").split() == ["a", "c", "d", "f", "<", "g"]
+    assert visible_text("<style>a</styles><p>b").split() == ["a", "b"] and visible_text("") == ""
+    start = time.monotonic()
+    assert len(visible_text("<script>x" * 100_000 + "<!--y" * 100_000 + "<" * 500_000)) > 600_000
+    assert time.monotonic() - start < 5
+
+
 def test_language_evidence_is_joined(spark):
     rnd = random.Random(3)
     tongues = {"en": CLEAN, "de": "der die das und ein alter baum am fluss nahe stadt".split()}

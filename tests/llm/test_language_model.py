@@ -33,7 +33,8 @@ def test_word_probabilities_add_up_to_one(spark):
     codes, shared = lm._Codes(model.shared), model.shared
     start = shared.class_of[[codes[b"a"]]]
     _, features = lm._histories([np.concatenate([start, start])])
-    log_class = np.log10(lm._softmax(shared.weights, shared.bias, features[1:])[0])
+    classes = np.arange(lm.CLASSES)
+    log_class = lm._class_logs(shared, classes, np.repeat(features[1:], lm.CLASSES, axis=0)) / math.log(10)
     known = sum(10 ** (log_class[shared.class_of[i]] + shared.log_within[i]) for i in range(len(shared.head)))
     # an unknown word of each class has half a count
     unknown = sum(10 ** (log_class[c] + shared.log_within[len(shared.head) + c]) * 0.5 
@@ -45,8 +46,9 @@ def test_every_position_is_learned_from(spark):
     text = " ".join(f"word{i}" for i in range(40))       # no two words have the same history
     shared = lm.train_language_model(spark.createDataFrame([(text,)], "text string")).shared
     codes = lm._Codes(shared)
-    _, features = lm._histories([shared.class_of[[codes[w] for w in lm._words(text.encode())]]])
-    assert np.abs(shared.weights[features]).sum(axis=2).all()
+    classes, features = lm._histories([shared.class_of[[codes[w] for w in lm._words(text.encode())]]])
+    for weights, rows, _, _ in lm._choices(shared, shared.weights, classes, features):
+        assert np.abs(weights[rows]).sum(axis=2).all()
 
 
 def test_no_text_at_all(spark):

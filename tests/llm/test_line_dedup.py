@@ -30,4 +30,14 @@ def test_repeated_passages_drop_from_a_small_share_on(spark):
     rows = [(i, "a", f"own {i}\nshort notice" * (i < 4) + f"\n{passage}" * (i < 3) + f"\n{twice}" * (i < 2)) for i in range(200)]
     rows += [(i, "a", f"one page\n{copied}") for i in range(200, 204)]
     got = {r["doc_id"]: r["text"] for r in drop_boilerplate_lines(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
-    assert got == {i: text.replace(f"\n{passage}", "") for i, _, text in rows}
+    kept = [i for i in range(3) if passage in got[i]]
+    assert len(kept) == 1       # the passage itself isn't lost
+    assert got == {i: text if i in kept else text.replace(f"\n{passage}", "") for i, _, text in rows}
+
+
+def test_one_near_copy_keeps_all_its_passages(spark):
+    long = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    copies = {i: f"note {i}\n{long('one')}\n{long('two')}" for i in range(5)}
+    rows = [(i, "a", text) for i, text in copies.items()] + [(i, "a", f"page {i}") for i in range(10, 99)]
+    got = {r["doc_id"]: r["text"] for r in drop_boilerplate_lines(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
+    assert sorted(got[i] == text for i, text in copies.items()) == [False] * 4 + [True]

@@ -2,11 +2,12 @@
 
 import random
 import re
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from opsledger.llm.pii import _luhn, pattern_spans, personal_data, spans_text, train_pii_model
+from opsledger.llm.pii import LABELS, N_FEATURES, _added, _graph, _luhn, pattern_spans, personal_data, spans_text, train_pii_model
 
 
 def plain_spans(text):
@@ -44,3 +45,16 @@ def test_repeated_numbers_are_found_without_their_prefix(spark):
         assert again == ([text[text.rindex("("):text.index(" again")]] if r["doc_id"] < 400 else [])
     assert not rows[-1]["spans"]
     assert not np.any(train_pii_model(docs.where("doc_id > 400")))
+
+
+def test_every_repeat_is_found_as_surely_as_the_first():
+    weights = np.zeros((N_FEATURES + LABELS, LABELS))           # words alone tell nothing
+    text = "dial +1-212-555-1234 now" + "".join(f" or page{i}x 212-555-1234 then 77 words" for i in range(10)) + " and 212-555-1234 +1-212-555-1234"
+    found = [text[start:end] for kind, start, end in _added(text, pattern_spans(text), weights) if kind == 3]
+    assert found == ["212-555-1234"] * 11
+
+
+def test_long_words_take_linear_time():
+    start = time.monotonic()
+    text = "1 " + "x" * 1_000_000 + " 2" + " y" * 100_000
+    assert len(_graph(text, []).spans) == 2 and time.monotonic() - start < 5
