@@ -39,7 +39,8 @@ NGRAM_ROWS = 4096
 ROWS = SKIPS * (CLASSES + 1) + NGRAM_ROWS
 CACHED_WORDS = 300_000  # distinct words a task remembers at a time
 PASSES = 2
-BATCH = 1024
+BATCH = 1024            # positions of the first gradient steps; later ones take more, up to LARGE
+LARGE = 8192
 RATE = 0.4
 END = b""               # closes every text; no word is empty
 SCORED = "struct<n_tokens:bigint,n_known:bigint,base:double,score:double,rare:array<struct<word:bigint,n:int>>>"
@@ -94,8 +95,8 @@ class _Codes(dict):
 
 def _histories(classes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Classes of all words in a row, and the feature rows of the history of each."""
-    start = np.full(SKIPS, CLASSES)
-    line = np.concatenate([part for c in classes for part in (start, c)])
+    start = np.full(SKIPS, CLASSES, np.int32)
+    line = np.concatenate([part for c in classes for part in (start, c)]).astype(np.int32)
     real = np.flatnonzero(line < CLASSES)
     back = [line[real - k] for k in range(1, SKIPS + 1)]
     ngram = (back[0] * 7919 + back[1] * 104_729) % NGRAM_ROWS + SKIPS * (CLASSES + 1)
@@ -109,50 +110,70 @@ def _views(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _logits(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Unnormalised log probabilities of all choices, the largest of each row at zero."""
-    logits = weights[rows[:, 0]]
+    logits = weights.take(rows[:, 0], axis=0)       # several times as fast as indexing, for short rows
     for k in range(1, rows.shape[1]):
-        logits += weights[rows[:, k]]
+        logits += weights.take(rows[:, k], axis=0)
     logits += bias
-    logits -= logits.max(axis=1, keepdims=True)
+    logits -= np.ascontiguousarray(logits.T).max(axis=0)[:, None]
     return logits
 
 
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    return values @ np.ones(values.shape[1], values.dtype)
+
+
 def _choices(model: SimpleNamespace, weights: np.ndarray, classes: np.ndarray, features: np.ndarray) -> Iterator[tuple]:
     """Both steps towards the classes: weights, their rows, the bias and the wanted choice."""
     group, member = classes // MEMBERS, classes % MEMBERS
     tops, inner = _views(weights)
     yield tops, features, model.group_bias, group
-    yield inner, features * GROUPS + group[:, None], model.member_bias[group], member
+    yield inner, features * GROUPS + group[:, None], model.member_bias.take(group, axis=0), member
 
 
 def _class_logs(model: SimpleNamespace, classes: np.ndarray, features: np.ndarray) -> np.ndarray:
     """Log probability of each word's class after its history."""
     out = np.zeros(len(classes))
-    for at in range(0, len(classes), BATCH):
-        for weights, rows, bias, wanted in _choices(model, model.weights, classes[at:at + BATCH], features[at:at + BATCH]):
+    for at in range(0, len(classes), LARGE):
+        for weights, rows, bias, wanted in _choices(model, model.weights, classes[at:at + LARGE], features[at:at + LARGE]):
             logits = _logits(weights, bias, rows)
             own = logits[np.arange(len(logits)), wanted]
-            out[at:at + BATCH] += own - np.log(np.exp(logits, out=logits).sum(axis=1))
+            out[at:at + LARGE] += own - np.log(_row_sums(np.exp(logits, out=logits)))
     return out
 
 
-def _descend(model: SimpleNamespace, all_weights: np.ndarray, classes: np.ndarray, features: np.ndarray) -> None:
-    """One gradient step per feature row and batch, in place."""
-    for at in range(0, len(classes), BATCH):
-        for weights, rows, bias, wanted in _choices(model, all_weights, classes[at:at + BATCH], features[at:at + BATCH]):
+def _descend(model: SimpleNamespace, all_weights: np.ndarray, classes: np.ndarray, features: np.ndarray, seen: int = 0) -> None:
+    """One gradient step per feature row and batch, in place; batches grow with the positions ``seen``."""
+    at = 0
+    while at < len(classes):
+        size = min(LARGE, max(BATCH, (seen + at) // 16))
+        batch, at = slice(at, at + size), at + size
+        for weights, rows, bias, wanted in _choices(model, all_weights, classes[batch], features[batch]):
             error = np.exp(_logits(weights, bias, rows))
-            error /= error.sum(axis=1, keepdims=True)
+            error /= _row_sums(error)[:, None]
             error[np.arange(len(wanted)), wanted] -= 1
             for column in rows.T:
                 order = np.argsort(column.astype(np.uint16), kind="stable")     # short numbers sort in linear time
                 first = np.flatnonzero(np.diff(column[order], prepend=-1))
-                size = np.diff(first, append=len(order))
+                often = np.diff(first, append=len(order))
                 # the mean error of a rare feature is uncertain, so it moves the weights less
-                weights[column[order[first]]] -= RATE * np.add.reduceat(error[order], first, axis=0) / (size + 4)[:, None].astype(np.float32)
+                weights[column[order[first]]] -= RATE * np.add.reduceat(error.take(order, axis=0), first, axis=0) / (often + 4)[:, None].astype(np.float32)
+
+
+def _class_bytes(texts: DataFrame, model: SimpleNamespace) -> DataFrame:
+    """The texts as one byte a word, its class, stored so that no pass has to look words up again."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, class_of = _Codes(shared.value), shared.value.class_of.astype(np.uint8)
+        for batch in batches:
+            lines = [class_of[np.fromiter(map(codes.__getitem__, w := _words(t.as_py())), np.int64, len(w))].tobytes() for t in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([pa.array(lines, pa.binary())], names=["classes"])
+
+    return checkpointed(texts.mapInArrow(encode, "classes binary"))
 
 
 def _averaged(texts: DataFrame, model: SimpleNamespace) -> np.ndarray:
-    """Weights after one pass: every task descends over its texts, then they are averaged.
+    """Weights after one pass: every task descends over its texts, given by :func:`_class_bytes`, then they are averaged.
 
     Weights travel in blocks, which are added up in two levels so that no task gathers
     more than about the square root of the number of tasks.
@@ -162,12 +183,12 @@ def _averaged(texts: DataFrame, model: SimpleNamespace) -> np.ndarray:
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        codes, weights, seen, task = _Codes(known), known.weights.copy(), 0, 0
+        weights, seen, task = known.weights.copy(), 0, 0
         for batch in batches:
-            lines = [known.class_of[np.fromiter(map(codes.__getitem__, w := _words(t.as_py())), np.int64, len(w))] for t in batch.column(0)]
+            lines = [np.frombuffer(t.as_py(), np.uint8) for t in batch.column(0)]
             if lines:
                 classes, features = _histories(lines)
-                _descend(known, weights, classes, features)
+                _descend(known, weights, classes, features, seen)
                 seen, task = seen + len(classes), task or len(classes)
         if seen:
             yield pa.RecordBatch.from_pydict({
@@ -290,6 +311,7 @@ def train_language_model(docs: DataFrame, text_col: str = "text") -> LanguageMod
                             log_within=within, group_bias=np.log(groups).astype(np.float32),
                             member_bias=np.log(members / groups[:, None]).astype(np.float32),
                             weights=np.zeros(ROWS * GROUPS * (1 + MEMBERS), np.float32))
+    encoded = _class_bytes(texts, model)
     for _ in range(PASSES):
-        model.weights = _averaged(texts, model)
+        model.weights = _averaged(encoded, model)
     return LanguageModel(counts.select("word", "n"), total["tokens"] or 0, total["words"], model)
