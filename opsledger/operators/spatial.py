@@ -1,15 +1,9 @@
-"""Distributed spatial joins: nearest neighbour, closest pair, containment.
+"""Distributed spatial joins: closest pair and containment.
 
 Spark has no spatial index, so both joins add grid keys and equi-join on
-them, then refine the candidates exactly.
-
-Nearest neighbour works on Earth-centred coordinates in metres. A straight
-chord never exceeds the ellipsoidal geodesic, so if the best candidate found
-among the 27 cells around a point is at most one cell side away, no point
-outside those cells can be closer and the answer is exact. Points without
-such a candidate are retried with cells four times larger; each round only
-carries the unresolved points. Points sharing exact coordinates are merged
-first, so duplicated locations never produce pairs.
+them, then refine the candidates exactly. The closest pair works on
+Earth-centred coordinates in metres, whose straight chord never exceeds the
+ellipsoidal geodesic.
 """
 
 from __future__ import annotations
@@ -42,87 +36,6 @@ def _first_cell(located: DataFrame, typical: float, max_per_cell: int,
     return max(fits) if fits else min(sides)
 
 
-def nearest_neighbours(points: DataFrame, group_col: str, name_col: str, lat_col: str,
-                       lon_col: str, base_cell_m: float | None = None,
-                       growth: float = 4.0, max_per_cell: int = 64) -> DataFrame:
-    """For each point, the nearest point of another name in the same group.
-
-    ``points`` holds one row per name. Returns ``name``, ``neighbour`` and
-    ``distance_m`` (WGS84 geodesic); ties go to the smallest neighbour name.
-    Names alone in their group are absent. The first cell side (unless
-    ``base_cell_m`` is given) is the largest one, starting from the extent
-    over the square root of the number of locations, at which no cell holds
-    more than ``max_per_cell`` locations, so a dense cluster does not make one
-    cell compare all its points; each later round grows it by ``growth``.
-    """
-    spark = points.sparkSession
-    pts = points.select(F.col(group_col).alias("g"), F.col(name_col).alias("name"),
-                        F.col(lat_col).alias("lat"), F.col(lon_col).alias("lon"))
-    loc_keys = ["g", "lat", "lon"]
-    first = pts.groupBy(*loc_keys).agg(F.min("name").alias("m1"), F.count(F.lit(1)).alias("n"))
-    second = (pts.join(first, loc_keys).where(F.col("name") != F.col("m1"))
-              .groupBy(*loc_keys).agg(F.min("name").alias("m2")))
-    # a location alone in its group has no neighbour to search for
-    several = first.groupBy("g").agg(F.count(F.lit(1)).alias("k"), F.max("n").alias("most")) \
-        .where((F.col("k") > 1) | (F.col("most") > 1)).select("g")
-    locations = first.join(several, "g", "left_semi").join(second, loc_keys, "left")
-
-    # names sharing a location are 0 m from the smallest other name there
-    shared = (pts.join(locations.where(F.col("n") > 1), loc_keys)
-              .select("name", F.when(F.col("name") == F.col("m1"), F.col("m2"))
-                      .otherwise(F.col("m1")).alias("neighbour"),
-                      F.lit(0.0).alias("distance_m")))
-
-    x, y, z = ecef_metres(F.col("lat"), F.col("lon"))
-    ensure_checkpoint_dir(spark)
-    targets = locations.select("g", "lat", "lon", "m1", "n", x.alias("x"), y.alias("y"),
-                               z.alias("z")).checkpoint()
-    stats = targets.agg(*[F.max(c) - F.min(c) for c in ("x", "y", "z")],
-                        F.count(F.lit(1))).first()
-    span = max(1.0, sum((v or 0.0) ** 2 for v in stats[:3]) ** 0.5)
-    size = base_cell_m or _first_cell(targets, max(1.0, span / max(1.0, stats[3] ** 0.5)),
-                                      max_per_cell, growth=growth)
-    pending = targets.where(F.col("n") == 1).drop("n")
-    targets = targets.drop("n")
-
-    found = []
-    offsets = F.array(*[F.lit(v) for v in (-1, 0, 1)])
-    while True:
-        last = size >= span
-        queries = (_cells(pending, size)
-                   .withColumn("dx", F.explode(offsets)).withColumn("dy", F.explode(offsets))
-                   .withColumn("dz", F.explode(offsets))
-                   .select(F.col("g"), F.col("lat").alias("qlat"), F.col("lon").alias("qlon"),
-                           F.col("m1").alias("qname"),
-                           (F.col("cx") + F.col("dx")).alias("cx"),
-                           (F.col("cy") + F.col("dy")).alias("cy"),
-                           (F.col("cz") + F.col("dz")).alias("cz")))
-        cands = (queries.join(_cells(targets, size).select(
-                     "g", "cx", "cy", "cz", F.col("lat").alias("tlat"),
-                     F.col("lon").alias("tlon"), F.col("m1").alias("tname")),
-                     ["g", "cx", "cy", "cz"])
-                 .where((F.col("qlat") != F.col("tlat")) | (F.col("qlon") != F.col("tlon"))))
-        best = (with_geodesic_distance(cands, "qlat", "qlon", "tlat", "tlon")
-                .groupBy("qname")
-                .agg(F.min(F.struct("distance_m", "tname")).alias("b")))
-        if not last:
-            best = best.where(F.col("b.distance_m") <= size)
-        resolved = best.select(F.col("qname").alias("name"), F.col("b.tname").alias("neighbour"),
-                               F.col("b.distance_m").alias("distance_m")).checkpoint()
-        found.append(resolved)
-        if last:
-            break
-        pending = pending.join(resolved.select(F.col("name").alias("m1")), "m1", "left_anti") \
-            .checkpoint()
-        if pending.isEmpty():
-            break
-        size *= growth
-    out = shared
-    for part in found:
-        out = out.unionByName(part)
-    return out
-
-
 def closest_pair(points: DataFrame, group_col: str, name_col: str, lat_col: str,
                  lon_col: str, growth: float = 4.0, max_per_cell: int = 64) -> DataFrame:
     """The single closest pair of differently named points of one group:
