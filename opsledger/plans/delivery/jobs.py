@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from opsledger.functions import (UUID_PATTERN, anniversary_offset, completed_years,
                                  exact_mean, rounded_ratio, strip_space)
-from opsledger.operators import (count_where, orphan_rows, row_counts, rule_report, sessionize,
-                                 valid_at)
+from opsledger.operators import (count_where, latest_before, orphan_rows, row_counts, rule_report,
+                                 sessionize, top_n, valid_at)
 from opsledger.sources import TableStore, write_clustered
 
 PAID = 2
@@ -516,3 +516,36 @@ def payment_issues(orders: DataFrame, statuses: DataFrame, payments: DataFrame)
              .when(F.col("total") < cost, "underpaid").when(F.col("total") > cost, "overpaid"))
     return known.join(paid, "order_id", "full").join(marked, F.col("order_id") == F.col("_marked"), "left") \
         .select("order_id", issue.alias("issue"), "final_cost", total.alias("paid_total")).where("issue is not null")
+
+
+def order_origin(orders: DataFrame, logs: DataFrame) -> DataFrame:
+    """The last app event of each order's user up to the order, and the minutes between them.
+
+    Orders of users without an earlier event stay, with nulls. The greatest ``log_id`` decides
+    between events of one time."""
+    found = latest_before(orders.select("order_id", "user_id", "order_dt"),
+                          logs.select("user_id", "datetime", "log_id", "visitor_uuid", "event"),
+                          "user_id", "order_dt", "datetime", ["log_id"], out="origin")
+    waited = F.unix_micros(F.col("order_dt").cast("timestamp")) - F.unix_micros(F.col("origin.datetime").cast("timestamp"))
+    return found.select("order_id", "origin.visitor_uuid", "origin.event", F.col("origin.datetime").alias("event_dt"),
+                        (waited / 60_000_000).alias("minutes"))
+
+
+def dish_companions(lines: DataFrame, dishes: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` dishes most often ordered together with each dish.
+
+    ``together`` counts the orders that have both, ``share`` is its part of the orders that have
+    the dish. Each pair of an order is formed once, in the direction of ascending ids, and summed
+    before it is turned into a row for either dish."""
+    baskets = lines.join(dishes.select(F.col("object_id").alias("item")), "item", "left_semi") \
+        .select("order_id", "item").distinct()
+    other = baskets.select("order_id", F.col("item").alias("companion"))
+    pairs = baskets.join(other, "order_id").where("item < companion") \
+        .groupBy("item", "companion").agg(F.count(F.lit(1)).alias("together"))
+    sides = F.array(F.struct(F.col("item").alias("object_id"), F.col("companion").alias("companion_id")),
+                    F.struct(F.col("companion").alias("object_id"), F.col("item").alias("companion_id")))
+    either = pairs.select("together", F.explode(sides).alias("pair")).select("pair.*", "together")
+    best = top_n(either, ["object_id"], [F.col("together").desc(), F.col("companion_id").asc()], n)
+    ordered = baskets.groupBy(F.col("item").alias("object_id")).agg(F.count(F.lit(1)).alias("orders"))
+    return best.join(ordered, "object_id").select("object_id", F.col("rank").cast("int"), "companion_id", "together",
+                                                  (F.col("together") / F.col("orders")).alias("share"))

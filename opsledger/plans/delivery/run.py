@@ -230,3 +230,11 @@ def delivery_partners(spark: SparkSession, folder: str, partner_type: str = "П
 
 def delivery_payment_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.payment_issues(_t(spark, folder, "delivery_orders"), _t(spark, folder, "order_statuses"), _t(spark, folder, "payments"))
+
+
+def delivery_order_origin(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.order_origin(_t(spark, folder, "delivery_orders"), _t(spark, folder, "user_logs"))
+
+
+def delivery_dish_companions(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    return jobs.dish_companions(_t(spark, folder, "order_lines"), _t(spark, folder, "dishes"), n)

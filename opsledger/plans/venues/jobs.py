@@ -153,6 +153,33 @@ def refresh_yoy(store: TableStore, reports: DataFrame, exclude_year: int = 2023,
         return change.replace("yoy_check", yoy_check(venue, yearly, exclude_year))
 
 
+def check_forecast(sale: DataFrame, year: int) -> DataFrame:
+    """Forecast the mean check of each venue for every month of ``year`` that has checks.
+
+    The mean of the venue's latest earlier year is scaled by the growth from one year to the next
+    and by the month's usual ratio to its year. Both are taken over all venues, since one venue has
+    few checks a month, and from earlier years alone. ``actual`` and ``previous`` are for comparison."""
+    months = sale.groupBy("venue_name", F.trunc("date", "month").alias("month")) \
+        .agg(F.sum("avg_check").alias("total"), F.count("avg_check").alias("days")).where("days > 0") \
+        .withColumn("year", F.year("month"))
+    mean = F.sum("total").cast("double") / F.sum("days")
+    past = months.where(F.col("year") < year)
+    yearly = past.groupBy("venue_name", "year").agg(mean.alias("mean"))
+
+    following = yearly.select("venue_name", (F.col("year") - 1).alias("year"), F.col("mean").alias("next"))
+    growth = yearly.join(following, ["venue_name", "year"]) \
+        .agg(F.try_divide(F.sum("next"), F.sum("mean")).alias("growth"))
+    season = past.join(yearly, ["venue_name", "year"]).groupBy(F.month("month").alias("month_no")) \
+        .agg(F.try_divide(F.sum(F.col("total").cast("double") / F.col("days")), F.sum("mean")).alias("season"))
+    latest = yearly.groupBy("venue_name").agg(F.max("year").alias("last"), F.max_by("mean", "year").alias("previous"))
+
+    wanted = months.where(F.col("year") == year).select(
+        "venue_name", "month", F.month("month").alias("month_no"), (F.col("total").cast("double") / F.col("days")).alias("actual"))
+    scale = F.pow(F.coalesce("growth", F.lit(1.0)), F.lit(year) - F.col("last")) * F.coalesce("season", F.lit(1.0))
+    return wanted.join(latest, "venue_name").join(F.broadcast(season), "month_no", "left").crossJoin(F.broadcast(growth)) \
+        .select("venue_name", "month", (F.col("previous") * scale).alias("forecast"), "actual", "previous")
+
+
 def manager_turnover(tenure: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` venues with the most distinct manager phones."""
     counts = tenure.groupBy(F.col("venue_name").alias("name")).agg(

@@ -49,6 +49,10 @@ def venue_yoy_check(spark: SparkSession, folder: str, exclude_year: int = 2023,
     return jobs.refresh_yoy(store, _reports(spark, folder), exclude_year, rebuild=True)
 
 
+def venue_check_forecast(spark: SparkSession, folder: str, year: int = 2023) -> DataFrame:
+    return jobs.check_forecast(jobs.sales(_reports(spark, folder)), year)
+
+
 def venue_manager_turnover(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
     return jobs.manager_turnover(jobs.manager_tenure(_reports(spark, folder)), n)
 
