@@ -11,6 +11,7 @@ each match is verified.
 from __future__ import annotations
 
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +72,19 @@ def _segments(max_distance: int, count: int) -> list[tuple[int, int, int]]:
     return [s for s in out if s[2] >= 0]
 
 
+def _segment_count(prints: int, max_distance: int) -> int:
+    """Number of segments that makes the search of ``prints`` fingerprints cheapest.
+
+    Few wide segments need many lookups each, many narrow ones find many fingerprints in
+    each. Any number finds the same links.
+    """
+    def rows(count: int) -> float:
+        return sum((1 + prints / 2 ** bits) * sum(comb(bits, r) for r in range(radius + 1))
+                   for _, bits, radius in _segments(max_distance, count))
+
+    return min(range(2, max(max_distance, 1) + 2), key=rows)
+
+
 def _masks(bits: int, radius: int) -> list[int]:
     return [sum(1 << i for i in at) for r in range(radius + 1) for at in combinations(range(bits), r)]
 
@@ -135,7 +149,7 @@ def _midpoint_links(crowd: DataFrame, max_distance: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4,
-                    max_distance: int = 4, segments: int = 3, dense_bucket: int = 4096) -> DataFrame:
+                    max_distance: int = 4, segments: int | None = None, dense_bucket: int = 4096) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most ``max_distance`` bits.
 
     Returns one row per input row: the id, ``text_hash`` (XXH64 of the text, to tell
@@ -143,13 +157,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     of the group, and ``group_fingerprint``, the same for all rows of a group and no others. Rows with equal fingerprints, blank texts among them,
     belong together; a group whose ids are all null has a null ``component_id``.
 
-    Copies are collapsed to distinct fingerprints before the search. Buckets holding
+    Copies are collapsed to distinct fingerprints before the search. Their number decides into
+    how many ``segments`` they are cut, if that is not given. Buckets holding
     more than ``dense_bucket`` of those are linked through shared midpoints instead
     of pairs, which finds the same groups.
     """
     marked = checkpointed(docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
                                       simhash(F.col(text_col), shingle_words).alias("fp")))
     prints = checkpointed(marked.groupBy("fp").agg(F.min("id").alias("least_id")))
+    segments = segments or _segment_count(prints.count(), max_distance)
     roots = connected_components(_close_pairs(prints.select("fp"), max_distance, segments, dense_bucket))
     rooted = prints.join(roots, prints["fp"] == roots["node"], "left") \
         .select("fp", "least_id", F.coalesce("root", "fp").alias("root"))

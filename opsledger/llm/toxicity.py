@@ -149,10 +149,10 @@ def _clause_weight(codes: list[int]) -> float:
     return total
 
 
-def _features(text: str | None, codes: _Codes) -> list[float]:
+def _features(text: str | None, codes: _Codes, usual_length: float = 0.0) -> list[float]:
     found = codes.of(text) if text else np.empty(0, np.int64)
     if not len(found):
-        return [0.0, 0.0, 0.0, 0.0]
+        return [0.0, 0.0, 0.0, usual_length]
     ends = np.flatnonzero(found & END)
     clauses = np.unique(np.searchsorted(ends, np.flatnonzero((found >= WEIGHT) | (found & THREAT > 0))))
     weights = [_clause_weight(found[ends[c - 1] + 1 if c else 0:(ends[c] + 1 if c < len(ends) else len(found))].tolist())
@@ -163,19 +163,23 @@ def _features(text: str | None, codes: _Codes) -> list[float]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights of insulting stems, and of the document features (the last is the constant)."""
+    """Weights of insulting stems, and of the document features (the last is the constant).
+
+    ``usual_length`` is the mean logarithm of a text's words, which stands in for that of texts without any.
+    """
 
     lexicon: dict[str, float]
     weights: tuple[float, ...]
+    usual_length: float = 0.0
 
     def score(self, text: Column) -> Column:
-        """Probability that ``text`` is toxic; a null or empty text gets the score of no evidence."""
-        codes, weights = _Codes(self.lexicon), np.array(self.weights)
+        """Probability that ``text`` is toxic; a text without words scores like a harmless one of usual length."""
+        codes, weights, usual = _Codes(self.lexicon), np.array(self.weights), self.usual_length
         short_batches()
 
         @F.arrow_udf("double")
         def scores(texts: pa.Array) -> pa.Array:
-            rows = np.array([[*_features(t.as_py(), codes), 1.0] for t in texts]).reshape(-1, len(weights))
+            rows = np.array([[*_features(t.as_py(), codes, usual), 1.0] for t in texts]).reshape(-1, len(weights))
             return pa.array(1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30))))
 
         return scores(text)
@@ -253,4 +257,5 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     seen = rows.select("toxic", features("text").alias("x")).collect()
     x = np.array([[*r["x"], 1.0] for r in seen])
-    return ToxicityModel(lexicon, tuple(_logistic(x, np.array([r["toxic"] for r in seen], float)).tolist()))
+    weights = _logistic(x, np.array([r["toxic"] for r in seen], float))
+    return ToxicityModel(lexicon, tuple(weights.tolist()), float(x[:, 3].mean()))

@@ -7,7 +7,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from opsledger.llm.simhash import drop_near_duplicates, near_duplicates
+from opsledger.llm.simhash import _masks, _segment_count, _segments, drop_near_duplicates, near_duplicates
 
 WORDS = "ash oak elm fir yew bay box fig gum ivy may nut pea rye sal tea".split()
 
@@ -67,3 +67,18 @@ def test_one_row_of_each_group_stays(spark):
     kept = [tuple(r) for r in drop_near_duplicates(docs).collect()]
     assert sorted(kept, key=str) == sorted([(2, text, "b", 1), (7, "other words", None, 1), (7, None, "d", 1)], key=str)
     assert drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_lookups_stay_level_as_fingerprints_grow():
+    def rows(prints):       # lookups and expected finds of one fingerprint
+        searched = _segments(4, _segment_count(prints, 4))
+        return sum(len(_masks(bits, radius)) * (1 + prints / 2 ** bits) for _, bits, radius in searched)
+
+    assert rows(10 ** 9) < 1000 and rows(10 ** 10) < 3 * rows(10 ** 9)
+
+
+@pytest.mark.parametrize("segments", [2, 4, 5])
+def test_any_number_of_segments_finds_the_same_groups(spark, texts, segments):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = near_duplicates(docs, segments=segments).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == plain_groups([(i, plain_fingerprint(t)) for i, t in enumerate(texts)], 4)
