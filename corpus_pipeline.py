@@ -5,6 +5,10 @@ works on everything its predecessor kept and returns documents again; the last o
 how often the mix takes each document. ``run`` applies them to the ``documents`` table of a
 folder and stores every stage's result in the shared work folder, so a lost executor or a
 later stage never repeats an earlier one.
+
+Documents without text or with an empty one pass the first two stages and count as copies of each
+other in the third; the mix leaves out what has no words. Repeated rows are copies too. Columns
+other than ``doc_id``, ``source`` and ``text`` are kept as they are, apart from ``n_chars``, the length of the text.
 """
 
 from __future__ import annotations
@@ -22,9 +26,17 @@ from opsledger.llm.toxicity import train_toxicity
 from opsledger.session import run_dir
 
 
-def _with_text(docs: DataFrame, text: Column) -> DataFrame:
-    """``docs`` with another text and its length."""
-    return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+def _packed(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but text and source in one, so that none clashes with what a stage adds."""
+    return docs.select("text", "source", F.struct(*[c for c in docs.columns if c != "text"]).alias("document"))
+
+
+def _unpacked(found: DataFrame, docs: DataFrame, text: Column) -> DataFrame:
+    """The columns of ``docs`` from its packed form, with another text and, if there is such a column, its length."""
+    out = found.select(*[text.alias(c) if c == "text" else F.col("document")[c].alias(c) for c in docs.columns])
+    if "n_chars" not in docs.columns:
+        return out
+    return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,7 +47,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that a twentieth of their source's documents repeat, and without passages repeated there."""
-    return _with_text(drop_boilerplate_lines(docs, ratio=0.05).drop("n_lines", "n_dropped"), F.col("text"))
+    return _unpacked(drop_boilerplate_lines(_packed(docs), ratio=0.05), docs, F.col("text"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,8 +57,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that benchmark items share with them."""
-    found = benchmark_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), window=10)
-    return _with_text(found, without_spans(F.col("text"), F.col("passages.spans"))).drop("passages")
+    found = benchmark_passages(_packed(docs), spark.read.parquet(f"{folder}/benchmark.parquet"), window=10)
+    return _unpacked(found, docs, without_spans(F.col("text"), F.col("passages.spans")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
