@@ -14,7 +14,12 @@ CUSTOMER = ["first_name", "last_name", "phone"]
 
 def _by_key(known: DataFrame) -> DataFrame:
     """Ids of known customers by a struct of their names and phone; structs compare with nulls being equal."""
-    return known.select("customer_id", F.struct(*CUSTOMER).alias("customer"))
+    return _shuffled(known.select("customer_id", F.struct(*CUSTOMER).alias("customer")))
+
+
+def _shuffled(stored: DataFrame) -> DataFrame:
+    """``stored`` for a join by shuffle. Stored tables grow with every import, so none is broadcast through the driver."""
+    return stored.hint("merge")
 
 
 def import_export(store: TableStore, path: str) -> None:
@@ -30,7 +35,7 @@ def import_export(store: TableStore, path: str) -> None:
         .withColumn("customer", F.struct(first_name.alias("first_name"), last_name.alias("last_name"), "phone"))
     people = sales.select("customer").distinct()
     if "car_sales" in store.names():
-        sales = sales.join(store.read("car_sales").select("id"), "id", "left_anti")
+        sales = sales.join(_shuffled(store.read("car_sales").select("id")), "id", "left_anti")
         people = sales.select("customer").distinct().join(_by_key(store.read("car_customers")), "customer", "left_anti")
     people = people.select("customer.*")
     with store.change() as change:

@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from opsledger.plans.cars import imports
 from opsledger.plans.cars.imports import import_export
 from opsledger.sources import SCHEMAS, TableStore
+from opsledger.sources.store import Change
 from tests.support import rows_of
 
 HEADER = ",".join(SCHEMAS["car_sales_raw"].names)
@@ -42,3 +44,22 @@ def test_broken_line_fails_its_file(spark, scratch):
     assert store.names() == []
     import_export(store, _export(scratch, "good", good))
     assert store.read("car_sales").where(F.col("id") == 5).count() == 1
+
+
+def test_stored_tables_are_joined_without_broadcast(spark, scratch, monkeypatch, capsys):
+    store = TableStore(spark, f"{scratch}/tables")
+    import_export(store, _export(scratch, "2020", "1,a,null,1.00,2020-01-01,Ann Lee,+1,0,null"))
+    append, assign_ids, plans = Change.append, imports.assign_ids, {}
+
+    def noted(name, rows):
+        capsys.readouterr()
+        rows.explain()
+        plans[name] = capsys.readouterr().out
+        return rows
+
+    monkeypatch.setattr(imports, "assign_ids", lambda people, *rest: assign_ids(noted("new customers", people), *rest))
+    monkeypatch.setattr(Change, "append", lambda self, name, rows: append(self, name, noted(name, rows)))
+    import_export(store, _export(scratch, "2021", "2,b,null,1.00,2021-01-01,Bo Ek,+1,0,null"))
+    for name in ("new customers", "car_sales"):
+        assert plans[name].count("SortMergeJoin") == 2 and "Broadcast" not in plans[name]
+    assert store.read("car_sales").count() == store.read("car_customers").count() == 2
