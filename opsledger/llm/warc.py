@@ -20,6 +20,8 @@ from opsledger.llm.common import checkpointed
 ARCHIVE_BYTES = 32 << 20        # a task reads one archive at a time
 RANGE_CAPTURES = 200_000        # captures merged by one task
 LEAST_SHARED = 100              # bytes from which equal payloads are stored once
+SLOTS = 1 << 20                 # digests of repeated payloads are told to all tasks as at most so many numbers
+LONG_PAGE = 4                   # times the mean size; longer pages are dealt out, so that no archive gets many of them
 _END = "\r\n"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -62,6 +64,20 @@ def _record(captured_at: Column) -> Column:
         _header("Content-Length", F.octet_length(block).cast("string")), F.lit(_END), block)
 
 
+def _dealt(pages: DataFrame, slots: DataFrame, long_bytes: float) -> DataFrame:
+    """Add ``moves``: whether a page has to be dealt out by id, as its payload is long or may be a repeated one.
+
+    ``slots`` holds the slots of the digests of repeated payloads. Some other digests share these slots, too.
+    """
+    shared = F.broadcast(slots.withColumn("shared", F.lit(True)))
+    return pages.withColumn("slot", _slot()).join(shared, "slot", "left") \
+        .withColumn("moves", F.col("shared").isNotNull() | (F.col("size") > long_bytes)).drop("slot", "shared")
+
+
+def _slot() -> Column:
+    return F.pmod(F.xxhash64("digest"), F.lit(SLOTS))
+
+
 def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html",
                    captured_at: Column | None = None, archive_bytes: int = ARCHIVE_BYTES) -> None:
     """Store every page as a WARC record below ``path``, in archives of about ``archive_bytes``.
@@ -75,17 +91,24 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     time = F.current_timestamp() if captured_at is None else captured_at
     named = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).cast("string").alias("url"),
                          F.coalesce(F.col(payload_col), F.lit("")).alias("payload"), time.cast("timestamp").alias("captured_at")) \
-        .where("id is not null").withColumn("digest", F.sha2("payload", 256))
-    known = checkpointed(named.select("id", "digest", F.octet_length("payload").cast("long").alias("size")))
-    first = known.where(F.col("size") >= LEAST_SHARED).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n"))
-    again = known.join(first.where("n > 1"), "digest").where("id <> first") \
+        .where("id is not null").withColumn("digest", F.sha2("payload", 256)).withColumn("size", F.octet_length("payload").cast("long"))
+    known = checkpointed(named.select("id", "digest", "size"))
+    first = known.where(F.col("size") >= LEAST_SHARED).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    again = known.join(first, "digest").where("id <> first") \
         .groupBy("id").agg(F.min(F.struct("digest", "first")).alias("again"))
-    archives = 1 + (known.agg(F.sum(F.col("size") + 500)).first()[0] or 0) // archive_bytes
+    record_bytes = F.col("size") + 500
+    mean = known.agg(F.avg(record_bytes)).first()[0] or 500
+    # pages whose payload surely stands once are written where they are: moving them would need their size in disk space again
+    slots = checkpointed(first.select(_slot().alias("slot")).distinct())
+    moved_bytes = _dealt(known, slots, LONG_PAGE * mean).where("moves").agg(F.sum(record_bytes)).first()[0] or 0
+    placed = _dealt(named, slots, LONG_PAGE * mean)
     refers_to = F.when(F.col("again.digest") == F.col("digest"), F.col("again.first"))
+    moved = placed.where("moves").repartition(1 + int(moved_bytes // archive_bytes), "id").join(again, "id", "left") \
+        .withColumn("refers_to", refers_to).drop("again")
     # a text file whose lines end as WARC records do
-    named.repartition(archives, "id").join(again, "id", "left").withColumn("refers_to", refers_to) \
-        .sortWithinPartitions(url_key(F.col("url")), "captured_at", "id") \
-        .select(_record(F.col("captured_at"))).write.option("lineSep", 2 * _END).text(path)
+    placed.where("not moves").withColumn("refers_to", F.lit(None).cast("long")).unionByName(moved) \
+        .sortWithinPartitions(url_key(F.col("url")), "captured_at", "id").select(_record(F.col("captured_at"))) \
+        .write.option("lineSep", 2 * _END).option("maxRecordsPerFile", max(1, int(archive_bytes // mean))).text(path)
 
 
 def _fields(head: bytes) -> dict[str, str]:

@@ -51,6 +51,34 @@ def test_round_trip(spark, pages, scratch):
             assert archive.read(r.length).startswith(b"WARC/1.1\r\n")
 
 
+def _archives(spark, path):
+    sizes = {}
+    for r in read_archives(spark, path, payloads=False).collect():
+        sizes.setdefault(r.archive, {})[r.id] = r.length
+    return sizes
+
+
+def _pages(spark, bodies, parts):
+    rows = [(number, "http://a.org", body) for number, body in enumerate(bodies)]
+    return spark.sparkContext.parallelize(rows, parts).toDF("page_id long, url string, html string")
+
+
+def test_pages_that_stand_once_are_not_moved(spark, scratch):
+    bodies = ["same " * 50 if i % 10 == 3 else "page " * 40 + str(i) for i in range(30)]
+    write_archives(_pages(spark, bodies, 3), f"{scratch}/warc")
+    found = [set(ids) - {3, 13, 23} for ids in _archives(spark, f"{scratch}/warc").values()]
+    assert sorted(sorted(ids) for ids in found if ids) == [[i for i in range(k, k + 10) if i % 10 != 3] for k in (0, 10, 20)]
+    records = {r.id: r.refers_to for r in read_archives(spark, f"{scratch}/warc", payloads=False).collect()}
+    assert len(records) == 30 and {i: to for i, to in records.items() if to is not None} == {13: 3, 23: 3}
+
+
+def test_long_pages_that_stand_together_are_spread(spark, scratch):
+    bodies = [("long " * 10_000 if i >= 300 else "short") + str(i) for i in range(312)]
+    write_archives(_pages(spark, bodies, 1), f"{scratch}/warc", archive_bytes=100_000)
+    sizes = _archives(spark, f"{scratch}/warc")
+    assert sum(map(len, sizes.values())) == 312 and max(sum(ids.values()) for ids in sizes.values()) < 400_000
+
+
 def test_index_is_in_global_order(spark, pages, scratch):
     write_archives(spark.createDataFrame(pages, SCHEMA), f"{scratch}/warc", captured_at=F.col("at"), archive_bytes=100_000)
     records = read_archives(spark, f"{scratch}/warc", payloads=False)
